@@ -23,7 +23,7 @@ def utc_day(timestamp: Column) -> Column:
 
 def is_among(day: Column, days: list[date | None]) -> Column:
     """Whether the day is listed, null included, as a literal filter that prunes partitions."""
-    listed = day.isin([known for known in days if known is not None])
+    listed = day.isin([F.expr(f"DATE '{known.isoformat()}'") for known in days if known is not None])
     return listed | day.isNull() if None in days else listed
 
 

@@ -21,7 +21,7 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _LOCAL_TIME = rf"{_ISO_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 
 def strip(text: Column) -> Column:
@@ -56,13 +56,10 @@ def standard_name(name: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written ``yyyy-MM-dd``, ``yyyy/MM/dd``, ``yyyyMMdd`` or ``MM/dd/yyyy``."""
-    year_first = _whole(text, rf"{_YEAR}(?:/\d\d/\d\d|\d{{4}})")
-    month_first = _whole(text, rf"\d\d/\d\d/{_YEAR}")
-    return F.coalesce(
-        _whole(text, _ISO_DAY),
-        _hyphenated(year_first),
-        F.regexp_replace(month_first, "(..)/(..)/(....)", "$3-$1-$2"),
-    ).try_cast("date")
+    any_form = rf"^{_PADDING}(?:({_YEAR})([-/]?)(\d\d)\2(\d\d)|(\d\d)/(\d\d)/({_YEAR})){_PADDING}\z"
+    # The groups of the alternative that did not match are empty, so one replacement serves both orders.
+    as_iso = F.regexp_replace(text, any_form, "$1$7-$3$5-$4$6")
+    return F.when(text.rlike(rf"^{_ISO_DAY}\z"), text).when(text.rlike(any_form), as_iso).try_cast("date")
 
 
 def parse_departure(text: Column) -> Column:
@@ -70,28 +67,30 @@ def parse_departure(text: Column) -> Column:
 
     A flight leaves on the day that is written, so a time and an offset after it are ignored.
     """
-    leading = _captured(text, rf"^{_PADDING}({_ISO_DAY})")
-    return F.coalesce(leading, _hyphenated(_whole(text, rf"{_YEAR}\d{{4}}"))).try_cast("date")
+    compact = F.regexp_replace(_whole(text, rf"{_YEAR}\d{{4}}"), "(....)(..)(..)", "$1-$2-$3")
+    return F.coalesce(_captured(text, rf"^{_PADDING}({_ISO_DAY})"), compact).try_cast("date")
 
 
 def parse_time(text: Column) -> Column:
     """An instant written ``yyyy-MM-dd[T ]HH:mm:ss[.ffffff][Z|+HH:mm|-HH:mm]``; no offset means UTC."""
-    zoned = _whole(text, rf"{_LOCAL_TIME}(?:Z|[+-]\d\d:\d\d)")
-    return F.coalesce(zoned, F.concat(_whole(text, _LOCAL_TIME), F.lit("Z"))).try_cast("timestamp")
+    form = rf"^{_PADDING}({_LOCAL_TIME})(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?{_PADDING}\z"
+    as_if_utc = F.concat(_captured(text, form), F.lit("Z")).try_cast("timestamp")
+    offset = F.when(~text.endswith("Z"), _captured(text, form, 2)).cast("interval hour to minute")
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - F.zeroifnull(offset.cast("bigint")) * 60_000_000)
 
 
 def parse_number(text: Column) -> Column:
     """A finite double written in ASCII digits, with optional sign, decimal point and exponent."""
-    number = _whole(text, _NUMBER).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = _whole(text, rf"{_MANTISSA}(?:[eE][+-]?\d++)?").cast("double")
+    # The remainder leaves a finite number as it is and turns an infinite one into NaN.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def parse_money(text: Column) -> Column:
     """A number rounded to cents from its written digits, half away from zero; null if it does not fit."""
-    digits = _whole(text, _NUMBER)
-    size = F.abs(digits.cast("double"))
-    # Extreme exponents are settled on the double, as a decimal would first spell out all their digits.
-    return F.when(size < 0.001, F.lit("0")).when(size < 1e8, digits).try_cast(MONEY)
+    # A decimal would spell out all the digits of an extreme exponent, so those are settled on the double.
+    exact = _whole(text, rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?").try_cast(MONEY)
+    return F.coalesce(exact, F.when(F.abs(parse_number(text)) < 0.001, F.lit(0).cast(MONEY)))
 
 
 def parse_integer(text: Column) -> Column:
@@ -101,23 +100,21 @@ def parse_integer(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A number in any notation whose value is a 32-bit integer, such as ``1.0`` or ``2e1``."""
-    number = _whole(text, _NUMBER).cast("double")
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    whole = parse_number(text).try_cast("int")
+    # Comparing significant digits also catches a fraction that is too fine for a double.
+    written = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
+    return F.coalesce(parse_integer(text), F.when(written == F.btrim(whole.cast("string"), F.lit("-0")), whole))
 
 
 def file_day(path: Column) -> Column:
     """The day of the ``dt=yyyy-MM-dd`` folder that directly holds a file, else null."""
-    return _captured(path, rf"(?:^|/)dt=({_ISO_DAY})/[^/]*\z").try_cast("date")
+    return _captured(F.substring_index(path, "/", -2), f"^dt=({_ISO_DAY})/").try_cast("date")
 
 
-def _captured(text: Column, pattern: str) -> Column:
-    return empty_as_null(F.regexp_extract(text, pattern, 1))
+def _captured(text: Column, pattern: str, group: int = 1) -> Column:
+    return empty_as_null(F.regexp_extract(text, pattern, group))
 
 
 def _whole(text: Column, form: str) -> Column:
     """The stripped text if all of it has the form, else null."""
     return _captured(text, rf"^{_PADDING}({form}){_PADDING}\z")
-
-
-def _hyphenated(year_first: Column) -> Column:
-    return F.regexp_replace(year_first, r"(\d{4})/?(\d\d)/?(\d\d)", "$1-$2-$3")

@@ -7,6 +7,7 @@ from fractions import Fraction
 from math import floor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.sources.tables import literal_table
 
@@ -50,6 +51,22 @@ def classification_report(
     return literal_table(cases.sparkSession, rows, _REPORT)
 
 
+def calibration(cases: DataFrame, label: str, probability: str, bands: int = 10) -> DataFrame:
+    """Per band of predicted probability, the mean prediction beside the share of cases that came true.
+
+    The two are close for a model whose probabilities can be taken at their word. ``brier_score`` is the
+    band's mean squared error.
+    """
+    predicted, observed = F.col(probability), F.col(label)
+    band = F.least(F.floor(predicted * bands), F.lit(bands - 1))
+    return cases.groupBy((band / bands).alias("band_start")).agg(
+        F.count("*").alias("cases"),
+        F.avg(predicted).alias("mean_probability"),
+        F.avg(observed).alias("observed_share"),
+        F.avg((predicted - observed) ** 2).alias("brier_score"),
+    )
+
+
 def _share(part: int | Fraction, whole: int) -> Fraction:
     return Fraction(part, whole) if whole else Fraction(0)
 

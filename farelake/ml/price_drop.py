@@ -31,7 +31,8 @@ def forecast_price_drop(lows: DataFrame, cutoff: date) -> DataFrame:
         raise InputError(f"no itinerary was seen on two days before {cutoff}")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(labelCol="dropped", regParam=0.01, tol=1e-4)
-    scored = Pipeline(stages=[assembler, regression]).fit(known).transform(cases.where(F.col("snapshot_date") >= cutoff))
+    model = Pipeline(stages=[assembler, regression]).fit(known)
+    scored = model.transform(cases.where(F.col("snapshot_date") >= cutoff))
     return scored.select(*lows.columns, "dropped", vector_to_array(F.col("probability"))[1].alias("drop_probability"))
 
 

@@ -37,6 +37,6 @@ def route_segments(fares: DataFrame, segments: int = 5, seed: int = 42) -> DataF
     stages = [
         VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3, predictionCol="segment"),
+        KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3, solver="row", predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(routes).transform(routes).select(*ROUTE, *TRAITS, "segment")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.errors import JobError
 from farelake.operators.route_prices import MARKET
-from farelake.operators.scaling import hint_by_size
+from farelake.operators.scaling import join_strategy, spread_by
 from farelake.sources.scratch import checkpoint
 
 _STATE = ("n", "markets", "diagonal", "effect", "residual", "direction")
@@ -26,8 +26,7 @@ def provider_price_effects(fares: DataFrame, tolerance: float = 1e-8, max_iterat
         .withColumn("share", F.col("fares") / F.sum("fares").over(Window.partitionBy(*MARKET)))
     )
     # Cached by market, so that no iteration has to shuffle the cells to find the market means.
-    partitions = int(fares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = checkpoint(cells).repartition(partitions, *MARKET).sortWithinPartitions(*MARKET).persist()
+    cells = spread_by(checkpoint(cells), *MARKET).sortWithinPartitions(*MARKET).persist()
     try:
         sellers = _solve(cells, tolerance, max_iterations)
     finally:
@@ -42,8 +41,9 @@ def _solve(cells: DataFrame, tolerance: float, max_iterations: int) -> DataFrame
     """
     residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
     sellers = _starting_point(cells)
+    strategy = join_strategy(sellers.select("provider", "direction"))
     for _ in range(max_iterations):
-        sellers = checkpoint(_with_product(cells, sellers))
+        sellers = checkpoint(_with_product(cells, sellers, strategy))
         sums = sellers.agg(
             F.sum(residual * residual).alias("error"),
             F.sum(direction * product).alias("curvature"),
@@ -75,10 +75,10 @@ def _starting_point(cells: DataFrame) -> DataFrame:
     return checkpoint(sellers.withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")}))
 
 
-def _with_product(cells: DataFrame, sellers: DataFrame) -> DataFrame:
+def _with_product(cells: DataFrame, sellers: DataFrame, strategy: str) -> DataFrame:
     """The sellers with ``product``, the system's matrix times ``direction``."""
-    directions = hint_by_size(sellers.select("provider", "direction"))
-    from_markets = cells.join(directions, "provider").select("provider", _excess_over_market("direction").alias("product"))
+    directed = cells.join(sellers.select("provider", "direction").hint(strategy), "provider")
+    from_markets = directed.select("provider", _excess_over_market("direction").alias("product"))
     from_penalty = sellers.withColumn("product", F.col("direction"))
     return (
         from_penalty.unionByName(from_markets, allowMissingColumns=True)

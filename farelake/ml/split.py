@@ -98,5 +98,5 @@ def _histograms(drawn: DataFrame, label: str, shift: int) -> dict[object, Histog
 
 def _in_ranges(label: str, ranges: Mapping[object, tuple[int, int]]) -> Column:
     """Whether a row's draw lies in its class's range, whose end is exclusive."""
-    tests = (F.col(label).eqNullSafe(name) & F.col("_draw").between(low, end - 1) for name, (low, end) in ranges.items())
-    return reduce(or_, tests)
+    group, draw = F.col(label), F.col("_draw")
+    return reduce(or_, (group.eqNullSafe(name) & draw.between(low, end - 1) for name, (low, end) in ranges.items()))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.dates import instant, utc_day
+from farelake.functions.nulls import all_present
+from farelake.operators.models import staged_route
+from farelake.operators.scaling import as_lookup
 from farelake.schemas import FARE_KEY, ROUTE
 
 # The data tests of a build: for each model, the columns that must be filled and those that must be unique.
@@ -52,9 +55,15 @@ def data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_fare_keys(facts: DataFrame) -> DataFrame:
-    """Each complete fare key that several facts share, with how many sellers and scrapes gave it."""
+    """Each complete fare key that several facts share, with how many sellers and scrapes gave it.
+
+    Two distinct counts shuffle every row three times. A narrow first pass over the keys' hashes therefore
+    sets aside the facts that cannot be repeats, which most are.
+    """
+    keyed = facts.where(all_present(*FARE_KEY)).withColumn("key_hash", F.xxhash64(*FARE_KEY))
+    repeated = keyed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        facts.dropna(subset=list(FARE_KEY))
+        keyed.join(as_lookup(repeated), "key_hash", "left_semi")
         .groupBy(*FARE_KEY)
         .agg(
             F.count("*").alias("n"),
@@ -73,7 +82,7 @@ def source_freshness(raw: DataFrame, as_of: datetime | None = None) -> DataFrame
 def route_freshness(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each route's freshness, and how many of its rows were scraped after their snapshot day."""
     late = utc_day(F.col("scrape_ts")) > F.col("snapshot_date")
-    routes = raw.groupBy(*(F.upper(name).alias(name) for name in ROUTE)).agg(
+    routes = raw.groupBy(*staged_route()).agg(
         F.max("scrape_ts").alias("last_scrape_ts"), F.count_if(late).alias("late_rows")
     )
     return _with_age(routes, as_of).select(*ROUTE, "last_scrape_ts", "age_seconds", "status", "late_rows")
@@ -81,7 +90,7 @@ def route_freshness(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def snapshot_gaps(raw: DataFrame) -> DataFrame:
     """The runs of days without any row between each route's first and last day, ready for a backfill."""
-    seen = raw.select(*(F.upper(name).alias(name) for name in ROUTE), "snapshot_date").dropna().distinct()
+    seen = raw.where(all_present(*ROUTE, "snapshot_date")).select(*staged_route(), "snapshot_date").distinct()
     next_seen = F.lead("snapshot_date").over(Window.partitionBy(*ROUTE).orderBy("snapshot_date"))
     return seen.select(
         *ROUTE,

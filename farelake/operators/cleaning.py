@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.errors import InputError
-from farelake.functions.text import WHITE_SPACE, airport_code, parse_date, parse_number
-from farelake.operators.scaling import as_lookup, settle
-from farelake.schemas import FARE_KEY, SOURCE_LINE, quoted
+from farelake.functions.nulls import all_present
+from farelake.functions.text import WHITE_SPACE, airport_code, file_day, parse_date, parse_number
+from farelake.operators.scaling import as_lookup, join_nulls_equal, settle
+from farelake.schemas import FARE_KEY, ROUTE, SOURCE_LINE, quoted
 from farelake.sources.scratch import stage
 
-_KEY_PARSERS = {
-    "snapshot_date": parse_date,
-    "origin": airport_code,
-    "dest": airport_code,
-    "depart_date": parse_date,
-    "price_usd": parse_number,
-}
-
 
 def standardize_columns(rows: DataFrame) -> DataFrame:
     """Rename a frame's columns as file headers are renamed, so that ``Price USD`` becomes ``price_usd``."""
@@ -36,15 +29,26 @@ def require_fare_key(columns: Sequence[str]) -> None:
         raise InputError(f"required columns are missing: {missing}")
 
 
+def normalize_codes(rows: DataFrame) -> DataFrame:
+    """Strip both airport codes and put them in upper case. Null stays null, and ``NAN`` is an airport."""
+    return rows.withColumns({name: airport_code(F.col(name)) for name in ROUTE})
+
+
+def coerce_types(rows: DataFrame) -> DataFrame:
+    """Parse both dates and the price; what does not parse becomes null."""
+    parsers = {"snapshot_date": parse_date, "depart_date": parse_date, "price_usd": parse_number}
+    return rows.withColumns({name: parse(F.col(name).cast("string")) for name, parse in parsers.items()})
+
+
 def parse_fare_key(rows: DataFrame) -> DataFrame:
-    """Normalize both codes and parse both dates and the price; what does not parse becomes null."""
+    """The rows with the five columns of the fare key normalized and typed."""
     require_fare_key(rows.columns)
-    return settle(rows.withColumns(_parsed_key()))
+    return settle(coerce_types(normalize_codes(rows)), *FARE_KEY)
 
 
 def valid_fares(parsed: DataFrame) -> DataFrame:
     """The rows with a complete fare key and a price above zero."""
-    return parsed.dropna(subset=list(FARE_KEY)).where(F.col("price_usd") > 0)
+    return parsed.where(all_present(*FARE_KEY) & (F.col("price_usd") > 0))
 
 
 def dedupe_keep_last(fares: DataFrame, order: Sequence[str] = SOURCE_LINE) -> DataFrame:
@@ -59,29 +63,44 @@ def clean_fares(rows: DataFrame) -> DataFrame:
     return dedupe_keep_last(valid_fares(parse_fare_key(standardize_columns(rows))))
 
 
+def cleaning_funnel(rows: DataFrame) -> DataFrame:
+    """Per day ``dt`` of the bronze files: the rows read, and those that are complete, positive and kept.
+
+    A fare that was delivered on several days counts as kept on the day of the row that wins.
+    """
+    parsed = stage(parse_fare_key(rows).select(file_day(F.col("file_path")).alias("dt"), *FARE_KEY, *SOURCE_LINE))
+    complete = all_present(*FARE_KEY)
+    read = parsed.groupBy("dt").agg(
+        F.count("*").alias("rows_read"),
+        F.count_if(complete).alias("complete_rows"),
+        F.count_if(complete & (F.col("price_usd") > 0)).alias("positive_rows"),
+    )
+    kept = dedupe_keep_last(valid_fares(parsed)).groupBy("dt").agg(F.count("*").alias("kept_rows"))
+    return join_nulls_equal(read, kept, ["dt"], "left").fillna({"kept_rows": 0})
+
+
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The rows that ``clean_fares`` drops, as they were written, with ``reason`` and ``bad_column``.
 
     A duplicate also names the row that was kept, in ``kept_file_path`` and ``kept_line_no``.
     """
-    judged = stage(
-        rows.withColumn("fare", F.struct(*(value.alias(name) for name, value in _parsed_key().items())))
-        .transform(settle)
-        .withColumn("fault", _first_fault(F.col("fare")))
-    )
-    valid = judged.where(F.col("fault").isNull())
-    repeated = valid.groupBy("fare").agg(F.max(F.struct(*SOURCE_LINE)).alias("kept"), F.count("*").alias("copies"))
+    parsed = parse_fare_key(rows.withColumn("written", F.struct(*FARE_KEY)))
+    checked = stage(parsed.withColumn("fault", _first_fault(F.col("written"))))
+    as_written = [f"written.{name}" if name in FARE_KEY else quoted(name) for name in rows.columns]
+
+    valid, line = checked.where(F.col("fault.reason").isNull()), F.struct(*SOURCE_LINE)
+    repeated = valid.groupBy(*FARE_KEY).agg(F.max(line).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
     duplicates = (
-        valid.join(as_lookup(repeated.where(F.col("copies") > 1)), "fare")
-        .where(F.struct(*SOURCE_LINE) != F.col("kept"))
+        valid.join(as_lookup(repeated.drop("copies")), list(FARE_KEY))
+        .where(line != F.col("kept"))
         .select(
-            *rows.columns,
+            *as_written,
             F.lit("duplicate").alias("reason"),
             F.col("kept.file_path").alias("kept_file_path"),
             F.col("kept.line_no").alias("kept_line_no"),
         )
     )
-    faulty = judged.where(F.col("fault").isNotNull()).select(*rows.columns, "fault.*")
+    faulty = checked.where(F.col("fault.reason").isNotNull()).select(*as_written, "fault.*")
     return faulty.unionByName(duplicates, allowMissingColumns=True)
 
 
@@ -102,16 +121,12 @@ def merged_schema(existing: StructType, cleaned: StructType) -> StructType:
     return StructType(list({field.name: field for field in fields}.values())).toNullable()
 
 
-def _parsed_key() -> dict[str, Column]:
-    return {name: parse(F.col(name).cast("string")) for name, parse in _KEY_PARSERS.items()}
-
-
-def _first_fault(fare: Column) -> Column:
+def _first_fault(written: Column) -> Column:
     def fault(reason: Column, column: str) -> Column:
         return F.struct(reason.alias("reason"), F.lit(column).alias("bad_column"))
 
     unusable = [
-        F.when(fare[name].isNull(), fault(F.when(F.col(name).isNull(), "missing").otherwise("unparsable"), name))
+        F.when(F.isnull(name), fault(F.when(written[name].isNull(), "missing").otherwise("unparsable"), name))
         for name in FARE_KEY
     ]
-    return F.coalesce(*unusable, F.when(fare.price_usd <= 0, fault(F.lit("non_positive_price"), "price_usd")))
+    return F.coalesce(*unusable, F.when(F.col("price_usd") <= 0, fault(F.lit("non_positive_price"), "price_usd")))

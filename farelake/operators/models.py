@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.dates import lead_time_days
+from farelake.functions.nulls import all_present
 from farelake.schemas import ITINERARY, ROUTE, quoted
 
 # Staging is kept as SQL, because it is published as a view as well as applied to DataFrames.
@@ -37,6 +38,11 @@ def staging_query(raw_table: str, keep: Sequence[str] = ()) -> str:
     return f"SELECT {columns} FROM {raw_table} WHERE {_STAGING_FILTER}"
 
 
+def staged_route() -> list[Column]:
+    """A raw row's route as staging spells it, for checks that cover unpriced rows too."""
+    return [F.upper(name).alias(name) for name in ROUTE]
+
+
 def fact_fares(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every staged fare with its date key and booking lead time."""
     return staged.select(
@@ -81,8 +87,4 @@ def dim_date(facts: DataFrame) -> DataFrame:
 
 def usable_fares(facts: DataFrame) -> DataFrame:
     """The facts that price analyses can rely on: both codes, both dates and a price above zero."""
-    complete = [F.col(name).isNotNull() for name in ("snapshot_date", *ITINERARY)]
-    usable = F.col("price_usd") > 0
-    for condition in complete:
-        usable &= condition
-    return facts.where(usable)
+    return facts.where(all_present("snapshot_date", *ITINERARY) & (F.col("price_usd") > 0))

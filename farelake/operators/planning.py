@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.dates import utc_day
 from farelake.functions.text import airport_code
+from farelake.operators.cleaning import normalize_codes
 from farelake.operators.scaling import as_lookup
+from farelake.schemas import ROUTE
 
 # The airports of a run that names none.
 DEFAULT_ORIGINS = ("JFK", "LAX", "SFO", "ATL", "ORD")
@@ -30,6 +32,28 @@ def route_grid(runs: DataFrame) -> DataFrame:
     return lists.select("run_id", routes).select("run_id", (F.col("index") + 1).alias("fetch_no"), "route.*")
 
 
+def fetch_coverage(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run, its distinct planned routes, those that were never asked for, and those asked for unplanned.
+
+    Failed fetches show in a run's summary, but a run that ended early leaves no trace there.
+    """
+    planned, asked = F.col("planned"), F.col("asked")
+    in_plan = route_grid(runs).select("run_id", *ROUTE, F.lit(True).alias("planned"))
+    in_log = normalize_codes(responses).select("run_id", *ROUTE, F.lit(False).alias("planned"))
+    counts = (
+        in_plan.unionByName(in_log)
+        .groupBy("run_id", *ROUTE)
+        .agg(F.bool_or(planned).alias("planned"), F.bool_or(~planned).alias("asked"))
+        .groupBy("run_id")
+        .agg(
+            F.count_if(planned).alias("planned_routes"),
+            F.count_if(~asked).alias("missed_routes"),
+            F.count_if(~planned).alias("unplanned_routes"),
+        )
+    )
+    return runs.select("run_id", "feed_id", "snapshot_date").join(counts, "run_id", "left").fillna(0)
+
+
 def request_spans(requests: DataFrame) -> DataFrame:
     """Each request's ``first_day`` and ``days_asked``.
 

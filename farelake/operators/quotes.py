@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import variants
 from farelake.functions.text import empty_as_null, parse_departure, parse_number
+from farelake.operators.scaling import hint_by_size
 from farelake.schemas import BRONZE_FARE, ROUTE
 from farelake.sources.services import RetryPolicy
 
@@ -14,6 +15,16 @@ DEFAULT_HORIZON_DAYS = 150
 FETCH_KEY = ("run_id", *ROUTE)
 RUN_COUNTS = ("routes", "rows_written", "invalid_pairs", "failed_routes")
 
+_ITEM_TYPE = variants.object_type(
+    {
+        "depart_date": variants.ONLY_STRING,
+        "value": variants.ANY_TEXT,
+        "gate": variants.ONLY_STRING,
+        "trip_class": "variant",
+        "number_of_changes": "variant",
+    }
+)
+
 
 def latest_runs(runs: DataFrame) -> DataFrame:
     """For each feed and day, the run that supersedes all others."""
@@ -35,7 +46,7 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
         .withColumn("attempt", F.row_number().over(Window.partitionBy(*FETCH_KEY).orderBy("response_id")))
         .where(F.col("attempt") <= policy.attempts)
     )
-    ends_fetch = (status == 400) | variants.parse_document(F.col("body")).isNotNull()
+    ends_fetch = (status == 400) | variants.is_valid(F.col("body"))
     fetches = attempts.groupBy(*FETCH_KEY).agg(
         F.min(F.when(ends_fetch, F.struct("attempt", "response_id", "http_status", "body"))).alias("ending"),
         F.collect_list(F.when(status == 429, F.col("attempt"))).alias("throttled"),
@@ -53,8 +64,7 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
 
 def flatten_quotes(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every item of every successful response as a typed quote, with the collector's ``verdict`` on it."""
-    payloads = responses.where(F.col("http_status") == 200).join(_run_terms(runs), "run_id")
-    quotes = _judged_items(payloads.withColumn("document", variants.parse_document(F.col("body"))))
+    quotes = _typed_items(_with_document(responses.where(F.col("http_status") == 200), runs))
     return quotes.where(F.col("item_no").isNotNull()).select(
         "response_id", "item_no", "depart_date", "price_usd", "gate", "trip_class", "number_of_changes", "verdict"
     )
@@ -67,16 +77,14 @@ def route_quotes(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     answer without data marks an invalid pair of airports.
     """
     document, outcome = F.col("document"), F.col("outcome")
-    no_data = variants.text_field(document, "data").isNull() | (F.size(variants.elements(document, "$.data")) == 0)
+    success, data = (F.to_json(variants.extract(document, "variant", path)) for path in (".success", ".data"))
     refined = (
         F.when(outcome != "ok", outcome)
-        .when(~variants.is_object(document), "failed")
-        .when(~variants.boolean_field(document, "success") & no_data, "invalid")
+        .when(variants.extract(document, "struct<>").isNull(), "failed")
+        .when((success == "false") & F.coalesce(data, F.lit("null")).isin("null", "[]"), "invalid")
         .otherwise("ok")
     )
-    payloads = outcomes.join(_run_terms(runs), "run_id")
-    parsed = payloads.withColumn("document", variants.parse_document(F.col("body")))
-    quotes = _judged_items(parsed.withColumn("outcome", refined))
+    quotes = _typed_items(_with_document(outcomes, runs).withColumn("outcome", refined))
     return quotes.select("run_id", "feed_id", "outcome", "item_no", "verdict", *BRONZE_FARE)
 
 
@@ -97,23 +105,24 @@ def run_summary(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     return runs.select("run_id").join(counts, "run_id", "left").fillna(0, list(RUN_COUNTS))
 
 
-def _run_terms(runs: DataFrame) -> DataFrame:
+def _with_document(payloads: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the run's terms, and ``body`` parsed as ``document``."""
     horizon = F.coalesce("days_ahead", F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days")
-    return runs.select("run_id", "feed_id", "snapshot_date", "scrape_ts", horizon)
+    terms = runs.select("run_id", "feed_id", "snapshot_date", "scrape_ts", horizon)
+    return payloads.join(hint_by_size(terms), "run_id").withColumn("document", variants.parse_document(F.col("body")))
 
 
-def _judged_items(payloads: DataFrame) -> DataFrame:
-    """One typed row per element of ``document``'s data array, or one with a null ``item_no`` for none."""
-    item = F.col("item")
-    items = F.posexplode_outer(variants.elements(F.col("document"), "$.data")).alias("index", "item")
-    typed = payloads.select("*", items).withColumns(
+def _typed_items(payloads: DataFrame) -> DataFrame:
+    """One row per element of the document's data array, or one with a null ``item_no`` for none."""
+    item, items = F.col("item"), variants.extract(F.col("document"), f"array<{_ITEM_TYPE}>", ".data")
+    typed = payloads.select("*", F.posexplode_outer(items).alias("index", "item")).withColumns(
         {
             "item_no": F.col("index") + 1,
-            "depart_date": parse_departure(variants.string_field(item, "depart_date")),
-            "price_usd": parse_number(variants.text_field(item, "value")),
-            "gate": empty_as_null(variants.string_field(item, "gate")),
-            "trip_class": variants.integer_field(item, "trip_class"),
-            "number_of_changes": variants.integer_field(item, "number_of_changes"),
+            "depart_date": parse_departure(item.depart_date.cast("string")),
+            "price_usd": parse_number(item.value),
+            "gate": empty_as_null(item.gate.cast("string")),
+            "trip_class": variants.as_integer(item.trip_class),
+            "number_of_changes": variants.as_integer(item.number_of_changes),
         }
     )
     verdict = (

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from farelake.schemas import quoted
 from farelake.sources.scratch import checkpoint, stage
@@ -11,25 +12,37 @@ from farelake.sources.scratch import checkpoint, stage
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 WINDOW_LIMIT_ROWS = 250_000
 _PROBES_PER_LIMIT = 100
+_SLOT_BYTES = 48
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """The same rows, with each column evaluated once however later filters use it.
+def settle(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns evaluated once however later filters use them.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which repeats
     costly parsing for every mention. A filter cannot pass a generator, and this one emits each row once.
     """
-    return rows.select(F.inline(F.array(F.struct(*map(quoted, rows.columns)))))
+    others = [quoted(name) for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*map(quoted, rows.columns))
 
 
-def hint_by_size(rows: DataFrame) -> DataFrame:
-    """Measure the smaller side of a join, which should be stored already, to choose how it is joined.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition the rows into the session's full number of partitions, however well they compress."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def join_strategy(rows: DataFrame) -> str:
+    """Measure the smaller side of a join, which should be stored already, and name the hint for it.
 
     Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast. Beyond that the join is a sort-merge join, in which
     adaptive execution splits the partitions of hot keys.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
+    size = rows.agg(F.sum(_bytes_in_hash_table(rows.schema))).first()[0] or 0
+    return "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
+
+
+def hint_by_size(rows: DataFrame) -> DataFrame:
+    """Stored rows, marked to be joined as their measured size allows."""
+    return rows.hint(join_strategy(rows))
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -71,6 +84,18 @@ def with_trailing(
     )
 
 
+def _bytes_in_hash_table(schema: StructType) -> Column:
+    """About what a row takes once broadcast: a slot, a word per column, and its texts and nested values."""
+    size = F.lit(_SLOT_BYTES + 8 * len(schema))
+    for field in schema:
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(value))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.to_json(value)))
+    return size
+
+
 def _trailing_in_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], aggregates: dict[str, Column], preceding: int
 ) -> DataFrame:
@@ -109,6 +134,7 @@ def _trailing_in_blocks(
     frame = Window.partitionBy(*keys, "_block").orderBy("position").rowsBetween(-preceding, 0)
     return (
         numbered.withColumn("_block", F.explode(F.sequence(own_block, next_block)))
+        .transform(spread_by, *keys, "_block")
         .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
         .where(F.col("_block") == own_block)
         .drop("_block")

@@ -6,6 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.nulls import all_present
+from farelake.operators.models import staged_route
 from farelake.schemas import ITINERARY, ROUTE
 
 # 2**14 registers keep a summary near 16 kB, with a standard error below 1%.
@@ -50,7 +52,7 @@ def heavy_routes(raw: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch that tracks ``m`` items is off by less than ``3.5 / m`` of the total. This one
     is sized for an error below a fifth of ``share``, and the cut lies midway between the two bounds.
     """
-    routes = raw.dropna(subset=list(ROUTE)).select(*(F.upper(name).alias(name) for name in ROUTE))
+    routes = raw.where(all_present(*ROUTE)).select(*staged_route())
     # The origin's length makes the joined codes unambiguous, whatever characters they hold.
     items = routes.select(F.concat_ws(":", F.length("origin"), F.concat(*ROUTE)).alias("item"))
     sketch = F.call_function("approx_top_k", F.col("item"), F.lit(ceil(2 / share)), F.lit(ceil(20 / share)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.text import empty_as_null, file_day
 from farelake.operators import quotes, records, snapshots
-from farelake.schemas import BRONZE_FARE, FEED_DAY
+from farelake.schemas import BRONZE_FARE, FEED_DAY, ROUTE
 from farelake.session import configure
 from farelake.sources import bronze
 from farelake.sources.scratch import checkpoint, stage
@@ -107,15 +107,13 @@ def convert_jsonl_to_csv(spark: SparkSession, jsonl_root: str, csv_root: str, se
 
     Lines that are no JSON object, or whose file has no day, go to a Parquet table with the reason.
     """
-    record = F.col("record")
-    fields = records.bronze_fields(record)
-    fields |= {name: empty_as_null(fields[name]) for name, kind in BRONZE_FARE.items() if kind == "string"}
-    reason = F.when(record.isNull(), "not_an_object").when(F.col("dt").isNull(), "no_day")
+    reason = F.when(F.col("record").isNull(), "not_an_object").when(F.col("dt").isNull(), "no_day")
     lines = stage(
-        records.parse_lines(bronze.read_jsonl_lines(spark, jsonl_root))
+        records.with_typed_fields(records.parse_lines(bronze.read_jsonl_lines(spark, jsonl_root)))
+        .withColumns({name: empty_as_null(F.col(name)) for name in (*ROUTE, "gate")})
         .withColumn("dt", file_day(F.col("file_path")))
-        .withColumns(fields | {"reason": reason, "line_text": F.when(reason.isNotNull(), F.col("line_text"))})
-        .drop("record")
+        .withColumns({"reason": reason, "line_text": F.when(reason.isNotNull(), F.col("line_text"))})
+        .select("file_path", "line_text", "reason", "dt", *BRONZE_FARE)
     )
     converted = F.col("reason").isNull()
     bronze.write_csv_days(lines.where(converted), csv_root, folders=("dt",))

@@ -57,6 +57,30 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(buy_rule.rule_outcomes(daily_lows(spark, data_dir)))
 
 
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {LOWS},
+cases AS (
+    SELECT (low_usd = min(low_usd) OVER ({BY_DAY} ROWS 2 PRECEDING))::INTEGER AS guess,
+           (lead(low_usd) OVER ({BY_DAY}) >= low_usd)::INTEGER AS truth
+    FROM lows QUALIFY truth IS NOT NULL
+),
+classes AS (
+    SELECT class, count(*) FILTER (truth = class) AS support, count(*) FILTER (guess = class) AS guessed,
+           count(*) FILTER (truth = class AND guess = class) AS hits, hits / greatest(guessed, 1) AS p,
+           hits / greatest(support, 1) AS r, 2 * hits / greatest(guessed + support, 1) AS f
+    FROM (VALUES (0), (1)) known(class) LEFT JOIN cases ON class IN (truth, guess) GROUP BY class
+),
+scores(label, precision_score, recall_score, f1_score, support) AS (
+    SELECT class::VARCHAR, p, r, f, support FROM classes
+    UNION ALL SELECT 'accuracy', sum(hits) / greatest(sum(support), 1) AS a, a, a, sum(support) FROM classes
+    UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support) FROM classes
+    UNION ALL SELECT 'weighted avg', sum(p * share), sum(r * share), sum(f * share), sum(support)
+    FROM (SELECT *, support / greatest(sum(support) OVER (), 1) AS share FROM classes)
+)
+SELECT label, round(COLUMNS('_score'), 3)::DECIMAL(4, 3), support::BIGINT AS support FROM scores
+"""
+
+
 def buy_wait_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, what following the rule would have saved against buying at once."""
     return buy_rule.backtest(daily_lows(spark, data_dir))
@@ -83,3 +107,8 @@ FROM trips GROUP BY origin, dest
 def forecast_price_drop(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """From the cutoff on, the probability that each itinerary is cheaper when it is next seen."""
     return price_drop.forecast_price_drop(daily_lows(spark, data_dir), cutoff)
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Whether prices after the cutoff really dropped as often as the forecast said they would."""
+    return metrics.calibration(forecast_price_drop(spark, data_dir, cutoff), "dropped", "drop_probability")

@@ -34,6 +34,22 @@ WHERE o.side = 'from' AND d.side = 'to' AND o.code <> '' AND d.code <> '' AND o.
 """
 
 
+def fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each collector run, how many planned routes it never asked for, and how many it asked for unplanned."""
+    return planning.fetch_coverage(*_runs_and_responses(spark, data_dir))
+
+
+FETCH_COVERAGE_SQL = f"""
+WITH planned AS (SELECT DISTINCT run_id, origin, dest FROM ({ROUTE_GRID_SQL})),
+asked AS (SELECT run_id, upper({stripped("origin")}), upper({stripped("dest")}) FROM quote_responses)
+SELECT run_id, feed_id, snapshot_date,
+       (SELECT count(*) FROM planned x WHERE x.run_id = r.run_id) AS planned_routes,
+       (SELECT count(*) FROM (FROM planned EXCEPT FROM asked) x WHERE x.run_id = r.run_id) AS missed_routes,
+       (SELECT count(*) FROM (FROM asked EXCEPT FROM planned) x WHERE x.run_id = r.run_id) AS unplanned_routes
+FROM collector_runs r
+"""
+
+
 def backfill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each snapshot request asks for, and which of them a later request asks for again."""
     return planning.backfill_dates(read_table(spark, data_dir, "ingest_requests"))

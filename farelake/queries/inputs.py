@@ -6,11 +6,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import models, price_history
+from farelake.schemas import quoted
 from farelake.session import configure
 from farelake.sources.archive import restore_files
 from farelake.sources.scratch import new_folder
+from farelake.sources.storage import absolute_path
 from farelake.sources.tables import read_table, table_path
-from farelake.sources.warehouse import RAW_FARES, Warehouse, parquet_relation
+from farelake.sources.warehouse import RAW_FARES, Warehouse
 from farelake.streaming.inbox import replay
 
 # Models that are tested on later days learn from the days before this one.
@@ -53,5 +55,6 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_over_raw_fares(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose raw table is a read-only view of the table ``raw_fares``."""
     warehouse = new_warehouse(spark)
-    warehouse.replace_view(RAW_FARES, f"SELECT * FROM {parquet_relation(spark, table_path(data_dir, 'raw_fares'))}")
+    path = absolute_path(spark, table_path(data_dir, "raw_fares"))
+    warehouse.replace_view(RAW_FARES, f"SELECT * FROM parquet.{quoted(path)}")
     return warehouse

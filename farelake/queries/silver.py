@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators import validation
+from farelake.operators import cleaning, validation
 from farelake.plans import silver
 from farelake.queries.inputs import restored_files
-from farelake.queries.sql_terms import CLEANED
+from farelake.queries.sql_terms import CLEANED, as_date
 from farelake.schemas import FARE_KEY, RAW_FARE, SOURCE_LINE
 from farelake.sources.day_table import DayTable
 from farelake.sources.scratch import new_folder
@@ -22,9 +22,25 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the bronze CSV files, and return the usual columns of the written silver."""
     root = restored_files(spark, data_dir, "bronze_csv_lines")
     written = silver.bronze_to_silver(spark, root, new_folder(spark, "silver")).table.read()
-    columns = (*RAW_FARE, "airline", "cabin")
-    absent = {name: F.lit(None).cast("string") for name in columns if name not in written.columns}
-    return written.withColumns(absent).select(*columns)
+    return _with_text_columns(written, *RAW_FARE, "airline", "cabin")
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze day, how many rows are left after each step of cleaning."""
+    return cleaning.cleaning_funnel(read_table(spark, data_dir, "bronze_rows"))
+
+
+CLEANING_FUNNEL_SQL = f"""
+WITH {CLEANED},
+steps AS (
+    SELECT regexp_extract(file_path, '(?:^|/)dt=(....-..-..)/[^/]*$', 1) AS folder, p.price_usd, c.price_usd AS kept,
+           p.origin || p.dest || p.snapshot_date || p.depart_date || p.price_usd IS NOT NULL AS complete
+    FROM parsed p LEFT JOIN cleaned c USING (file_path, line_no)
+)
+SELECT {as_date("folder")} AS dt, count(*) AS rows_read, count(*) FILTER (complete) AS complete_rows,
+       count(*) FILTER (complete AND price_usd > 0) AS positive_rows, count(kept) AS kept_rows
+FROM steps GROUP BY dt
+"""
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +79,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     load_ts = datetime.now(UTC)
     merged = silver.upsert_silver(read_table(spark, data_dir, "bronze_rows"), copy.path, load_ts).read()
     action = F.when(F.col("load_ts") == load_ts, F.col("action")).otherwise("kept")
-    return merged.select(*FARE_KEY, "gate", "cabin", action.alias("action"))
+    return _with_text_columns(merged.withColumn("action", action), *FARE_KEY, "gate", "cabin", "action")
 
 
 SILVER_UPSERT_SQL = f"""
@@ -135,3 +151,9 @@ SELECT load_ts, count(*) AS row_count,
        incomplete_rows + non_positive_rows + bad_cabin_rows = 0 AS ok
 FROM silver_fares GROUP BY load_ts
 """
+
+
+def _with_text_columns(written: DataFrame, *columns: str) -> DataFrame:
+    """The named columns. Silver has only those that its sources had, so the others are null text."""
+    absent = {name: F.lit(None).cast("string") for name in columns if name not in written.columns}
+    return written.withColumns(absent).select(*columns)

@@ -1,12 +1,25 @@
-"""The session settings that the library's jobs depend on."""
+"""The Spark session: the settings that the jobs depend on, and running several actions in it at once."""
 
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Of a repeated JSON key the last one counts; without this the whole document would be unreadable.
 _REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# Split a join's oversized partitions even where the next operator then has to shuffle again.
-_PREFERRED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_PREFERRED = {
+    # Split a join's oversized partitions even where the next operator then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A key with a third of the rows is under Spark's default of five times the median when tasks are few.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # The JVM never compiles a longer method, and a whole stage of parsers easily makes one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -31,6 +44,13 @@ def build_session(app_name: str = "farelake") -> SparkSession:
     return configure(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
 
 
+def side_by_side(spark: SparkSession, action: Callable[[str], Result], names: Collection[str]) -> dict[str, Result]:
+    """Run an action for each name at once, so that one's last stages do not leave the executors idle."""
+    with ThreadPoolExecutor(max(1, len(names))) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+    return {name: future.result() for name, future in running.items()}
+
+
 def _preferred(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     # Pinned so that two scans of a file split it alike, although executors come and go in between.
@@ -41,6 +61,8 @@ def _preferred(spark: SparkSession) -> dict[str, str]:
             "spark.sql.shuffle.partitions": cores,
             "spark.sql.files.openCostInBytes": "128k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
     return settings

@@ -36,6 +36,7 @@ class DayTable:
     def create(cls, path: str, rows: DataFrame, day_column: str = "snapshot_date") -> "DayTable":
         """Write the rows as the whole table, in place of any earlier one."""
         table = cls(rows.sparkSession, path, rows.schema, day_column)
+        storage.require_parquet_table(table.spark, path)
         table._writer(rows).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
         return table
 
@@ -45,13 +46,12 @@ class DayTable:
     ) -> "DayTable":
         """The table, recovered, with the columns that any of its files has, or else those of ``if_empty``."""
         table = cls(spark, path, if_empty, day_column)
+        table._require_layout()
         storage.make_folder(spark, path)
         table.recover()
         stored = read_parquet(spark, path)
         if not stored.columns:
             return table
-        if not storage.has_match(spark, storage.child(path, f"{day_column}=*")):
-            raise InputError(f"{path} is not partitioned by {day_column}")
         return replace(table, schema=stored.withColumn(day_column, F.col(day_column).cast("date")).schema)
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -63,6 +63,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to their days."""
+        self._require_layout()
         self._writer(rows).parquet(self.path, mode="append")
 
     def replace_days(self, rows: DataFrame, days: Days | None = None) -> None:
@@ -71,6 +72,7 @@ class DayTable:
         Any of ``days`` for which there is no row is emptied. The rows must not come from this table;
         then a stopped call is mended by repeating it.
         """
+        self._require_layout()
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if days:
             for day in set(days) - set(days_of(rows, self.day_column)):
@@ -107,6 +109,9 @@ class DayTable:
             storage.write_text(self.spark, self._journal("published.json"), staged)
         return entry["change_id"]
 
+    def _require_layout(self) -> None:
+        storage.require_parquet_table(self.spark, self.path, f"{self.day_column}=*")
+
     def _journal(self, name: str) -> str:
         return storage.child(self.path, "_journal", name)
 

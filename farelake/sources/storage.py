@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from farelake.errors import InputError
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder or an object storage prefix."""
@@ -14,10 +16,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches the glob pattern."""
-    file_system, target = _resolve(spark, pattern)
-    return bool(file_system.globStatus(target))
+def require_parquet_table(spark: SparkSession, folder: str, entries: str = "{part-*.parquet,*=*}") -> None:
+    """Fail unless the folder is absent, or all that it shows matches ``entries`` and leads to Parquet files.
+
+    Overwriting clears a whole folder, so this keeps a mistyped output path from costing other data. Only
+    the first partition is looked into.
+    """
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return
+    name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
+    visible, expected = (file_system.listStatus(target, name_filter(glob)) for glob in ("[!._]*", entries))
+    if len(visible) > len(expected):
+        raise InputError(f"{folder} is not the kind of table that belongs there: it holds more than {entries}")
+    if expected and expected[0].isDirectory():
+        require_parquet_table(spark, expected[0].getPath().toString())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -33,9 +46,9 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:
-    """The absolute path as a percent-encoded URI."""
-    file_system, target = _resolve(spark, path)
-    return file_system.makeQualified(target).toUri().toASCIIString()
+    """The absolute path as a percent-encoded URI, the form in which Spark names the source of a row."""
+    _, target = _resolve(spark, absolute_path(spark, path))
+    return target.toUri().toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

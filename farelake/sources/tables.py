@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from farelake.errors import InputError
 from farelake.schemas import TABLES, ddl
 from farelake.session import configure
-from farelake.sources.storage import child, exists
+from farelake.sources.storage import child, exists, require_parquet_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet in place of an earlier table, and return the written table."""
+    require_parquet_table(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

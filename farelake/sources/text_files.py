@@ -7,7 +7,6 @@ with rising, zero-padded numbers. The pieces are read as the one file ``NAME``.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +79,9 @@ def _tree_reader(spark: SparkSession, root: str, names: Sequence[str]) -> DataFr
 
 def _path_below(root_uri: str, source: Column) -> Column:
     """The path of the file at the URI ``source`` below a root, or its name if it is the root itself."""
-    root = unquote(urlsplit(root_uri).path).rstrip("/")
-    encoded = F.regexp_replace(source, rf"^[^/]*(?://[^/]*)?|\Q{PIECE_MARK}\E\d+\z", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(path == root, root.rpartition("/")[2]).otherwise(F.substr(path, F.lit(len(root) + 2)))
+    root_uri = root_uri.rstrip("/")
+    root_name = root_uri.rpartition("/")[2]
+    below = F.when(source == root_uri, root_name).otherwise(F.substr(source, F.lit(len(root_uri) + 2)))
+    whole_file = F.regexp_replace(below, rf"\Q{PIECE_MARK}\E\d+\z", "")
+    decoded = F.url_decode(F.replace(whole_file, F.lit("+"), F.lit("%2B")))
+    return F.when(source.contains("%") | source.contains(PIECE_MARK), decoded).otherwise(below)

@@ -1,5 +1,6 @@
 """The warehouse: raw, staging and marts schemas in the session's catalog, over Parquet folders."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,28 +10,23 @@ from farelake.errors import InputError
 from farelake.schemas import quoted
 from farelake.sources import storage
 from farelake.sources.day_table import DayTable
+from farelake.sources.tables import write_table
 
 RAW_FARES = "raw.fares"
 REFUSED_FILES = "raw.refused_files"
 STG_FARES = "staging.stg_fares"
 FACT_FARES = "marts.fact_fares"
-ROUTE_DAYS = "marts.route_days"
 DIM_ROUTE = "marts.dim_route"
 DIM_DATE = "marts.dim_date"
 TEST_RESULTS = "marts.test_results"
 
 
-def parquet_relation(spark: SparkSession, path: str) -> str:
-    """SQL that reads the Parquet files at a path."""
-    return f"parquet.{quoted(storage.absolute_path(spark, path))}"
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Tables are named ``layer.table``; each layer's schema may go by another name in the catalog.
 
-    All tables are external, at ``root/schema/table``. Dropping a schema therefore deletes no data, and a
-    session without a lasting catalog can still read what an earlier one wrote.
+    All tables are external, at ``root/schema/table``, so dropping a schema deletes no data. A schema's own
+    folder holds only its tables' definitions, by which a session without a metastore finds them again.
     """
 
     spark: SparkSession
@@ -42,11 +38,13 @@ class Warehouse:
     def create_schemas(self) -> None:
         """Create the three schemas, as far as they are missing."""
         for schema in self._schemas.values():
-            location = self._location(storage.child(self.root, "_schemas", schema))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} {location}")
+            if not self.spark.catalog.databaseExists(quoted(schema)):
+                location = self._location(self._schema_folder(schema))
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} {location}")
 
     def reset_schemas(self) -> None:
-        """Drop the three schemas with their tables and views, and create them empty."""
+        """Drop the three schemas with their tables and views, also an earlier session's, and create them empty."""
+        self.create_schemas()
         for schema in self._schemas.values():
             self.spark.sql(f"DROP SCHEMA IF EXISTS {quoted(schema)} CASCADE")
         self.create_schemas()
@@ -59,49 +57,56 @@ class Warehouse:
         """The folder of a table's files."""
         return storage.child(self.root, *self._parts(name))
 
-    def relation(self, name: str) -> str:
-        """SQL for a table or view: its name in the catalog, else the files that an earlier session left."""
+    def require(self, name: str) -> None:
+        """Fail unless the table or view exists. A table from an earlier session is entered in the catalog."""
         if self.spark.catalog.tableExists(self.identifier(name)):
-            return self.identifier(name)
-        if not storage.exists(self.spark, self.path(name)):
+            return
+        stored = storage.read_text(self.spark, self._definition(name))
+        if not stored:
             raise InputError(f"{name} has not been built in {self.root}")
-        return parquet_relation(self.spark, self.path(name))
+        definition = json.loads(stored)
+        self._create_table(name, StructType.fromJson(definition["schema"]), definition["day_column"])
 
     def read(self, name: str) -> DataFrame:
         """A table or view. Spark lists the column that a table is partitioned by last."""
-        return self.spark.table(self.relation(name))
+        self.require(name)
+        return self.spark.table(self.identifier(name))
 
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Recreate a table from the rows, partitioned if ``day_column`` is given, and return it."""
         if day_column:
             DayTable.create(self.path(name), rows, day_column)
         else:
-            rows.write.parquet(self.path(name), mode="overwrite")
+            write_table(rows, self.path(name))
         return self.register(name, rows.schema, day_column)
 
     def append(self, name: str, rows: DataFrame, day_column: str) -> DataFrame:
-        """Add the rows to a partitioned table, which is created if it is missing, and return it."""
+        """Add the rows to whatever the table's folder holds, and return the table."""
         DayTable(self.spark, self.path(name), rows.schema, day_column).append(rows)
         return self.register(name, rows.schema, day_column)
 
     def register(self, name: str, schema: StructType, day_column: str | None = None) -> DataFrame:
         """Make the catalog show a table's files as they are now, and return the table."""
+        self._create_table(name, schema, day_column)
+        definition = {"schema": schema.jsonValue(), "day_column": day_column}
+        storage.write_text(self.spark, self._definition(name), json.dumps(definition))
+        return self.spark.table(self.identifier(name)).select(*schema.names)
+
+    def replace_view(self, name: str, query: str) -> DataFrame:
+        """Publish a query as a view and return it."""
+        self.create_schemas()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS {query}")
+        return self.spark.table(self.identifier(name))
+
+    def _create_table(self, name: str, schema: StructType, day_column: str | None) -> None:
         self.create_schemas()
         storage.make_folder(self.spark, self.path(name))
-        table = self.identifier(name)
+        table, location = self.identifier(name), self._location(self.path(name))
         layout = f"PARTITIONED BY ({quoted(day_column)})" if day_column else ""
-        location = self._location(self.path(name))
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {layout} {location}")
         if day_column:
             self.spark.catalog.recoverPartitions(table)
-        return self.spark.table(table).select(*schema.names)
-
-    def replace_view(self, name: str, query: str) -> DataFrame:
-        """Publish a query as a view and return it."""
-        self.create_schemas()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS {query}")
-        return self.spark.table(self.identifier(name))
 
     @property
     def _schemas(self) -> dict[str, str]:
@@ -111,6 +116,13 @@ class Warehouse:
         layer, table = name.split(".")
         return self._schemas[layer], table
 
+    def _schema_folder(self, schema: str) -> str:
+        return storage.child(self.root, "_schemas", schema)
+
+    def _definition(self, name: str) -> str:
+        schema, table = self._parts(name)
+        return storage.child(self._schema_folder(schema), f"{table}.json")
+
     def _location(self, path: str) -> str:
         literal = storage.absolute_path(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
         return f"LOCATION '{literal}'"

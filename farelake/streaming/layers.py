@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.money import MONEY_TOTAL, rounded_mean
-from farelake.operators import cleaning, deliveries
+from farelake.operators import cleaning, deliveries, models
 from farelake.schemas import ROUTE
 from farelake.sources.day_table import Days, DayTable
 from farelake.sources.storage import child
@@ -32,7 +32,7 @@ def keep_trends_current(drops: DataFrame, folder: str) -> DataFrame:
     report = DayTable(drops.sparkSession, child(folder, "route_price_trends"), StructType.fromDDL(_TRENDS))
     totals = drops.select(
         *deliveries.DELIVERY,
-        *(F.upper(name).alias(name) for name in ROUTE),
+        *models.staged_route(),
         F.col("price_usd").cast(MONEY_TOTAL).alias("total_usd"),
         F.col("price_usd").isNotNull().cast("bigint").alias("samples"),
     )

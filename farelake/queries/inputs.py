@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import models, price_history
-from farelake.schemas import quoted
+from farelake.schemas import TABLES, ddl, quoted
 from farelake.session import configure
 from farelake.sources.archive import restore_files
 from farelake.sources.scratch import new_folder
@@ -43,7 +43,7 @@ def restored_files(spark: SparkSession, data_dir: str, archive: str) -> str:
 
 def replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The whole named table as a stream of several batches."""
-    return replay(read_table(spark, data_dir, table), new_folder(spark, "inbox"))
+    return replay(spark, table_path(data_dir, table), ddl(TABLES[table]))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.errors import InputError
 from farelake.schemas import RAW_FARE
 from farelake.session import is_local
-from farelake.sources.storage import child, make_folder
+from farelake.sources.storage import absolute_path, child, make_folder
 
 URL_SETTING = "spark.farelake.warehouse.url"
 
@@ -73,8 +73,8 @@ def configured_warehouse(spark: SparkSession, embedded_folder: str) -> SqlWareho
         return SqlWarehouse(url)
     if not is_local(spark):
         raise InputError(f"set {URL_SETTING} to a database that all executors can reach")
-    folder = embedded_folder.removeprefix("file:")
-    make_folder(spark, folder)
+    make_folder(spark, embedded_folder)
+    folder = absolute_path(spark, embedded_folder).removeprefix("file:")
     # Derby would otherwise leave its log in the working folder.
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", child(folder, "derby.log"))
     return SqlWarehouse(f"jdbc:derby:{child(folder, 'fares')};create=true", connections=2)

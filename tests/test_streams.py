@@ -37,9 +37,11 @@ def state(tmp_path):
     return str(tmp_path / "state")
 
 
-def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, state):
-    batches = []
-    drain(replay(spark.range(1000), str(tmp_path / "inbox")), state, lambda batch, _: batches.append(rows(batch)))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, state, files):
+    batches, path = [], str(tmp_path / "table")
+    spark.range(1000, numPartitions=files).write.parquet(path)
+    drain(replay(spark, path, "id bigint"), state, lambda batch, _: batches.append(rows(batch)))
     assert len(batches) == 3
     assert sorted(row for batch in batches for row in batch) == [(number,) for number in range(1000)]
 

@@ -19,6 +19,8 @@ _PREFERRED = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM never compiles a longer method, and a whole stage of parsers easily makes one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The default, INT96, has no statistics to skip by, and other tools read it without its zone.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

@@ -64,6 +64,14 @@ def test_a_stopped_batch_is_counted_exactly_once(arrive, state, monkeypatch, own
     assert rows(current, "snapshot_date", "price_usd", "first_seen", "quotes") == [(jan(5), 40, jan(2), 3)]
 
 
+def test_a_table_whose_checkpoint_is_lost_is_not_counted_into_again(arrive, state):
+    arrive("raw_fares", fare(1))
+    serving.serve_current_fares(arrive("raw_fares", fare(2)), state)
+    shutil.rmtree(f"{state}/checkpoint")
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        serving.serve_current_fares(arrive("raw_fares"), state)
+
+
 def test_the_journal_restores_a_day_that_a_stop_left_without_a_folder(spark, tmp_path, monkeypatch):
     stored = DayTable.create(str(tmp_path), table(spark, "raw_fares", [fare(1, 1), fare(2, 2), fare(None, 3)]))
 

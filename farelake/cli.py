@@ -15,11 +15,12 @@ from farelake.plans.fetching import Landing
 from farelake.queries.catalog import QUERIES
 from farelake.schemas import TABLES, ddl
 from farelake.session import build_session
-from farelake.sources.services import QuoteService, SnapshotService
+from farelake.sources.jdbc import SqlWarehouse
+from farelake.sources.services import QuoteService, RetryPolicy, SnapshotService
 from farelake.sources.tables import literal_table, read_parquet
 from farelake.sources.warehouse import FACT_FARES, RAW_FARES, Warehouse
 from farelake.streaming import layers, monitors, refresh, serving
-from farelake.streaming.inbox import open_inbox
+from farelake.streaming.inbox import open_bronze_lines, open_inbox
 
 log = logging.getLogger("farelake")
 
@@ -31,7 +32,6 @@ _STREAMS = {
     "silver": (layers.keep_silver_current, "bronze_rows"),
     "trends": (layers.keep_trends_current, "fare_drops"),
     "api-health": (monitors.watch_api_health, "quote_responses"),
-    "landings": (monitors.watch_landings, "bronze_jsonl_lines"),
     "current-fares": (serving.serve_current_fares, "raw_fares"),
     "new-lows": (serving.serve_new_low_alerts, "raw_fares"),
     "signals": (serving.serve_buy_wait_signals, "raw_fares"),
@@ -44,6 +44,7 @@ _OPTIONS = {
     "--silver": {"help": "folder of the silver table"},
     "--warehouse": {"help": "folder of the warehouse's tables"},
     "--raw-schema": {"default": "raw", "help": "name of the warehouse's raw schema"},
+    "--connections": {"type": int, "default": SqlWarehouse.connections, "help": "tasks that use the database at once"},
     "--reports": {"help": "folder for the exported reports"},
     "--report": {"help": "path of the JSON validation report"},
     "--set-aside": {"help": "folder for the lines that are not converted"},
@@ -56,8 +57,11 @@ _OPTIONS = {
     "--origins": {"default": None, "help": "comma list of airports"},
     "--dests": {"default": None, "help": "comma list of airports"},
     "--days-ahead": {"type": int, "default": None, "help": "latest departure to keep, in days from today"},
-    "--currency": {"default": "usd"},
-    "--market": {"default": "us"},
+    "--currency": {"default": QuoteService.currency},
+    "--market": {"default": QuoteService.market},
+    "--timeout": {"type": float, "default": QuoteService.timeout_seconds, "help": "seconds to wait for a reply"},
+    "--pause": {"type": float, "default": QuoteService.pause_seconds, "help": "seconds between a caller's routes"},
+    "--attempts": {"type": int, "default": RetryPolicy.attempts, "help": "attempts per route"},
     "--start": {"type": date.fromisoformat, "default": None, "help": "first day to fetch, by default today"},
     "--days": {"type": int, "default": 1, "help": "days to fetch from --start"},
     "--inbox": {"help": "folder in which Parquet files arrive"},
@@ -110,15 +114,17 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("collect", f"{_SERVICE} --origins --dests --days-ahead --currency --market")
+@_command("collect", f"{_SERVICE} --origins --dests --days-ahead --currency --market --timeout --pause --attempts")
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Fetch today's quotes for all routes into bronze CSV; the token is read from FARELAKE_QUOTE_TOKEN."""
-    service = QuoteService(args.url, os.environ.get("FARELAKE_QUOTE_TOKEN", ""), args.currency, args.market)
+    token, policy = os.environ.get("FARELAKE_QUOTE_TOKEN", ""), RetryPolicy(args.attempts)
+    service = QuoteService(args.url, token, args.currency, args.market, args.timeout, args.pause, policy)
     now = datetime.now(UTC)
     started = now.replace(microsecond=0)
     run = (_rising_id(now), args.feed, started.date(), started, args.origins, args.dests, args.days_ahead)
     runs = literal_table(spark, [run], ddl(TABLES["collector_runs"]))
-    ingestion.collect_quotes(runs, Landing(args.landing, args.callers).fetch_quotes(runs, service), args.bronze)
+    responses = Landing(args.landing, args.callers).fetch_quotes(runs, service)
+    ingestion.collect_quotes(runs, responses, args.bronze, policy)
 
 
 @_command("ingest", f"{_SERVICE} --start --days")
@@ -190,6 +196,15 @@ def _redeliver(spark: SparkSession, args: Arguments) -> DataFrame:
     return marts.refresh_marts(warehouse, drops).where("change <> 'kept'")
 
 
+@_command("publish", f"--connections {_WAREHOUSE}")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Copy the raw table to the SQL warehouse at the JDBC URL in FARELAKE_WAREHOUSE_URL, and prove the copy."""
+    if not (url := os.environ.get("FARELAKE_WAREHOUSE_URL")):
+        raise InputError("FARELAKE_WAREHOUSE_URL is not set")
+    database = SqlWarehouse(url, args.raw_schema, connections=args.connections)
+    loads.publish_raw(_warehouse(spark, args).read(RAW_FARES), database)
+
+
 @_command("build", _WAREHOUSE)
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild and test the marts."""
@@ -252,6 +267,12 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return job(_inbox(spark, args, table), args.state)
 
 
+@_command("watch", "--bronze-jsonl --state --files-per-batch")
+def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count, per day, the JSON Lines files that have landed and their good and bad lines."""
+    return monitors.watch_landings(open_bronze_lines(spark, args.bronze_jsonl, args.files_per_batch), args.state)
+
+
 @_command("query", "--name --data-dir --output")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run one of the named queries over a folder of tables."""

@@ -12,6 +12,7 @@ from farelake.schemas import BRONZE_FARE, FEED_DAY, ROUTE
 from farelake.session import configure
 from farelake.sources import bronze
 from farelake.sources.scratch import checkpoint, stage
+from farelake.sources.services import RetryPolicy
 from farelake.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -47,14 +48,16 @@ class ConversionReport:
     set_aside: int
 
 
-def collect_quotes(runs: DataFrame, responses: DataFrame, bronze_root: str) -> CollectionReport:
+def collect_quotes(
+    runs: DataFrame, responses: DataFrame, bronze_root: str, policy: RetryPolicy | None = None
+) -> CollectionReport:
     """Publish each feed's latest run of each day as CSV under ``feed_id=N/dt=DAY``.
 
     The run replaces that one folder, even if it yields no fare. A failed route is counted and stops nothing.
     """
     configure(runs.sparkSession)
     runs = stage(quotes.latest_runs(runs))
-    outcomes = quotes.fetch_outcomes(responses.join(runs, "run_id", "left_semi"))
+    outcomes = quotes.fetch_outcomes(responses.join(runs, "run_id", "left_semi"), policy)
     collected = stage(quotes.route_quotes(runs, outcomes))
     summary = checkpoint(quotes.run_summary(runs, collected))
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.dates import is_among
 from farelake.sources import storage
 from farelake.sources.tables import literal_table, read_parquet
 
@@ -33,11 +32,14 @@ class DayTable:
     day_column: str = "snapshot_date"
 
     @classmethod
-    def create(cls, path: str, rows: DataFrame, day_column: str = "snapshot_date") -> "DayTable":
-        """Write the rows as the whole table, in place of any earlier one."""
+    def create(cls, path: str, rows: DataFrame, day_column: str = "snapshot_date", grouped: bool = False) -> "DayTable":
+        """Write the rows as the whole table, in place of any earlier one.
+
+        ``grouped`` says that the rows come straight from a table with the same days, which spares the shuffle.
+        """
         table = cls(rows.sparkSession, path, rows.schema, day_column)
         storage.require_parquet_table(table.spark, path)
-        table._writer(rows).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        table._writer(rows, grouped).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
         return table
 
     @classmethod
@@ -55,11 +57,13 @@ class DayTable:
         return replace(table, schema=stored.withColumn(day_column, F.col(day_column).cast("date")).schema)
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The rows as they are now, of all days or only of the listed ones."""
-        if not storage.exists(self.spark, self.path):
+        """The rows as they are now. With ``days``, no other day's folder is even listed."""
+        wanted = [self.path] if days is None else map(self._folder, days)
+        folders = [folder for folder in wanted if storage.exists(self.spark, folder)]
+        if not folders:
             return literal_table(self.spark, [], self.schema.toDDL())
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if days is None else rows.where(is_among(F.col(self.day_column), days))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to their days."""
@@ -76,8 +80,7 @@ class DayTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if days:
             for day in set(days) - set(days_of(rows, self.day_column)):
-                folder = storage.child(self.path, f"{self.day_column}={day or _NULL_PARTITION}")
-                rows.drop(self.day_column).limit(0).write.parquet(folder, mode="overwrite")
+                rows.drop(self.day_column).limit(0).write.parquet(self._folder(day), mode="overwrite")
 
     def rewrite_days(
         self, change_id: str, days: Days, rewrite: Callable[[DataFrame], DataFrame], may_empty: bool = False
@@ -112,10 +115,13 @@ class DayTable:
     def _require_layout(self) -> None:
         storage.require_parquet_table(self.spark, self.path, f"{self.day_column}=*")
 
+    def _folder(self, day: date | None) -> str:
+        return storage.child(self.path, f"{self.day_column}={day or _NULL_PARTITION}")
+
     def _journal(self, name: str) -> str:
         return storage.child(self.path, "_journal", name)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, grouped: bool = False) -> DataFrameWriter:
         """Rebalancing gives a small day one file and spreads a large day over many tasks."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.day_column)
-        return balanced.write.partitionBy(self.day_column)
+        rows = rows.select(*self.schema.names)
+        return (rows if grouped else rows.hint("rebalance", self.day_column)).write.partitionBy(self.day_column)

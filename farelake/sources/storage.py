@@ -1,5 +1,6 @@
 """Paths and small control files on any file system that the session can reach."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from farelake.errors import InputError
@@ -25,7 +26,7 @@ def require_parquet_table(spark: SparkSession, folder: str, entries: str = "{par
     file_system, target = _resolve(spark, folder)
     if not file_system.exists(target):
         return
-    name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
+    name_filter = _hadoop_class(spark, "GlobFilter")
     visible, expected = (file_system.listStatus(target, name_filter(glob)) for glob in ("[!._]*", entries))
     if len(visible) > len(expected):
         raise InputError(f"{folder} is not the kind of table that belongs there: it holds more than {entries}")
@@ -73,6 +74,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = _hadoop_class(spark, "Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

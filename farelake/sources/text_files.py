@@ -35,7 +35,7 @@ class TextFiles:
 def read_text_files(spark: SparkSession, root: str, names: Sequence[str], day: date | None = None) -> TextFiles:
     """The files at or below ``root`` with a name that matches one of the glob patterns.
 
-    With ``day``, only files in that day's ``dt=`` folders are opened.
+    With ``day``, only files in that day's ``dt=`` folders are opened. A file of zero bytes has no line.
     """
     scan = _tree_reader(spark, root, names).text(root, lineSep="\n")
     if day is not None:

@@ -61,10 +61,9 @@ class Warehouse:
         """Fail unless the table or view exists. A table from an earlier session is entered in the catalog."""
         if self.spark.catalog.tableExists(self.identifier(name)):
             return
-        stored = storage.read_text(self.spark, self._definition(name))
-        if not stored:
+        definition = self._definition(name)
+        if not definition:
             raise InputError(f"{name} has not been built in {self.root}")
-        definition = json.loads(stored)
         self._create_table(name, StructType.fromJson(definition["schema"]), definition["day_column"])
 
     def read(self, name: str) -> DataFrame:
@@ -72,10 +71,14 @@ class Warehouse:
         self.require(name)
         return self.spark.table(self.identifier(name))
 
-    def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
-        """Recreate a table from the rows, partitioned if ``day_column`` is given, and return it."""
+    def day_column(self, name: str) -> str | None:
+        """The column that a table is partitioned by, if this library wrote it that way."""
+        return self._definition(name).get("day_column")
+
+    def replace(self, name: str, rows: DataFrame, day_column: str | None = None, grouped: bool = False) -> DataFrame:
+        """Recreate a table from the rows and return it; with ``day_column``, as ``DayTable.create`` does."""
         if day_column:
-            DayTable.create(self.path(name), rows, day_column)
+            DayTable.create(self.path(name), rows, day_column, grouped)
         else:
             write_table(rows, self.path(name))
         return self.register(name, rows.schema, day_column)
@@ -89,7 +92,7 @@ class Warehouse:
         """Make the catalog show a table's files as they are now, and return the table."""
         self._create_table(name, schema, day_column)
         definition = {"schema": schema.jsonValue(), "day_column": day_column}
-        storage.write_text(self.spark, self._definition(name), json.dumps(definition))
+        storage.write_text(self.spark, self._definition_path(name), json.dumps(definition))
         return self.spark.table(self.identifier(name)).select(*schema.names)
 
     def replace_view(self, name: str, query: str) -> DataFrame:
@@ -119,7 +122,10 @@ class Warehouse:
     def _schema_folder(self, schema: str) -> str:
         return storage.child(self.root, "_schemas", schema)
 
-    def _definition(self, name: str) -> str:
+    def _definition(self, name: str) -> dict:
+        return json.loads(storage.read_text(self.spark, self._definition_path(name)) or "{}")
+
+    def _definition_path(self, name: str) -> str:
         schema, table = self._parts(name)
         return storage.child(self._schema_folder(schema), f"{table}.json")
 

@@ -1,7 +1,7 @@
 import pytest
 
 from farelake.cli import main
-from tests.helpers import RAW_HEADER, data_files, fare, table, write_files
+from tests.helpers import RAW_HEADER, data_files, fare, jan, rows, table, write_files
 
 
 @pytest.fixture
@@ -38,3 +38,10 @@ def test_a_streaming_job_catches_up_and_stops(spark, run, tmp_path, capsys):
     table(spark, "raw_fares", [fare(1, 90), fare(2, 95)]).write.parquet(f"{tmp_path}/inbox")
     assert run(f"stream --job signals --inbox {tmp_path}/inbox --state {tmp_path}/state") == 0
     assert "wait" in capsys.readouterr().out
+
+
+def test_landed_files_are_watched(spark, run, tmp_path):
+    # The cut-off line is made up for the test.
+    root = write_files(tmp_path / "bronze", {"feed_id=1/dt=2026-01-05/fares.jsonl": '{"price_usd": 9}\n{"pri\n'})
+    assert run(f"watch --bronze-jsonl {root} --state {tmp_path}/state") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/state/landings")) == [(jan(5), 1, 1, 1, 0, 0)]

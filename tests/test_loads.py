@@ -3,7 +3,7 @@ from itertools import permutations
 
 import pytest
 
-from farelake.errors import InputError
+from farelake.errors import InputError, QualityError
 from farelake.operators.conform import conform_frame
 from farelake.plans import loads, marts
 from farelake.sources.day_table import DayTable
@@ -107,3 +107,9 @@ def test_the_sql_warehouse_returns_every_value_and_a_rerun_adds_nothing(spark):
     assert stored.rdd.getNumPartitions() == 3
     assert_same_rows(stored, raw)
     assert rows(database.read_query(spark, "SELECT COUNT(*) AS n FROM landing.fares")) == [(6,)]
+
+
+def test_a_sql_warehouse_that_alters_values_fails_the_proof(spark):
+    database = SqlWarehouse("jdbc:derby:memory:coarse;create=true", column_types="price_usd DECIMAL(10, 0)")
+    with pytest.raises(QualityError):
+        loads.publish_raw(table(spark, "raw_fares", [fare(price="9.99")]), database)

@@ -73,7 +73,7 @@ def test_a_hot_day_is_written_by_several_tasks_and_others_by_one(spark, skewed_f
         stored = DayTable.create(str(tmp_path), skewed_facts)
     assert len(data_files(tmp_path / "snapshot_date=2026-01-05")) > 1
     assert len(data_files(tmp_path / "snapshot_date=2026-01-06")) == 1
-    assert re.search(r"PartitionFilters: .*2026-01-06", plan_of(stored.read([jan(6)])))
+    assert len(stored.read([jan(6), jan(31)]).inputFiles()) == 1
 
 
 def test_a_routes_responses_are_thinned_out_before_the_shuffle(spark, data_dir):

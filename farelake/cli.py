@@ -9,12 +9,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.errors import InputError, JobError, QualityError
-from farelake.operators import audits
+from farelake.operators import audits, file_profiles
 from farelake.plans import exports, flows, ingestion, loads, marts, silver, training
 from farelake.plans.fetching import Landing
 from farelake.queries.catalog import QUERIES
 from farelake.schemas import TABLES, ddl
 from farelake.session import build_session
+from farelake.sources.archive import archive_files, restore_files
+from farelake.sources.csv_files import CsvFiles
 from farelake.sources.jdbc import SqlWarehouse
 from farelake.sources.services import QuoteService, RetryPolicy, SnapshotService
 from farelake.sources.tables import literal_table, read_parquet
@@ -41,6 +43,7 @@ _STREAMS = {
 _OPTIONS = {
     "--bronze": {"help": "folder of bronze files, local or in object storage"},
     "--bronze-jsonl": {"help": "folder of bronze JSON Lines files"},
+    "--archive": {"help": "Parquet table of the lines of bronze files"},
     "--silver": {"help": "folder of the silver table"},
     "--warehouse": {"help": "folder of the warehouse's tables"},
     "--raw-schema": {"default": "raw", "help": "name of the warehouse's raw schema"},
@@ -146,6 +149,24 @@ def _convert(spark: SparkSession, args: Arguments) -> None:
     ingestion.convert_jsonl_to_csv(spark, args.bronze_jsonl, args.bronze, args.set_aside)
 
 
+@_command("archive", "--bronze --archive")
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Copy the lines of a tree of bronze files into one new Parquet table."""
+    archive_files(spark, args.bronze).write.parquet(args.archive)
+
+
+@_command("restore", "--archive --bronze")
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Write the files that an archive holds."""
+    restore_files(read_parquet(spark, args.archive), args.bronze)
+
+
+@_command("inspect", "--bronze")
+def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the CSV files that have no rows, lack required columns or have ragged lines."""
+    return file_profiles.file_shapes(CsvFiles.read(spark, args.bronze)).where("NOT ok OR ragged_rows > 0")
+
+
 @_command("clean", "--bronze --silver")
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Replace silver with the cleaned fares of all bronze CSV files."""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions import variants
 from farelake.functions.text import empty_as_null, parse_departure, parse_number
+from farelake.operators.records import with_document
 from farelake.operators.scaling import hint_by_size
 from farelake.schemas import BRONZE_FARE, ROUTE
+from farelake.session import configure
 from farelake.sources.services import RetryPolicy
 
 DEFAULT_HORIZON_DAYS = 150
@@ -38,6 +40,7 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
     Status 400 ends a fetch as ``invalid`` and status 200 with valid JSON as ``ok``. Anything else, a
     missing response too, is an error that is waited out; without attempts left the fetch has ``failed``.
     """
+    configure(responses.sparkSession)
     policy = policy or RetryPolicy()
     status = F.col("http_status")
     # Spark applies the limit on the row number before the shuffle too, so a flood of responses stays put.
@@ -64,7 +67,7 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
 
 def flatten_quotes(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every item of every successful response as a typed quote, with the collector's ``verdict`` on it."""
-    quotes = _typed_items(_with_document(responses.where(F.col("http_status") == 200), runs))
+    quotes = _typed_items(_parsed_with_terms(responses.where(F.col("http_status") == 200), runs))
     return quotes.where(F.col("item_no").isNotNull()).select(
         "response_id", "item_no", "depart_date", "price_usd", "gate", "trip_class", "number_of_changes", "verdict"
     )
@@ -78,13 +81,14 @@ def route_quotes(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     document, outcome = F.col("document"), F.col("outcome")
     success, data = (F.to_json(variants.extract(document, "variant", path)) for path in (".success", ".data"))
+    has_no_data = data.isNull() | data.isin("null", "[]")
     refined = (
         F.when(outcome != "ok", outcome)
-        .when(variants.extract(document, "struct<>").isNull(), "failed")
-        .when((success == "false") & F.coalesce(data, F.lit("null")).isin("null", "[]"), "invalid")
+        .when(variants.extract(document, variants.ANY_OBJECT).isNull(), "failed")
+        .when((success == "false") & has_no_data, "invalid")
         .otherwise("ok")
     )
-    quotes = _typed_items(_with_document(outcomes, runs).withColumn("outcome", refined))
+    quotes = _typed_items(_parsed_with_terms(outcomes, runs).withColumn("outcome", refined))
     return quotes.select("run_id", "feed_id", "outcome", "item_no", "verdict", *BRONZE_FARE)
 
 
@@ -105,11 +109,11 @@ def run_summary(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     return runs.select("run_id").join(counts, "run_id", "left").fillna(0, list(RUN_COUNTS))
 
 
-def _with_document(payloads: DataFrame, runs: DataFrame) -> DataFrame:
+def _parsed_with_terms(payloads: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the run's terms, and ``body`` parsed as ``document``."""
     horizon = F.coalesce("days_ahead", F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days")
     terms = runs.select("run_id", "feed_id", "snapshot_date", "scrape_ts", horizon)
-    return payloads.join(hint_by_size(terms), "run_id").withColumn("document", variants.parse_document(F.col("body")))
+    return with_document(payloads.join(hint_by_size(terms), "run_id"), F.col("body"))
 
 
 def _typed_items(payloads: DataFrame) -> DataFrame:

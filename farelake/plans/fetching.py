@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farelake.operators.planning import requested_days, route_grid
 from farelake.operators.quotes import FETCH_KEY, fetch_outcomes
 from farelake.schemas import TABLES
-from farelake.session import configure
 from farelake.sources import storage
 from farelake.sources.services import RetryPolicy, Service, call_service
 from farelake.sources.tables import read_table, table_path, write_table
@@ -62,5 +61,4 @@ class Landing:
 
 def land_outcomes(responses: DataFrame, path: str, policy: RetryPolicy | None = None) -> DataFrame:
     """Store each fetch's outcome with the one body that it ended on, and return the stored table."""
-    configure(responses.sparkSession)
     return write_table(fetch_outcomes(responses, policy), path)

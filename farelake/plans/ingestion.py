@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from farelake.functions.text import empty_as_null, file_day
 from farelake.operators import quotes, records, snapshots
 from farelake.schemas import BRONZE_FARE, FEED_DAY, ROUTE
-from farelake.session import configure
 from farelake.sources import bronze
 from farelake.sources.scratch import checkpoint, stage
 from farelake.sources.services import RetryPolicy
@@ -55,7 +54,6 @@ def collect_quotes(
 
     The run replaces that one folder, even if it yields no fare. A failed route is counted and stops nothing.
     """
-    configure(runs.sparkSession)
     runs = stage(quotes.latest_runs(runs))
     outcomes = quotes.fetch_outcomes(responses.join(runs, "run_id", "left_semi"), policy)
     collected = stage(quotes.route_quotes(runs, outcomes))
@@ -76,7 +74,6 @@ def ingest_snapshots(requests: DataFrame, responses: DataFrame, bronze_root: str
 
     Of the requests that write a feed's day, the latest replaces that one folder, even with no records.
     """
-    configure(requests.sparkSession)
     answered = checkpoint(snapshots.answered_days(requests, responses))
     days = stage(snapshots.last_writers(answered.where("written")))
     bronze.write_jsonl_days(snapshots.records_to_land(responses, days), bronze_root)
@@ -90,7 +87,6 @@ def ingest_snapshots(requests: DataFrame, responses: DataFrame, bronze_root: str
 
 def unwrap_snapshots(responses: DataFrame, errors_path: str) -> DataFrame:
     """One row per record. Successful responses that hold no array of records go to a table of errors."""
-    configure(responses.sparkSession)
     unwrapped = stage(snapshots.unwrap_snapshots(responses))
     errors = unwrapped.where(F.col("problem") == "bad_body").select("request_id", "run_date", "problem")
     if count := write_table(errors, errors_path).count():

@@ -8,16 +8,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.errors import InputError
+from farelake.functions.dates import is_among
 from farelake.functions.text import file_day
+from farelake.operators.scaling import hint_by_size
 from farelake.session import configure
 from farelake.sources import storage
 
 PIECE_LINES = 250_000
 PIECE_MARK = ".piece-"
+CHUNK = ("source", "chunk")
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,30 @@ class TextFiles:
     lines: DataFrame
     file_path: Column
 
+    def index(self, *aggregates: Column) -> DataFrame:
+        """One row per chunk: ``file_path``, its range of positions, ``lines_before`` it, and the aggregates."""
+        size = F.col("last_position") - F.col("first_position") + 1
+        return (
+            self.lines.groupBy(*CHUNK)
+            .agg(F.min("position").alias("first_position"), F.max("position").alias("last_position"), *aggregates)
+            .withColumn("file_path", self.file_path)
+            .withColumn("lines_before", F.sum(size).over(chunks_so_far()) - size)
+        )
+
+    def numbered(self, index: DataFrame) -> DataFrame:
+        """The lines with ``line_no``, counting from 1, and the columns of their row in the stored ``index``."""
+        position = F.col("position")
+        line_no = F.when(
+            position.between(F.col("first_position"), F.col("last_position")),
+            F.col("lines_before") + position - F.col("first_position") + 1,
+        ).otherwise(F.raise_error("the files, or the settings that split them, changed while being read"))
+        return self.lines.join(hint_by_size(index), list(CHUNK), "left").withColumn("line_no", line_no)
+
+
+def chunks_so_far() -> WindowSpec:
+    """In an index, a file's chunks up to and including the present one."""
+    return Window.partitionBy("file_path").orderBy(*CHUNK).rowsBetween(Window.unboundedPreceding, 0)
+
 
 def read_text_files(spark: SparkSession, root: str, names: Sequence[str], day: date | None = None) -> TextFiles:
     """The files at or below ``root`` with a name that matches one of the glob patterns.
@@ -39,7 +66,7 @@ def read_text_files(spark: SparkSession, root: str, names: Sequence[str], day: d
     """
     scan = _tree_reader(spark, root, names).text(root, lineSep="\n")
     if day is not None:
-        scan = scan.where(file_day(F.col("_metadata.file_path")) == day)
+        scan = scan.where(is_among(file_day(F.col("_metadata.file_path")), [day]))
     text = F.make_valid_utf8("value")
     ends_in_return = F.col("value").endswith("\r")
     lines = scan.select(

@@ -2,10 +2,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from farelake.errors import InputError
-from farelake.sources.archive import restore_files
+from farelake.sources.archive import archive_files, restore_files
 from farelake.sources.csv_files import CsvFiles
+from farelake.sources.tables import read_table
 from farelake.sources.text_files import newest_day
-from tests.helpers import data_files, jan, plan_of, rows, settings, table, write_files
+from tests.helpers import assert_same_rows, data_files, jan, plan_of, rows, settings, table, write_files
 
 
 def archive(spark, files):
@@ -75,6 +76,13 @@ def test_an_archive_is_restored_byte_for_byte(spark, tmp_path):
     assert data_files(tmp_path) == {"a b/dt=1/x.csv": "\ufeffé\n\n 2 \n".encode(), "y.gz": b"1\n"}
 
 
+def test_archiving_restored_files_gives_the_archive_back(spark, data_root, tmp_path):
+    lines = read_table(spark, str(data_root / "sf0.001"), "bronze_csv_lines")
+    restore_files(lines, str(tmp_path), piece_lines=20)
+    without_marks = [(path, line_no, text.removeprefix("\ufeff")) for path, line_no, text in rows(lines)]
+    assert_same_rows(archive_files(spark, str(tmp_path)), without_marks)
+
+
 def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
     long_file = archive(spark, {"x.csv": ["n", *map(str, range(2, 120))]})
     assert restore_files(long_file, str(tmp_path), piece_lines=10) == 12

@@ -113,3 +113,11 @@ def test_a_sql_warehouse_that_alters_values_fails_the_proof(spark):
     database = SqlWarehouse("jdbc:derby:memory:coarse;create=true", column_types="price_usd DECIMAL(10, 0)")
     with pytest.raises(QualityError):
         loads.publish_raw(table(spark, "raw_fares", [fare(price="9.99")]), database)
+
+
+def test_a_copy_with_doubled_rows_is_made_anew(spark, monkeypatch):
+    raw, insert = table(spark, "raw_fares", [fare()]), SqlWarehouse.replace_raw_fares
+    inserted = iter([raw.union(raw), raw])
+    monkeypatch.setattr(SqlWarehouse, "replace_raw_fares", lambda database, _: insert(database, next(inserted)))
+    totals = loads.publish_raw(raw, SqlWarehouse("jdbc:derby:memory:doubled;create=true"))
+    assert rows(totals, "row_count") == [(1,)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farelake.errors import InputError
 from farelake.ml.features import FEATURES, LABEL
+from farelake.operators.scaling import without_tiny_tasks
 from farelake.sources.tables import literal_table
 
 
@@ -28,7 +29,7 @@ def fit(examples: DataFrame, features: Sequence[str] = FEATURES, max_iterations:
         raise InputError(f"both classes must occur, but {buys} of {total} examples say buy")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(labelCol=LABEL, regParam=1 / total, standardization=False, maxIter=max_iterations)
-    return PipelineModel([assembler, regression.fit(assembler.transform(examples))])
+    return PipelineModel([assembler, regression.fit(assembler.transform(without_tiny_tasks(examples, total)))])
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farelake.errors import InputError
 from farelake.functions.dates import lead_time_days
 from farelake.operators.price_history import observed_days
+from farelake.operators.scaling import without_tiny_tasks
 from farelake.sources.scratch import stage
 
 
@@ -27,11 +28,12 @@ def forecast_price_drop(lows: DataFrame, cutoff: date) -> DataFrame:
     }
     cases = stage(lows.withColumns(features | outcome).where(F.col("next_date").isNotNull()))
     known = cases.where(F.col("next_date") < cutoff)
-    if known.isEmpty():
+    count = known.count()
+    if not count:
         raise InputError(f"no itinerary was seen on two days before {cutoff}")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(labelCol="dropped", regParam=0.01, tol=1e-4)
-    model = Pipeline(stages=[assembler, regression]).fit(known)
+    model = Pipeline(stages=[assembler, regression]).fit(without_tiny_tasks(known, count))
     scored = model.transform(cases.where(F.col("snapshot_date") >= cutoff))
     return scored.select(*lows.columns, "dropped", vector_to_array(F.col("probability"))[1].alias("drop_probability"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.money import cents, exact_sum, sample_stddev
+from farelake.operators.scaling import without_tiny_tasks
 from farelake.schemas import ROUTE
 from farelake.sources.scratch import checkpoint
 
@@ -32,11 +33,13 @@ def route_traits(fares: DataFrame) -> DataFrame:
 def route_segments(fares: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Each route's traits and its ``segment`` in a k-means clustering of the standardized traits."""
     routes = checkpoint(route_traits(fares))
-    if routes.isEmpty():
+    count = routes.count()
+    if not count:
         return routes.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3, solver="row", predictionCol="segment"),
     ]
-    return Pipeline(stages=stages).fit(routes).transform(routes).select(*ROUTE, *TRAITS, "segment")
+    model = Pipeline(stages=stages).fit(without_tiny_tasks(routes, count))
+    return model.transform(routes).select(*ROUTE, *TRAITS, "segment")

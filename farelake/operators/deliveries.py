@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.dates import is_among
-from farelake.operators.models import route_key
+from farelake.operators.models import facts_from_raw, route_key, usable_fares
+from farelake.operators.price_history import daily_lows, with_last_known_low
 from farelake.operators.scaling import hint_by_size
 from farelake.schemas import RAW_FARE, ROUTE
 from farelake.sources.day_table import days_of
@@ -52,6 +53,25 @@ def reload_diff(raw: DataFrame, drops: DataFrame) -> DataFrame:
     )
 
 
+def price_drift(raw: DataFrame, drops: DataFrame, tolerance: float = 0.2) -> DataFrame:
+    """Per delivered day, how its itineraries' lows compare with the last ones that the raw table knows.
+
+    Single prices jump all the time, but their geometric ``mean_ratio`` stays near 1. A delivery that is off
+    by more than ``tolerance`` is ``suspect``: it may be in another currency or in cents.
+    """
+    delivered, history = (
+        daily_lows(usable_fares(facts_from_raw(rows))) for rows in (rows_of(drops, newest_deliveries(drops)), raw)
+    )
+    ratio = F.col("low_usd").cast("double") / F.col("known_low_usd").cast("double")
+    days = with_last_known_low(delivered, history).groupBy("snapshot_date")
+    compared = days.agg(
+        F.count("*").alias("itineraries"),
+        F.count("known_low_usd").alias("matched"),
+        F.exp(F.avg(F.log(ratio))).alias("mean_ratio"),
+    )
+    return compared.withColumn("suspect", F.coalesce(F.abs(F.col("mean_ratio") - 1) > tolerance, F.lit(False)))
+
+
 def route_changes(route_days_before: DataFrame, route_days_after: DataFrame) -> DataFrame:
     """Each route's facts before and after a refresh, and whether it was added, removed or kept."""
     before = route_days_before.select(*ROUTE, F.col("facts").alias("before"), F.lit(0).alias("after"))

@@ -43,6 +43,22 @@ def new_low_alerts(lows: DataFrame) -> DataFrame:
     return lows.withColumn("previous_best_usd", previous_best).where(F.col("low_usd") < F.col("previous_best_usd"))
 
 
+def with_last_known_low(lows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to each low ``known_low_usd``: its itinerary's latest low in ``history`` from an earlier day.
+
+    Both sides are sorted into one timeline, so no low is paired with more than the one that it looks for.
+    """
+    asked = lows.withColumn("is_history", F.lit(False))
+    known = history.select(*ITINERARY_DAY, F.col("low_usd").alias("known_low_usd"), F.lit(True).alias("is_history"))
+    timeline = Window.partitionBy(*ITINERARY).orderBy("snapshot_date", "is_history")
+    return (
+        asked.unionByName(known, allowMissingColumns=True)
+        .withColumn("known_low_usd", F.last("known_low_usd", ignorenulls=True).over(timeline))
+        .where(~F.col("is_history"))
+        .drop("is_history")
+    )
+
+
 def price_spells(lows: DataFrame) -> DataFrame:
     """One row per run of observed days with the same low, valid up to the start of the next run."""
     days = lows.select(

@@ -13,6 +13,8 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 WINDOW_LIMIT_ROWS = 250_000
 _PROBES_PER_LIMIT = 100
 _SLOT_BYTES = 48
+_FEWEST_TASKS = 4
+_ROWS_WORTH_A_TASK = 150_000
 
 
 def settle(rows: DataFrame, *names: str) -> DataFrame:
@@ -30,6 +32,11 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def without_tiny_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Merge the partitions of a small training set, whose every iteration would mostly be spent scheduling."""
+    return rows.coalesce(max(_FEWEST_TASKS, count // _ROWS_WORTH_A_TASK))
+
+
 def join_strategy(rows: DataFrame) -> str:
     """Measure the smaller side of a join, which should be stored already, and name the hint for it.
 

@@ -1,10 +1,10 @@
 from decimal import Decimal
-from itertools import permutations
 
 import pytest
 
 from farelake.errors import InputError, QualityError
 from farelake.operators.conform import conform_frame
+from farelake.operators.deliveries import price_drift
 from farelake.plans import loads, marts
 from farelake.sources.day_table import DayTable
 from farelake.sources.jdbc import SqlWarehouse
@@ -80,7 +80,7 @@ def test_any_frame_can_be_conformed(spark):
     assert rows(conform_frame(frame.selectExpr("*", "string(null) AS gate")), "gate") == [(None,)]
 
 
-@pytest.mark.parametrize("order", permutations(range(2)))
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_the_newest_delivery_wins_in_any_order_and_after_a_stop(spark, warehouse, monkeypatch, order):
     warehouse.replace(RAW_FARES, table(spark, "raw_fares", [fare(1, 1), fare(2, 2), fare(None, 3)]), "snapshot_date")
     untouched = data_files(f"{warehouse.path(RAW_FARES)}/snapshot_date=2026-01-02")
@@ -97,6 +97,14 @@ def test_the_newest_delivery_wins_in_any_order_and_after_a_stop(spark, warehouse
     assert data_files(f"{warehouse.path(RAW_FARES)}/snapshot_date=2026-01-02") == untouched
 
 
+def test_a_delivery_in_cents_is_suspect_against_the_last_earlier_price(spark):
+    raw = table(spark, "raw_fares", [fare(2, 50), fare(3, 100), fare(9, 7)])
+    delivered = [fare(1, 9), fare(3, 55), fare(9, 10_000)]
+    drops = table(spark, "fare_drops", [row | {"landed_at": utc(20)} for row in delivered])
+    expected = [(jan(1), 1, 0, None, False), (jan(3), 1, 1, 1.1, False), (jan(9), 1, 1, 100.0, True)]
+    assert_same_rows(price_drift(raw, drops), expected)
+
+
 def test_the_sql_warehouse_returns_every_value_and_a_rerun_adds_nothing(spark):
     database = SqlWarehouse("jdbc:derby:memory:fares;create=true", raw_schema="landing", connections=3)
     fares = [fare(day, "-0.01", gate=" é" * 400, scrape_ts=utc(day, 1, 2, 3, 4)) for day in (1, 1, 5, 20)]

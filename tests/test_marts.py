@@ -5,7 +5,7 @@ import pytest
 
 from farelake.errors import InputError, QualityError
 from farelake.operators import audits, models
-from farelake.plans import flows, marts
+from farelake.plans import flows, loads, marts
 from farelake.queries import audits as audit_queries
 from farelake.sources.day_table import DayTable
 from farelake.sources.warehouse import DIM_DATE, DIM_ROUTE, FACT_FARES, RAW_FARES, STG_FARES, TEST_RESULTS
@@ -66,6 +66,14 @@ def test_an_incremental_refresh_ends_like_a_rebuild_also_after_a_stop(spark, war
     assert data_files(f"{warehouse.path(FACT_FARES)}/date_day=2026-01-01") == untouched
 
 
+def test_an_outdated_delivery_is_still_ignored_after_a_rebuild(spark, warehouse):
+    loads.replace_raw_days(warehouse, table(spark, "fare_drops", [fare(1, 20, landed_at=utc(9))]))
+    marts.build_models(warehouse)
+    changes = marts.refresh_marts(warehouse, table(spark, "fare_drops", [fare(1, 10, dest="OLD", landed_at=utc(8))]))
+    assert rows(changes, "route_key", "change") == [("ATL-JFK", "kept")]
+    assert rows(warehouse.read(FACT_FARES), "price_usd") == [(20,)]
+
+
 @pytest.mark.parametrize(("price", "cabin", "issue"), [("9", "ECON", "invalid_cabin"), ("0", "first", "row_count")])
 def test_nothing_is_loaded_unless_silver_is_valid(spark, warehouse, tmp_path, price, cabin, issue):
     with pytest.raises(QualityError):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.errors import InputError
+from farelake import errors
 
 Call = Mapping[str, Any]
 Reply = tuple[int | None, str | None]
@@ -88,12 +88,7 @@ class SnapshotService:
         return _reply(response)
 
 
-def call_service(
-    calls: DataFrame,
-    service: Service,
-    callers: int,
-    new_session: Callable[[], requests.Session] = requests.Session,
-) -> DataFrame:
+def call_service(calls: DataFrame, service: Service, callers: int) -> DataFrame:
     """One row per attempt: the call's columns, ``attempt``, ``received_at``, ``http_status`` and ``body``.
 
     ``callers`` tasks share the calls and each pauses between its own, which caps the request rate. Status
@@ -103,7 +98,7 @@ def call_service(
     arrow_schema = to_arrow_schema(schema)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with new_session() as session:
+        with requests.Session() as session:
             for batch in batches:
                 for call in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist(list(attempt_call(service, session, call)), arrow_schema)
@@ -144,8 +139,9 @@ def _is_json(body: str | None) -> bool:
 
 def _require_access(service: str, url: str, token: str) -> None:
     if not url.strip() or not token.strip():
-        raise InputError(f"the {service} service needs an address and a token")
+        raise errors.InputError(f"the {service} service needs an address and a token")
 
 
-# Tasks carry this module's code with them, so the executors need not have the library installed.
+# Tasks carry the code of these two modules with them, so the executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -29,6 +29,13 @@ def test_a_job_that_cannot_run_exits_with_one(run, tmp_path, monkeypatch):
     assert run(f"clean --bronze {tmp_path} --silver {tmp_path}/silver") == 1
 
 
+def test_a_backfill_that_gets_no_answer_says_where_to_resume(run, tmp_path, monkeypatch, caplog):
+    # The token is made up for the test, and no request can be sent to an address without a scheme.
+    monkeypatch.setenv("FARELAKE_SNAPSHOT_TOKEN", "made-up-token")
+    assert run(f"ingest --url nowhere --landing {tmp_path}/landing --bronze {tmp_path}/bronze --start 2026-01-05") == 1
+    assert "stopped by http_error; resume with --start 2026-01-05" in caplog.text
+
+
 def test_a_query_is_written_whole(spark, run, data_dir, tmp_path):
     assert run(f"query --name layer_row_counts --data-dir {data_dir} --output {tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

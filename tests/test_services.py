@@ -1,5 +1,6 @@
 """Fetching, with a scripted stand-in for the HTTP session. Addresses and tokens are made up for the tests."""
 
+import subprocess
 import sys
 from dataclasses import dataclass
 from pathlib import Path
@@ -85,6 +86,11 @@ def test_a_missing_token_is_an_error(service):
         service("https://fares.example", " ")
 
 
+def test_a_service_can_be_sent_to_a_process_that_lacks_the_library():
+    receiver = "import pickle, sys; sys.modules['farelake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", receiver], input=cloudpickle.dumps((QUOTES, attempt_call)), check=True)
+
+
 def test_each_route_is_fetched_once_however_often_its_quotes_are_used(spark, tmp_path):
     service = CountingService(str(tmp_path), '{"data": [{"depart_date": "2026-02-01", "value": 9}]}')
     run = {"run_id": 1, "feed_id": 1, "snapshot_date": jan(5), "scrape_ts": utc(5)}

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +52,7 @@ class SqlWarehouse:
                     "partitionColumn": split_by_day,
                     "lowerBound": first_day.isoformat(),
                     "upperBound": last_day.isoformat(),
-                    "numPartitions": min(self.connections, max(1, (last_day - first_day) // timedelta(1))),
+                    "numPartitions": min(self.connections, max(1, (last_day - first_day).days)),
                 }
         return spark.read.format("jdbc").options(**options).load()
 

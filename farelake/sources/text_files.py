@@ -45,7 +45,10 @@ class TextFiles:
         )
 
     def numbered(self, index: DataFrame) -> DataFrame:
-        """The lines with ``line_no``, counting from 1, and the columns of their row in the stored ``index``."""
+        """The lines with ``line_no``, counting from 1, and the columns of their row in the stored ``index``.
+
+        This second scan must split the files as the one for the index did, which every line is checked for.
+        """
         position = F.col("position")
         line_no = F.when(
             position.between(F.col("first_position"), F.col("last_position")),

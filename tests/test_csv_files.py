@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from farelake.errors import InputError
+from farelake.operators import scaling
 from farelake.sources.archive import archive_files, restore_files
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.tables import read_table
@@ -30,9 +31,13 @@ def test_a_single_file_can_be_read(spark, tmp_path):
     assert rows(CsvFiles.read(spark, f"{tmp_path}/my fares.csv").by_name(["origin"])) == [("my fares.csv", 2, 1, "ATL")]
 
 
-def test_lines_keep_their_numbers_and_header_across_input_splits(spark, tmp_path):
+@pytest.mark.parametrize(("mark", "line_end", "broadcast_limit"), [("", "\n", 2**20), ("\ufeff", "\r\n", 0)])
+def test_lines_keep_their_numbers_and_header_across_input_splits(
+    spark, tmp_path, monkeypatch, mark, line_end, broadcast_limit
+):
+    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     lines = ["n" if number % 100 == 1 else "" if number % 7 == 0 else str(number) for number in range(1, 3000)]
-    root = write_files(tmp_path, {"big.csv": "\n".join(lines), "small.csv": "x,n\n1,2\n"})
+    root = write_files(tmp_path, {"big.csv": mark + line_end.join(lines), "small.csv": "x,n\n1,2\n"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         read = CsvFiles.read(spark, root).by_name(["n"])
         assert read.drop("row_no").rdd.getNumPartitions() > 20

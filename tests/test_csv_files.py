@@ -6,7 +6,7 @@ from farelake.operators import scaling
 from farelake.sources.archive import archive_files, restore_files
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.tables import read_table
-from farelake.sources.text_files import newest_day
+from farelake.sources.text_files import newest_day, read_text_files
 from tests.helpers import assert_same_rows, data_files, jan, plan_of, rows, settings, table, write_files
 
 
@@ -39,9 +39,8 @@ def test_lines_keep_their_numbers_and_header_across_input_splits(
     lines = ["n" if number % 100 == 1 else "" if number % 7 == 0 else str(number) for number in range(1, 3000)]
     root = write_files(tmp_path, {"big.csv": mark + line_end.join(lines), "small.csv": "x,n\n1,2\n"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        read = CsvFiles.read(spark, root).by_name(["n"])
-        assert read.drop("row_no").rdd.getNumPartitions() > 20
-        found = sorted(rows(read))
+        assert read_text_files(spark, root, ["big.csv"]).index().count() > 20
+        found = sorted(rows(CsvFiles.read(spark, root).by_name(["n"])))
     data = [(line_no, line) for line_no, line in enumerate(lines, 1) if line][1:]
     assert found[:-1] == [("big.csv", line_no, row_no, line) for row_no, (line_no, line) in enumerate(data, 1)]
     assert found[-1] == ("small.csv", 2, 1, "2")

@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.schemas import quoted
 
+Compute = Callable[[pa.Array], Sequence[pa.Array]]
+
 SLICE_SIZE = 2**21
 
 
@@ -53,17 +56,23 @@ def utf8_values(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
-def replace_column(
-    rows: DataFrame, column: str, results: str, compute: Callable[[pa.Array], Sequence[pa.Array]], size: int = SLICE_SIZE
-) -> DataFrame:
+def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts end to end, and the offsets at which each starts and the last ends."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def replace_column(rows: DataFrame, column: str, results: str, compute: Compute, size: int = SLICE_SIZE) -> DataFrame:
     """Put the columns declared in ``results`` in the place of one text or list column, without a shuffle."""
     added = StructType.fromDDL(results)
-    others = [field for field in rows.schema if field.name.lower() not in {column.lower(), *added.names}]
-    schema = StructType([*others, *added])
+    others = [name for name in rows.columns if name.lower() not in {column.lower(), *added.names}]
+    plainly_named = rows.select(*(F.col(quoted(name)).alias(f"_{place}") for place, name in enumerate(others)), column)
+    schema = StructType([*plainly_named.schema[:-1], *added])
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, column, size):
             *passed, values = batch.columns
             yield pa.record_batch([*passed, *compute(values)], names=schema.names)
 
-    return rows.select(*(quoted(field.name) for field in others), column).mapInArrow(in_slices, schema)
+    return plainly_named.mapInArrow(in_slices, schema).toDF(*others, *added.names)

@@ -7,6 +7,7 @@ the distinct words; the library's BPE model is never used.
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -17,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from farelake.llm.batches import replace_column
+from farelake.llm.batches import replace_column, utf8_buffer
 from farelake.llm.bpe_merges import Merges
 
-ENCODE_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 14 * 2**20
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _PROBE = "It's  two words,\n\n and 12 more.\nEnd "
@@ -53,7 +54,8 @@ class BpeCodec:
         refused = [option for option in _MODEL_OPTIONS if model.get(option)]
         refused += [option for option in _TOKEN_OPTIONS for token in spec["added_tokens"] if token[option]]
         refused += [token["content"] for token in spec["added_tokens"] if re.search(r"\s", token["content"])]
-        if model["type"] != "BPE" or decoder not in (None, "ByteLevel") or "ByteLevel" not in str(spec["pre_tokenizer"]):
+        on_bytes = decoder in (None, "ByteLevel") and "ByteLevel" in str(spec["pre_tokenizer"])
+        if model["type"] != "BPE" or not on_bytes:
             refused.append("anything but byte-level BPE")
         if refused:
             raise ValueError(f"{path} uses what is not supported: {', '.join(refused)}")
@@ -63,7 +65,7 @@ class BpeCodec:
         for ends_word, suffix in enumerate(("", model.get("end_of_word_suffix") or "")):
             symbol_ids[ends_word, list(map(ord, characters))] = [vocabulary[each + suffix] for each in characters]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        merges = Merges.in_order([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs])
+        merges = Merges.in_order([tuple(vocabulary[token] for token in (*pair, "".join(pair))) for pair in pairs])
 
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         to_bytes = {ord(character): byte for byte, character in enumerate(characters)}
@@ -80,15 +82,17 @@ class BpeCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null has none. The strings of added tokens become those tokens."""
-        chunks, text_offsets = _cut_before_spaces(texts.fill_null(""))
+        chunks, text_offsets = _cut_before_spaces(texts)
         distinct = chunks.dictionary_encode()
         pieces, chunk_offsets = self._pieces(distinct.dictionary.to_pylist())
-        ids, piece_offsets = self.merges.apply(*self._symbols(pieces))
-        per_chunk = pa.ListArray.from_arrays(piece_offsets[chunk_offsets].astype(np.int32), ids).take(distinct.indices)
-        return pa.ListArray.from_arrays(per_chunk.offsets.take(text_offsets), per_chunk.values)
+        numbers: dict[str | int, int] = {}
+        uses = pa.array([numbers.setdefault(piece, len(numbers)) for piece in pieces], pa.int32())
+        ids, piece_offsets = self.merges.apply(*self._symbols(list(numbers)))
+        per_piece = pa.ListArray.from_arrays(piece_offsets.astype(np.int32), ids)
+        return _joined(_joined(per_piece, uses, chunk_offsets), distinct.indices, text_offsets)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids, added tokens included. Null lists are empty; null and unknown ids are skipped."""
+        """The text of each list of ids, added tokens included. Null and unknown ids are skipped."""
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         spelled = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(token_ids).fill_null(0).to_numpy())])
@@ -113,7 +117,10 @@ class BpeCodec:
         pieces, offsets = [], [0]
         for chunk in chunks:
             for place, part in enumerate(around_added(chunk)):
-                pieces += [self.added_tokens[part]] if place % 2 else [piece for piece, _ in pre_tokenize(normalize(part))]
+                if place % 2:
+                    pieces.append(self.added_tokens[part])
+                else:
+                    pieces += [piece for piece, _ in pre_tokenize(normalize(part))]
             offsets.append(len(pieces))
         return pieces, offsets
 
@@ -134,7 +141,7 @@ def encode(documents: DataFrame, codec: BpeCodec) -> DataFrame:
 
     No token is added, cut or padded. A null or empty text has no ids. Rows are independent, so repeated ones repeat.
     """
-    return replace_column(documents, "text", "token_ids array<int>", lambda texts: [codec.encode(texts)], ENCODE_SLICE_BYTES)
+    return replace_column(documents, "text", "token_ids array<int>", lambda texts: [codec.encode(texts)], _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
@@ -149,7 +156,13 @@ def round_trip(documents: DataFrame, codec: BpeCodec) -> DataFrame:
         token_ids = codec.encode(texts)
         return [token_ids, codec.decode(token_ids)]
 
-    return replace_column(documents, "text", "token_ids array<int>, decoded string", both_ways, ENCODE_SLICE_BYTES)
+    return replace_column(documents, "text", "token_ids array<int>, decoded string", both_ways, _SLICE_BYTES)
+
+
+def _joined(lists: pa.ListArray, uses: pa.Array, offsets: Sequence[int]) -> pa.ListArray:
+    """For each range of ``uses`` between two offsets, the lists that it names, end to end."""
+    used = lists.take(uses)
+    return pa.ListArray.from_arrays(used.offsets.take(offsets), used.values)
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -157,10 +170,7 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     Those are the visible ASCII characters and U+00C0 to U+07FF. Returns the chunks and each text's offset among them.
     """
-    texts = texts.cast(pa.large_string())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    data, bounds = utf8_buffer(texts)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:] = (data > 0x20) & (data < 0x7F)
     cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)

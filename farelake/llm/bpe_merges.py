@@ -37,11 +37,11 @@ class Merges:
         a step creates are then added to the index; entries that it spoilt are skipped when their turn comes.
         """
         edge = len(symbols)
-        ids = np.append(symbols.astype(np.int64), _GONE)
-        after, before = np.arange(1, edge + 2), np.arange(-1, edge)
+        ids = np.append(symbols, np.int32(_GONE))
+        after, before = np.arange(1, edge + 2, dtype=np.int32), np.arange(-1, edge, dtype=np.int32)
         after[offsets[1:] - 1] = before[offsets[:-1]] = edge
         index = _PairIndex(self)
-        index.add(np.arange(edge), ids[:-1], ids[after[:-1]])
+        index.add(np.arange(edge, dtype=np.int32), ids[:-1], ids[after[:-1]])
         while index.active:
             rank, at = index.pop()
             left, right, made = self.table[rank]
@@ -49,16 +49,16 @@ class Merges:
             if not len(at):
                 continue
             if left == right:
-                at = _without_overlaps(np.sort(at), after)
+                at = _without_overlaps(np.unique(at), after)
             absorbed = after[at]
             ids[at], ids[absorbed] = made, _GONE
             after[at] = after[absorbed]
             before[after[at]] = at
-            changed = np.unique(np.concatenate([before[at], at]))
+            changed = np.concatenate([before[at], at])
             changed = changed[changed != edge]
             index.add(changed, ids[changed], ids[after[changed]])
         alive = ids[:-1] != _GONE
-        return ids[:-1][alive].astype(np.int32), np.concatenate([[0], np.cumsum(alive)])[offsets]
+        return ids[:-1][alive], np.concatenate([[0], np.cumsum(alive)])[offsets]
 
 
 class _PairIndex:
@@ -88,7 +88,7 @@ class _PairIndex:
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left << 32 | right
+    return left.astype(np.int64) << 32 | right
 
 
 def _without_overlaps(at: np.ndarray, after: np.ndarray) -> np.ndarray:

@@ -1,12 +1,12 @@
 """Removing repeated passages, located by sharded Aho-Corasick automata over words.
 
 Streaming every document through every shard would cost the corpus once per shard. Instead each window of words
-has an *anchor*, the least hash of the short word sequences in it, which equal windows share:
+has an *anchor*, a hash that equal windows share (see ``anchors``):
 
 1. Anchors are counted over all documents. A window whose anchor occurs once cannot recur.
 2. All documents are streamed and cut into *stretches*, runs of windows with one recurring anchor, and each
    stretch goes to the shard of its anchor.
-3. A shard confirms word for word which phrases recur, compiles them into an automaton, and passes its stretches
+3. A shard confirms word for word which passages recur, compiles them into an automaton, and passes its stretches
    through it to locate every occurrence.
 
 Hashes only route the text, so a collision costs work but never changes a result.
@@ -15,27 +15,23 @@ Hashes only route the text, so a collision costs work but never changes a result
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import bounded_slices, replace_column, run_starts, utf8_values, whole_groups
-from farelake.llm.columns import SPACE, SPANS, WORD, let, outside_spans, pack, unpack, word_count
+from farelake.llm.anchors import Stretches
+from farelake.llm.batches import bounded_slices, replace_column, run_starts, whole_groups
+from farelake.llm.columns import SPACE, SPANS, WORD, let, outside_spans, pack, unpack, word_count, words
 from farelake.llm.shuffles import summary_for_join
 from farelake.operators.scaling import spread_by
 
-ANCHOR_WORDS = 8
-_STRETCH_WINDOWS = 256
+_SLICE_BYTES = 2**18
 _SHARD_STRETCHES = 256
-# Odd 64-bit multipliers, one for each word of an anchor: the powers of the golden ratio's fraction.
-_MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, power + 1, 2**64) for power in range(ANCHOR_WORDS)], np.uint64)
 # A shard spells each of its words as one character from here on, clear of the surrogates.
 _FIRST_LETTER = 0xE000
 _STRETCH = "doc_id bigint, digest bigint, anchor bigint, salts int, start int, text string"
@@ -67,8 +63,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, group_rows:
     copies = shards.mapInArrow(partial(_later_occurrences, window), _SPAN)
     found = copies.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "digest"))).alias("found"))
 
-    text = F.col("row.text")
-    rows = named.join(found, "doc_id", "left").unionByName(packed.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    text, unnamed = F.col("row.text"), packed.where(F.col("doc_id").isNull())
+    rows = named.join(found, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
     own = let(F.xxhash64(text), lambda digest: F.filter("found", lambda span: span.digest == digest))
     rows = rows.select("row", own.alias("found")).select("row", _merged(F.col("found")).alias("spans"))
     spans = F.col("spans")
@@ -82,25 +78,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, group_rows:
     )
 
 
-def _window_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of a text, its anchor and the word at which that starts."""
-    if len(words) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    width = min(ANCHOR_WORDS, window)
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes = np.convolve(codes, _MULTIPLIERS[:width], "valid").view(np.int64)
-    starts = sliding_window_view(hashes, window - width + 1).argmin(axis=1) + np.arange(len(words) - window + 1)
-    return hashes[starts], starts
-
-
 def _recurring_anchors(named: DataFrame, window: int, group_rows: int) -> DataFrame:
     """Per id, those of its ``anchors`` that occur more than once, each with the number of ``salts`` it needs."""
 
     def occurrences(texts: pa.Array) -> list[pa.Array]:
-        per_window = (_window_anchors(text.split(), window) for text in utf8_values(texts))
-        return [pa.array([anchors[run_starts(starts)] for anchors, starts in per_window], pa.list_(pa.int64()))]
+        stretches = Stretches.of(texts, window)
+        rows, anchors = (np.repeat(values, 1 + stretches.periodic) for values in (stretches.rows, stretches.anchors))
+        return [pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)).astype(np.int32), anchors)]
 
-    listed = replace_column(named.select("doc_id", "row.text"), "text", "anchors array<bigint>", occurrences)
+    texts = named.select("doc_id", "row.text")
+    listed = replace_column(texts, "text", "anchors array<bigint>", occurrences, _SLICE_BYTES)
     anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
     recurring = summary_for_join(anchors, ["anchor"], F.count("*").alias("count")).where(F.col("count") > 1)
     salts = F.ceil(F.col("count") / group_rows).cast("int").alias("salts")
@@ -118,34 +105,23 @@ def _stretches(marked: DataFrame, window: int) -> DataFrame:
 
 
 def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches, "anchors", 2**15):
-        listed = batch.column("anchors").flatten()
-        salts = dict(zip(listed.field("anchor").to_numpy().tolist(), listed.field("salts").to_numpy().tolist()))
-        stretches = []
-        for row, text in enumerate(utf8_values(batch.column("row").field("text"))):
-            words = text.split()
-            anchors, _ = _window_anchors(words, window)
-            starts = run_starts(anchors, np.arange(len(anchors)) // _STRETCH_WINDOWS)
-            ends = np.append(starts[1:], len(anchors)) + window - 1
-            stretches += [
-                (row, anchor, salts[anchor], start, b" ".join(words[start:end]))
-                for anchor, start, end in zip(anchors[starts].tolist(), starts.tolist(), ends.tolist())
-                if anchor in salts
-            ]
-        if stretches:
-            rows, *columns = map(pa.array, zip(*stretches), (pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.string()))
-            owners = batch.select(["doc_id", "digest"]).take(rows)
-            yield pa.record_batch([*owners.columns, *columns], ["doc_id", "digest", "anchor", "salts", "start", "text"])
+    with_texts = (batch.append_column("text", batch.column("row").field("text")) for batch in batches)
+    for batch in bounded_slices(with_texts, "text", _SLICE_BYTES):
+        stretches, listed = Stretches.of(batch.column("text"), window), batch.column("anchors").flatten()
+        entries = pc.index_in(stretches.anchors, listed.field("anchor"))
+        chosen = entries.is_valid().to_numpy(zero_copy_only=False)
+        owners = batch.select(["doc_id", "digest"]).take(stretches.rows[chosen])
+        located = [stretches.starts[chosen].astype(np.int32), stretches.texts(chosen)]
+        columns = [*owners.columns, *listed.take(entries.drop_null()).flatten(), *located]
+        yield pa.record_batch(columns, ["doc_id", "digest", "anchor", "salts", "start", "text"])
 
 
 def _lent_originals(hot: DataFrame, window: int) -> DataFrame:
-    """The earliest occurrence of each phrase that lies in several shards, as one more stretch for each of them."""
-    words = F.col("words")
-    phrases = F.transform(
-        F.sequence(F.lit(1), F.size(words) - window + 1), lambda first: F.array_join(F.slice(words, first, window), " ")
-    )
+    """The earliest occurrence of each window that lies in several shards, as one more stretch for each of them."""
+    firsts = F.sequence(F.lit(1), F.size("words") - window + 1)
+    phrases = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, window), " "))
     return (
-        hot.withColumn("words", F.split("text", " "))
+        hot.withColumn("words", words("text"))
         .select(*_GROUP, *_PLACE, F.posexplode(phrases).alias("offset", "text"))
         .withColumn("start", F.col("start") + F.col("offset"))
         .groupBy("anchor", "text")
@@ -156,45 +132,52 @@ def _lent_originals(hot: DataFrame, window: int) -> DataFrame:
 
 
 def _later_occurrences(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans of words under every occurrence of a recurring phrase but its earliest, one shard at a time."""
+    """The spans of words under every occurrence of a recurring passage but its earliest, one shard at a time."""
     for shard in whole_groups(batches, _GROUP, _SHARD_STRETCHES):
         spelled = _spelled(shard.column("text"))
-        automaton = _compiled(_confirmed_phrases(spelled, window))
-        if not len(automaton):
+        if not (passages := _confirmed_passages(spelled, window)):
             continue
-        lasts, phrases = np.fromiter(chain.from_iterable(automaton.iter(" ".join(spelled))), np.int64).reshape(-1, 2).T
-        firsts = np.cumsum([0, *(len(stretch) + 1 for stretch in spelled)])
-        rows = firsts.searchsorted(lasts, "right") - 1
-        doc_ids, digests, starts = (shard.column(name).to_numpy()[rows] for name in _PLACE)
-        places = np.stack([doc_ids, digests, starts + lasts - firsts[rows] - (window - 1)])
-        order = np.lexsort([*places[::-1], phrases])
-        earliest = order[run_starts(phrases[order])]
-        doc_ids, digests, starts = places[:, (places != places[:, earliest[phrases]]).any(axis=0)]
-        runs = run_starts(doc_ids, digests, starts - np.arange(len(starts)))
-        ends = starts[runs] + np.diff(runs, append=len(starts)) + window - 1
-        columns = [doc_ids[runs], digests[runs], starts[runs].astype(np.int32), ends.astype(np.int32)]
-        yield pa.record_batch(columns, ["doc_id", "digest", "start", "end"])
+        stream, firsts = " ".join(spelled), np.cumsum([0, *(len(stretch) + 1 for stretch in spelled)])
+        lasts, found = np.fromiter(chain.from_iterable(_compiled(passages).iter(stream)), np.int64).reshape(-1, 2).T
+        begins = lasts + 1 - np.array(list(map(len, passages)))[found]
+        places = _places(shard, firsts, begins)
+        order = np.lexsort([*places[::-1], found])
+        later = (places != places[:, order[run_starts(found[order])][found]]).any(axis=0)
+
+        # Passages nest, so they are united by the windows that they hold.
+        opened, closed = (np.bincount(at[later], minlength=len(stream) + 1) for at in (begins, lasts + 2 - window))
+        run_begins, run_ends = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2).T
+        doc_ids, digests, starts = _places(shard, firsts, run_begins)
+        ends = starts + run_ends - run_begins + window - 1
+        yield pa.record_batch([doc_ids, digests, starts.astype(np.int32), ends.astype(np.int32)], [*_PLACE, "end"])
+
+
+def _places(shard: pa.RecordBatch, firsts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The id, digest and word number of positions in a stream whose stretches begin at ``firsts``."""
+    rows = firsts.searchsorted(positions, "right") - 1
+    doc_ids, digests, starts = (shard.column(name).to_numpy()[rows] for name in _PLACE)
+    return np.stack([doc_ids, digests, starts + positions - firsts[rows]])
 
 
 def _spelled(texts: pa.Array) -> list[str]:
     """Each stretch with one character per word, the same for equal words only."""
-    split = pc.split_pattern(texts, " ")
+    split = pc.ascii_split_whitespace(texts)
     letters = split.values.dictionary_encode().indices.to_numpy().astype("<u4") + _FIRST_LETTER
     whole, offsets = letters.tobytes().decode("utf-32-le"), split.offsets.to_numpy().tolist()
-    return [whole[start:end] for start, end in zip(offsets, offsets[1:])]
+    return [whole[start:end] for start, end in pairwise(offsets)]
 
 
-def _confirmed_phrases(stretches: list[str], window: int) -> list[str]:
-    """The windows that the stretches hold twice or more. Two copies of a stretch prove as much as all of them."""
-    samples = (stretch for stretch, copies in Counter(stretches).items() for _ in range(min(copies, 2)))
-    counts = Counter(stretch[start : start + window] for stretch in samples for start in range(len(stretch) - window + 1))
-    return [phrase for phrase, count in counts.items() if count > 1]
+def _confirmed_passages(stretches: list[str], window: int) -> list[str]:
+    """The stretches that come twice or more, and the windows that the distinct stretches hold twice or more."""
+    copies = Counter(stretches)
+    windows = Counter(each[start : start + window] for each in copies for start in range(len(each) - window + 1))
+    return list({passage for counts in (copies, windows) for passage, count in counts.items() if count > 1})
 
 
-def _compiled(phrases: list[str]) -> ahocorasick.Automaton:
+def _compiled(passages: list[str]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, phrase in enumerate(phrases):
-        automaton.add_word(phrase, number)
+    for number, passage in enumerate(passages):
+        automaton.add_word(passage, number)
     automaton.make_automaton()
     return automaton
 
@@ -203,5 +186,5 @@ def _merged(spans: Column) -> Column:
     """Ascending spans, with those that touch or overlap made one; none for null."""
     opening = F.filter(spans, lambda span, at: F.coalesce(F.get(spans, at - 1).end < span.start, F.lit(True)))
     closing = F.filter(spans, lambda span, at: F.coalesce(F.get(spans, at + 1).start > span.end, F.lit(True)))
-    merged = F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
+    merged = F.arrays_zip(opening["start"], closing["end"]).cast(SPANS)
     return F.coalesce(merged, F.array().cast(SPANS))

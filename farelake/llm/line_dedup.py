@@ -40,8 +40,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 2, min_chars: in
 def drop_repeated_runs(documents: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
     """The documents after ``remove_repeated_runs``, in their own columns, less those that it left without a word."""
     text, runs = F.col("row.text"), F.col("runs")
-    cut = settle(_with_later_runs(documents, min_lines, min_chars).withColumn("text", _without_runs(text, runs)), "text")
-    return unpack(cut.where((F.size(runs) == 0) | F.col("text").rlike(WORD)), text=F.col("text"))
+    cut = _with_later_runs(documents, min_lines, min_chars).withColumn("text", _without_runs(text, runs))
+    return unpack(settle(cut, "text").where((F.size(runs) == 0) | F.col("text").rlike(WORD)), text=F.col("text"))
 
 
 def _with_later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -53,9 +53,9 @@ def _with_later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> Da
     distinct = segments.groupBy("symbols", "chars").agg(F.min("place").alias("first_place"))
     sequences, _ = number_in_order(distinct, ["first_place"], "sequence")
     sequences = sequences.withColumn("needed", _lines_needed(F.col("chars"), min_lines, min_chars))
-    copied = _maximal_runs(_later_copies(build_suffix_array(sequences, alphabet_size), sequences))
+    copied = _maximal_runs(_later_copies(build_suffix_array(sequences, alphabet_size), sequences, min_lines))
     removed = hint_by_size(_runs_per_document(segments, sequences.join(copied, "sequence", "left")))
-    return packed.join(removed, "document", "left").select("row", F.coalesce("runs", F.array().cast(SPANS)).alias("runs"))
+    return packed.join(removed, "document", "left").withColumn("runs", F.coalesce("runs", F.array().cast(SPANS)))
 
 
 def _without_runs(text: Column, runs: Column) -> Column:
@@ -82,29 +82,31 @@ def _segments(packed: DataFrame) -> tuple[DataFrame, int]:
         .groupBy("document", "segment")
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "symbol", "chars"))).alias("lines"))
     )
-    segments = gathered.selectExpr(
-        "struct(document, segment) AS place", "lines.symbol AS symbols", "lines.chars AS chars", "lines.line_no AS line_nos"
-    )
-    return stage(segments), size
+    columns = "lines.symbol AS symbols", "lines.chars AS chars", "lines.line_no AS line_nos"
+    return stage(gathered.selectExpr("struct(document, segment) AS place", *columns)), size
 
 
 def _lines_needed(chars: Column, min_lines: int, min_chars: int) -> Column:
     """For each position, the fewest lines that make a run from there count."""
 
     def shortest(ahead: Column) -> Column:
-        totals = F.transform(ahead, lambda _, last: F.aggregate(F.slice(ahead, 1, last + 1), F.lit(0), lambda a, b: a + b))
+        totals = F.transform(ahead, lambda _, last: F.aggregate(F.slice(ahead, 1, last + 1), F.lit(0), _added))
         return F.size(F.filter(totals, lambda total: total < min_chars)) + 1
 
     return F.transform(chars, lambda _, position: let(F.slice(chars, position + 1, min_lines - 1), shortest))
 
 
-def _later_copies(array: SuffixArray, sequences: DataFrame) -> DataFrame:
-    """The suffixes that are not the earliest of their LCP interval, with the ``length`` that it shares.
+def _added(total: Column, more: Column) -> Column:
+    return total + more
+
 
-    An interval is a stretch of ranks whose common prefix is long enough to count. Sequences are numbered in
-    order of appearance, so the least sequence and position is the earliest.
+def _later_copies(array: SuffixArray, sequences: DataFrame, min_lines: int) -> DataFrame:
+    """The suffixes that are not the earliest of an LCP interval, each with the ``length`` that the interval shares.
+
+    An interval is a stretch of ranks that agree to a ``depth`` at which a run counts. Depths beyond ``min_lines``
+    would cover no further line. Sequences are numbered in order of appearance, so the least one is the earliest.
     """
-    needs = sequences.select("sequence", F.size("needed").alias("size"), F.posexplode("needed").alias("position", "needed"))
+    needs = sequences.selectExpr("sequence", "size(needed) AS size", "posexplode(needed) AS (position, needed)")
     start = F.struct("sequence", "position")
     ranks = (
         array.suffixes.join(needs, ["sequence", "position"])
@@ -113,16 +115,16 @@ def _later_copies(array: SuffixArray, sequences: DataFrame) -> DataFrame:
         .groupBy("rank")
         .agg(F.min(start).alias("earliest"), F.min("length").alias("length"), F.min("needed").alias("needed"))
         .join(array.common_prefixes, "rank")
+        .withColumn("depth", F.explode(F.sequence("needed", F.least("length", F.lit(min_lines)))))
+        .withColumn("slot", (F.col("depth") - 1).cast("bigint") * array.size + F.col("rank"))
     )
-    opens = F.col("lcp") < F.col("needed")
-    shared = F.when(opens, F.col("length")).otherwise(F.col("lcp"))
-    marked = ranks.select("rank", "earliest", shared.alias("length"), F.when(opens, F.col("rank")).alias("interval"))
-    members = with_running_max(stage(marked), "rank", array.size, "interval")
-    intervals = summary_for_join(
-        members, ["interval"], F.min("earliest").alias("earliest"), F.min("length").alias("length")
-    )
-    by_rank = members.select("rank", "interval").join(intervals, "interval")
-    return array.suffixes.join(by_rank, "rank").where(start > F.col("earliest")).select("sequence", "position", "length")
+    opens = F.col("lcp") < F.col("depth")
+    shared = F.when(opens, F.col("length")).otherwise(F.col("lcp")).alias("length")
+    marked = ranks.select("slot", "rank", "earliest", shared, F.when(opens, F.col("slot")).alias("interval"))
+    members = with_running_max(stage(marked), "slot", array.size * min_lines, "interval")
+    intervals = summary_for_join(members, ["interval"], *(F.min(name).alias(name) for name in ("earliest", "length")))
+    placed = array.suffixes.join(members.select("rank", "interval").join(intervals, "interval"), "rank")
+    return placed.where(start > F.col("earliest")).select("sequence", "position", "length")
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:

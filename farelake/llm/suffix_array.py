@@ -9,6 +9,8 @@ from farelake.llm.shuffles import number_in_order
 from farelake.sources.scratch import stage
 
 _PAST_THE_END = 0
+# Rows of three numbers; this many stay well below the limit for a broadcast.
+_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,15 @@ def build_suffix_array(sequences: DataFrame, alphabet_size: int) -> SuffixArray:
         ranks, count = number_in_order(halves.select("head", "tail").distinct(), ["head", "tail"], "rank")
         if count == size:
             break
-        suffixes, size = halves.join(ranks, ["head", "tail"]), count
+        suffixes, size = halves.join(ranks.hint(_join_strategy(count)), ["head", "tail"]), count
         levels.append(ranks)
     ranked = halves.select("sequence", "position", F.col("head").alias("rank"))
-    return SuffixArray(ranked, _common_prefixes(ranks.select("rank"), levels), size)
+    lookups = [level.hint(_join_strategy(size * len(levels))) for level in levels]
+    return SuffixArray(ranked, _common_prefixes(ranks.select("rank"), lookups), size)
+
+
+def _join_strategy(rows: int) -> str:
+    return "broadcast" if rows <= _BROADCAST_ROWS else "merge"
 
 
 def _common_prefixes(ranks: DataFrame, levels: list[DataFrame]) -> DataFrame:

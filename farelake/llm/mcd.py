@@ -47,7 +47,8 @@ class RobustScatter:
                 break
         place = F.row_number().over(Window.partitionBy("scope").orderBy("log_det", "start"))
         best = models.withColumn("place", place).where(F.col("place") == 1)
-        inliers = self.with_distance(points.join(best.hint(strategy), "scope")).where(F.col("distance") <= inlier_distance)
+        measured = self.with_distance(points.join(best.hint(strategy), "scope"))
+        inliers = measured.where(F.col("distance") <= inlier_distance)
         return stage(self._from_sums(inliers.groupBy("scope").agg(*self._sums()), "scope"))
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ class RobustScatter:
         )
 
     def _concentrated(self, measured: DataFrame) -> DataFrame:
-        """One step in one scan: sum the moments per shell of distance, and add up shells until they hold the support."""
+        """One step in one scan: sum the moments per shell of distance, and add shells until they hold the support."""
         model = ["scope", "start", "log_det_before"]
         shell = F.floor(F.log1p("distance") * _SHELLS_PER_LOG).alias("shell")
         shells = measured.withColumn("log_det_before", F.col("log_det")).groupBy(*model, shell).agg(*self._sums())

@@ -1,6 +1,7 @@
 """Quality rules: two fixed ones, then robust outliers among the documents of a language and source. Spark SQL only."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ _COORDINATES = {
 }
 # On a grid of binary fractions, sums do not depend on the order in which tasks add them up.
 _GRID = 1024
+_START_MASK = 2**30 - 1
 _PLAIN_CHARACTERS = r"[\x20a-z\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
 
@@ -67,6 +69,8 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     parts = pack(documents, words=words(text), lines=lines, marks=F.regexp_replace(text, _PLAIN_CHARACTERS, ""))
+    parts = parts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    parts = parts.withColumn("windows", F.sort_array(_window_keys(F.col("hashes"))))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -74,9 +78,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("marks", F.lit(r"\p{L}")),
         "n_digits": F.regexp_count("marks", F.lit(r"\p{N}")),
         "n_punctuation": F.length(F.regexp_replace("marks", rf"{SYMBOL}|\p{{L}}|\p{{N}}", "")),
-        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_distinct_words": F.size(F.array_distinct("hashes")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("windows")),
     }
     return unpack(parts, **{name: counts[name].cast("bigint") for name in STATISTICS})
 
@@ -129,29 +133,41 @@ def _scopes(points: DataFrame, min_group: int) -> DataFrame:
     return stage(groups.join(languages, "language").select("group", F.inline(entered)))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """The words covered by repeated windows. Hashes only rule windows out; those left are compared as text."""
-    count = F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0))
-    windows = F.arrays_zip(*(F.slice(tokens, shift + 1, count) for shift in range(REPEAT_WINDOW)))
+def _window_keys(hashes: Column) -> Column:
+    """One number per window of words: its hash in the high bits, and the word at which it starts in the low ones."""
 
-    def covered(hashes: Column) -> Column:
-        suspects = _shared_keys(F.transform(hashes, lambda key, start: F.struct(key.alias("key"), start.alias("start"))))
-        spelled = F.transform(
-            suspects, lambda start: F.struct(F.slice(tokens, start + 1, REPEAT_WINDOW).alias("key"), start.alias("start"))
-        )
-        total = let(F.sort_array(_shared_keys(spelled)), _covered_words)
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(total)
+    def key(first: Column, start: Column) -> Column:
+        later = (F.shiftleft(F.get(hashes, start + shift), shift) for shift in range(1, REPEAT_WINDOW))
+        mixed = reduce(lambda total, more: total.bitwiseXOR(more), later, first)
+        # Only an array that cannot hold null is sorted as primitive numbers.
+        return F.coalesce(mixed.bitwiseAND(~_START_MASK).bitwiseOR(start), F.lit(0))
 
-    return let(F.transform(windows, lambda window: F.xxhash64(window)), covered)
+    return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0))), key)
+
+
+def _repeated_words(tokens: Column, keys: Column) -> Column:
+    """The words covered by repeated windows. The sorted keys only rule windows out; the rest are compared as text."""
+
+    def beside_same_hash(key: Column, at: Column) -> Column:
+        before, after = F.get(keys, at - 1), F.get(keys, at + 1)
+        return (before >= key.bitwiseAND(~_START_MASK)) | (after <= key.bitwiseOR(_START_MASK))
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(_START_MASK).cast("int")
+        window = F.array(*(tokens[start + shift] for shift in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("key"), start.alias("start"))
+
+    return let(F.sort_array(_shared_keys(F.transform(F.filter(keys, beside_same_hash), spelled))), _covered_words)
 
 
 def _shared_keys(entries: Column) -> Column:
     """The ``start`` of each entry whose ``key`` another entry has too."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda entry, at: (F.get(ordered, at - 1).key == entry.key) | (F.get(ordered, at + 1).key == entry.key)
-        )
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (F.get(ordered, at - 1).key == entry.key) | (F.get(ordered, at + 1).key == entry.key)
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(entries), beside_equal)["start"]
 

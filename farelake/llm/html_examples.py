@@ -17,7 +17,7 @@ Example = tuple[list[Block], list[bool]]
 _PARTS = {
     "article": ("article main", "article content entry-content post post-body story main text articleBody prose"),
     "wrapper": ("", "container wrapper page row col layout inner site grid content main"),
-    "menu": ("nav", "nav navbar navigation menu main-menu breadcrumb breadcrumbs pagination pager tags share social toc"),
+    "menu": ("nav", "nav navbar navigation menu main-menu breadcrumb breadcrumbs pagination tags share social toc"),
     "header": ("header", "header site-header masthead topbar logo brand"),
     "footer": ("footer", "footer site-footer foot copyright legal colophon contentinfo"),
     "sidebar": ("aside", "sidebar side widget related related-posts popular recommended teaser rail complementary"),
@@ -77,7 +77,8 @@ class _Layout:
     def page(self) -> str:
         if self._chance(0.06):
             return self._story(with_inserts=False)
-        column = self._some(("menu", "advert"), 0.15) + self._article() + self._some(("menu", "comments", "sidebar"), 0.35)
+        column = self._some(("menu", "advert"), 0.15) + self._article()
+        column += self._some(("menu", "comments", "sidebar"), 0.35)
         column = self._box(self.random.choice(("wrapper", "main")), column) if self._chance(0.5) else column
         middle = self._some(("sidebar",), 0.25) + column + self._some(("sidebar", "comments", "advert", "form"), 0.25)
         middle = self._box("wrapper", middle) if self._chance(0.4) else middle
@@ -101,7 +102,8 @@ class _Layout:
             if self._chance(0.25):
                 pieces.insert(self.random.randint(0, len(pieces)), self._story_extra())
             if with_inserts and self._chance(0.1):
-                pieces.append(self._part(self.random.choice(("advert", "sidebar", "form", "menu", "notice")), told=True))
+                insert = self.random.choice(("advert", "sidebar", "form", "menu", "notice"))
+                pieces.append(self._part(insert, told=True))
         if with_inserts and self._chance(0.25):
             pieces.append(self._part(self.random.choice(("comments", "footer", "menu")), told=True))
         return "".join(pieces)
@@ -146,7 +148,8 @@ class _Layout:
         signature = self.random.choice(("b", "div", "h4", "span", 'a href="/"', ""))
         comments = []
         for _ in range(self.random.randint(1, 6)):
-            author = self._wrapped((signature,), f"{self._words(1, 2)} {self._stock('comments', 1, 2)}") if signature else ""
+            byline = f"{self._words(1, 2)} {self._stock('comments', 1, 2)}"
+            author = self._wrapped((signature,), byline) if signature else ""
             comments.append(f"<{tag}{name}>{author}<p>{self._words(4, 90)}</p></{tag}>")
         return "".join(comments)
 

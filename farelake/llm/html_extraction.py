@@ -39,13 +39,17 @@ class BlockLabeller:
     vocabulary: dict[str, int]
     network: SequenceLabeller
 
+    def in_article(self, pages: Sequence[list[Block]]) -> np.ndarray:
+        """For all blocks of the pages, end to end, whether each belongs to its page's article."""
+        embedded = [self.network.embed(vectors) for blocks in pages for vectors in _vectors(blocks, self.vocabulary)]
+        if not embedded:
+            return np.zeros(0, bool)
+        return self.network.logits(np.vstack(embedded), np.array([len(blocks) for blocks in pages])) > 0
+
     def main_texts(self, pages: Sequence[str | None]) -> list[str]:
         """For each page, the blocks labelled as its article, in order and joined by one space."""
         split = [split_blocks(html or "") for html in pages]
-        embedded = [self.network.embed(vectors) for blocks in split for vectors in _vectors(blocks, self.vocabulary)]
-        if not embedded:
-            return [""] * len(pages)
-        wanted = iter(self.network.logits(np.vstack(embedded), np.array([len(blocks) for blocks in split])) > 0)
+        wanted = iter(self.in_article(split))
         return [" ".join(block.text for block in blocks if next(wanted)) for blocks in split]
 
 

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+Weights = dict[str, np.ndarray]
+
 _DIRECTIONS = ("forward", "backward")
 
 
@@ -16,7 +18,7 @@ class SequenceLabeller:
     sequence costs no more than its own items.
     """
 
-    weights: dict[str, np.ndarray]
+    weights: Weights
 
     @classmethod
     def untrained(cls, inputs: int, width: int, random: np.random.Generator) -> "SequenceLabeller":
@@ -38,11 +40,11 @@ class SequenceLabeller:
         states = [self._read(direction, embedded, lengths, None) for direction in _DIRECTIONS]
         return np.hstack([embedded, *states]) @ self.weights["output"]
 
-    def gradients(self, vectors: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, vectors: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradient of the mean cross-entropy, by backpropagation through time."""
         embedded = self.embed(vectors)
         tapes = {direction: [] for direction in _DIRECTIONS}
-        seen = np.hstack([embedded, *(self._read(direction, embedded, lengths, tape) for direction, tape in tapes.items())])
+        seen = np.hstack([embedded, *(self._read(way, embedded, lengths, tape) for way, tape in tapes.items())])
         errors = (_sigmoid(seen @ self.weights["output"]) - labels) / len(labels)
         d_embedded, *d_states = np.hsplit(np.outer(errors, self.weights["output"]), 3)
         gradients = {"output": errors @ seen}
@@ -82,7 +84,7 @@ class SequenceLabeller:
                 tape.append((items, joined, gates, offer, before, squashed))
         return states
 
-    def _unread(self, direction: str, tape: list, d_states: np.ndarray, d_embedded: np.ndarray) -> dict[str, np.ndarray]:
+    def _unread(self, direction: str, tape: list, d_states: np.ndarray, d_embedded: np.ndarray) -> Weights:
         """Play one direction's tape backwards: its weights' gradients, with its inputs' added to ``d_embedded``."""
         width = d_states.shape[1]
         d_weights, d_bias = np.zeros_like(self.weights[direction]), np.zeros_like(self.weights[f"{direction}_bias"])
@@ -91,7 +93,7 @@ class SequenceLabeller:
             count = len(items)
             d_state = d_states[items] + later_state[:count]
             d_cell = d_state * gates[:, 2 * width :] * (1 - squashed**2) + later_cell[:count]
-            d_gates = np.concatenate([d_cell * offer, d_cell * before, d_state * squashed], axis=1) * gates * (1 - gates)
+            d_gates = np.hstack([d_cell * offer, d_cell * before, d_state * squashed]) * gates * (1 - gates)
             d_sums = np.concatenate([d_gates, d_cell * gates[:, :width] * (1 - offer**2)], axis=1)
             d_weights += joined.T @ d_sums
             d_bias += d_sums.sum(axis=0)

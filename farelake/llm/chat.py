@@ -134,7 +134,8 @@ class ChatFormat:
 
     def loss_text(self, token_ids: Sequence[int], loss_mask: Sequence[bool]) -> str:
         """What the masked tokens say, unescaped and without markers."""
-        runs = ([token for token, _ in run] for masked, run in groupby(zip(token_ids, loss_mask), itemgetter(1)) if masked)
+        by_mask = groupby(zip(token_ids, loss_mask), itemgetter(1))
+        runs = ([token for token, _ in run] for masked, run in by_mask if masked)
         return "".join(self.template.unescape(self.tokenizer.decode(run)) for run in runs)
 
 

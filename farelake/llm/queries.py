@@ -102,7 +102,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 20-word passages that came earlier, and a digest of the others."""
     cleaned = substring_dedup.remove_repeated_passages(_texts(spark, data_dir), window=20)
-    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(F.concat_ws(" ", words("text"))).alias("kept_sha256"))
+    kept = F.concat_ws(" ", words("text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept).alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM split),
+phrased AS (SELECT *, string_agg(word, ' ') OVER (along ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS phrase
+            FROM placed WINDOW along AS (PARTITION BY doc_id ORDER BY place)),
+judged AS (SELECT *, place + 19 <= n AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS again
+           FROM phrased),
+covered AS (SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +127,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.vector, c.vector)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations, and prove from the output alone which turns each holds and what bears the loss."""
     chat_format = chat.ChatFormat.from_file(tokenizer_path(CHAT_TOKENIZER, tokenizer_dir))
@@ -130,9 +160,8 @@ def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the quality rules keep it."""
     measured = quality.text_statistics(read_corpus_table(spark, data_dir, "documents")).drop("text")
-    return quality.judge_quality(measured).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge_quality(measured).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def _bounded_buckets(distinct: DataFrame, ring: Ring, bucket_rows: int) -> DataF
     """
     key = F.col("fingerprint").bitwiseAND(F.col("mask"))
     masks = [ring.exact_mask(start) for start in range(ring.segments)]
-    entries = distinct.select("*", F.posexplode(F.expr(_mask_array(masks))).alias("start", "mask")).withColumn("key", key)
+    entries = distinct.selectExpr("*", f"posexplode({_mask_array(masks)}) AS (start, mask)").withColumn("key", key)
     settled = []
     while True:
         crowded = stage(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows).select(*_BUCKET))

@@ -25,10 +25,9 @@ _QUERIES_AT_ONCE = 128
 def quantize(vector: Column | str, scale: int) -> Column:
     """Each component x as ``floor(scale * x)``; null if the vector is null or holds a null or non-finite one."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    clamp = float(_LONG.max)
-    return F.when(
-        finite, F.transform(vector, lambda x: F.floor(F.greatest(F.least(scale * x.cast("double"), F.lit(clamp)), F.lit(-clamp))))
-    )
+    most = F.lit(float(_LONG.max))
+    scaled = F.transform(vector, lambda x: F.floor(F.greatest(F.least(scale * x.cast("double"), most), -most)))
+    return F.when(finite, scaled)
 
 
 @dataclass(frozen=True)
@@ -126,8 +125,8 @@ def _search_tile(shard: pa.Table, group: pa.Table, k: int, block_rows: int) -> p
     reach = terms * _largest(vectors) * _largest(queries)
     # Doubles multiply fastest and are exact up to a point; beyond it Python's integers take over.
     kind = np.float64 if reach < _EXACT_IN_DOUBLE else object
-    index, queries = BlockIndex.build(shard["vec_id"].to_numpy(), vectors.astype(kind), block_rows), queries.astype(kind)
-    query_ids = group["vec_id"].to_numpy()
+    index = BlockIndex.build(shard["vec_id"].to_numpy(), vectors.astype(kind), block_rows)
+    query_ids, queries = group["vec_id"].to_numpy(), queries.astype(kind)
     hits = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)

@@ -111,10 +111,8 @@ def _address(url: Column | str) -> Column:
 def _with_best_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Look up each suffix of an address's host, so that the cost does not grow with the number of ruled hosts."""
     host, path = F.translate("host", ascii_uppercase, ascii_lowercase), or_empty("path")
-    name = F.concat(host, path)
-    rule = F.struct(
-        F.length(name).alias("length"), (F.col("action") == ALLOW).alias("allows"), name.alias("rule"), path.alias("path")
-    )
+    name, allows = F.concat(host, path), F.col("action") == ALLOW
+    rule = F.struct(F.length(name).alias("length"), allows.alias("allows"), name.alias("rule"), path.alias("path"))
     known = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != ""))
     by_host = hint_by_size(stage(known.select(host.alias("rule_host"), rule.alias("rule"))))
 
@@ -143,7 +141,8 @@ def _resolved(base: Column, reference: Column) -> Column:
 
     written = F.regexp_extract(reference, r"^[^?#]*", 0)
     folder = F.coalesce(F.nullif(F.regexp_extract(url_path(base), r"^.*/", 0), F.lit("")), F.lit("/"))
-    path = F.when(written == "", url_path(base)).when(written.startswith("/"), written).otherwise(F.concat(folder, written))
+    rooted = F.when(written.startswith("/"), written).otherwise(F.concat(folder, written))
+    path = F.when(written == "", url_path(base)).otherwise(rooted)
     names = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
     plain = F.array_join(F.aggregate(names, F.array().cast("array<string>"), step), "/")
     query = F.when(reference.startswith("#"), _url_part(base, 3)).otherwise(F.substr(reference, F.length(written) + 1))

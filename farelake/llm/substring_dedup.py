@@ -117,15 +117,24 @@ def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _lent_originals(hot: DataFrame, window: int) -> DataFrame:
-    """The earliest occurrence of each window that lies in several shards, as one more stretch for each of them."""
+    """The earliest occurrence of each window that lies in several shards, as one more stretch for each of them.
+
+    Copies of a stretch are aggregated first, so only distinct stretches are taken apart into distinct windows.
+    """
     firsts = F.sequence(F.lit(1), F.size("words") - window + 1)
     phrases = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, window), " "))
+    start = F.col("first.start") + F.array_position("phrases", F.col("text")).cast("int") - 1
     return (
-        hot.withColumn("words", words("text"))
-        .select(*_GROUP, *_PLACE, F.posexplode(phrases).alias("offset", "text"))
-        .withColumn("start", F.col("start") + F.col("offset"))
-        .groupBy("anchor", "text")
+        hot.groupBy("anchor", "text")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.collect_set("salt").alias("salts"))
+        .withColumn("words", words("text"))
+        .withColumn("phrases", phrases)
+        .withColumn("text", F.explode(F.array_distinct("phrases")))
+        .groupBy("anchor", "text")
+        .agg(
+            F.min(F.col("first").withField("start", start)).alias("first"),
+            F.array_distinct(F.flatten(F.collect_set(F.sort_array("salts")))).alias("salts"),
+        )
         .where(F.size("salts") > 1)
         .select("anchor", "text", "first.*", F.explode("salts").alias("salt"))
     )

@@ -108,6 +108,23 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def model_row_counts(raw: DataFrame) -> DataFrame:
+    """One row, from one scan: the ``raw_rows``, and the ``facts``, ``routes`` and ``days`` that they yield."""
+    priced = F.col("price_usd").isNotNull()
+    routes = raw.groupBy(*staged_route()).agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(priced).alias("facts"),
+        F.collect_set(F.when(priced, F.col("snapshot_date"))).alias("days"),
+        F.bool_or(priced & F.col("snapshot_date").isNull()).alias("undated"),
+    )
+    once = F.zeroifnull("index") == 0
+    return routes.select("*", F.posexplode_outer("days").alias("index", "day")).agg(
+        *(F.zeroifnull(F.sum(F.when(once, F.col(name)))).alias(name) for name in ("raw_rows", "facts")),
+        F.count_if(once & (F.col("facts") > 0)).alias("routes"),
+        (F.size(F.collect_set("day")) + F.least(F.count_if("undated"), F.lit(1))).alias("days"),
+    )
+
+
 def table_preview(table: DataFrame, rows: int = 10) -> DataFrame:
     """Any few rows of a table, each with the table's row count."""
     return table.limit(rows).withColumn("total_rows", F.lit(table.count()).cast("bigint"))

@@ -69,6 +69,12 @@ def route_days(facts: DataFrame) -> DataFrame:
     return facts.groupBy("date_day", *ROUTE).agg(F.count("*").alias("facts"))
 
 
+def dimension_keys(facts: DataFrame) -> DataFrame:
+    """The distinct routes, marked ``is_route``, and the distinct days, from one scan."""
+    both = facts.groupingSets([list(ROUTE), ["date_day"]], *ROUTE, "date_day")
+    return both.agg((F.grouping("date_day") == 1).alias("is_route"))
+
+
 def route_key() -> Column:
     """``ORIGIN-DEST``; null if either code is."""
     return F.concat("origin", F.lit("-"), "dest")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.dates import utc_day
@@ -23,13 +23,14 @@ def route_grid(runs: DataFrame) -> DataFrame:
         _airports(F.col("origins"), DEFAULT_ORIGINS).alias("origins"),
         _airports(F.col("dests"), DEFAULT_DESTS).alias("dests"),
     )
-
-    def routes_from(origin: Column) -> Column:
-        dests = F.filter("dests", lambda dest: dest != origin)
-        return F.transform(dests, lambda dest: F.struct(origin.alias("origin"), dest.alias("dest")))
-
-    routes = F.posexplode(F.flatten(F.transform("origins", routes_from))).alias("index", "route")
-    return lists.select("run_id", routes).select("run_id", (F.col("index") + 1).alias("fetch_no"), "route.*")
+    by_origin = lists.select("run_id", "dests", F.posexplode("origins").alias("place", "origin"))
+    earlier = Window.partitionBy("run_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        by_origin.withColumn("dests", F.array_remove("dests", F.col("origin")))
+        .withColumn("before", F.zeroifnull(F.sum(F.size("dests")).over(earlier)))
+        .select("run_id", "origin", "before", F.posexplode("dests").alias("index", "dest"))
+        .select("run_id", (F.col("before") + F.col("index") + 1).cast("int").alias("fetch_no"), *ROUTE)
+    )
 
 
 def fetch_coverage(runs: DataFrame, responses: DataFrame) -> DataFrame:

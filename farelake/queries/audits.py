@@ -3,8 +3,9 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.operators import audits, models
+from farelake.operators import audits
 from farelake.queries.inputs import facts
 from farelake.queries.sql_terms import FACTS
 from farelake.sources import warehouse
@@ -55,18 +56,16 @@ FROM raw_fares GROUP BY 1, 2
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the raw table, staging and the three marts."""
-    raw = read_table(spark, data_dir, "raw_fares")
-    staged = models.stg_fares(raw)
-    fact = models.fact_fares(staged)
-    return audits.row_counts(
-        {
-            warehouse.RAW_FARES: raw,
-            warehouse.STG_FARES: staged,
-            warehouse.FACT_FARES: fact,
-            warehouse.DIM_ROUTE: models.dim_route(fact),
-            warehouse.DIM_DATE: models.dim_date(fact),
-        }
-    )
+    layers = {
+        warehouse.RAW_FARES: "raw_rows",
+        warehouse.STG_FARES: "facts",
+        warehouse.FACT_FARES: "facts",
+        warehouse.DIM_ROUTE: "routes",
+        warehouse.DIM_DATE: "days",
+    }
+    by_name = F.map_from_arrays(F.lit(list(layers)), F.array(*layers.values()))
+    counts = audits.model_row_counts(read_table(spark, data_dir, "raw_fares"))
+    return counts.select(F.explode(by_name).alias("table_name", "row_count"))
 
 
 LAYER_ROW_COUNTS_SQL = f"""

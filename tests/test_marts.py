@@ -16,6 +16,7 @@ from tests.helpers import (
     failing_once,
     fare,
     jan,
+    plan_of,
     read_records,
     rows,
     table,
@@ -108,6 +109,10 @@ def test_freshness_changes_just_beyond_its_limits(spark, age, seconds, status):
     assert rows(audits.source_freshness(raw, utc(20)), "age_seconds", "status") == [(seconds, status)]
 
 
+def test_all_layers_are_counted_in_one_scan(spark, data_dir):
+    assert plan_of(audit_queries.layer_row_counts(spark, data_dir)).count("ReadSchema") == 1
+
+
 def test_a_preview_shows_ten_of_the_tables_rows_and_its_size(spark, data_dir):
     stored = [tuple(record.values()) for record in read_records(data_dir, "raw_fares")]
     preview = rows(audit_queries.table_preview(spark, data_dir))

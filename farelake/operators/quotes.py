@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import variants
+from farelake.functions.json_text import split_bodies
 from farelake.functions.text import empty_as_null, parse_departure, parse_number
-from farelake.operators.records import with_document
 from farelake.operators.scaling import hint_by_size
 from farelake.schemas import BRONZE_FARE, ROUTE
 from farelake.session import configure
@@ -40,7 +40,6 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
     Status 400 ends a fetch as ``invalid`` and status 200 with valid JSON as ``ok``. Anything else, a
     missing response too, is an error that is waited out; without attempts left the fetch has ``failed``.
     """
-    configure(responses.sparkSession)
     policy = policy or RetryPolicy()
     status = F.col("http_status")
     # Spark applies the limit on the row number before the shuffle too, so a flood of responses stays put.
@@ -48,8 +47,9 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
         responses.withColumn("body", F.when(status == 200, F.col("body")))
         .withColumn("attempt", F.row_number().over(Window.partitionBy(*FETCH_KEY).orderBy("response_id")))
         .where(F.col("attempt") <= policy.attempts)
+        .withColumn("kind", split_bodies(F.col("body"), _response()).kind)
     )
-    ends_fetch = (status == 400) | variants.is_valid(F.col("body"))
+    ends_fetch = (status == 400) | F.col("kind").isNotNull()
     fetches = attempts.groupBy(*FETCH_KEY).agg(
         F.min(F.when(ends_fetch, F.struct("attempt", "response_id", "http_status", "body"))).alias("ending"),
         F.collect_list(F.when(status == 429, F.col("attempt"))).alias("throttled"),
@@ -80,11 +80,11 @@ def route_quotes(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     answer without data marks an invalid pair of airports.
     """
     document, outcome = F.col("document"), F.col("outcome")
-    success, data = (F.to_json(variants.extract(document, "variant", path)) for path in (".success", ".data"))
-    has_no_data = data.isNull() | data.isin("null", "[]")
+    success, data = document.members["success"], F.coalesce(document.members["data"], F.lit("null"))
+    has_no_data = (data == "null") & F.get(document.elements, 0).isNull()
     refined = (
         F.when(outcome != "ok", outcome)
-        .when(variants.extract(document, variants.ANY_OBJECT).isNull(), "failed")
+        .when(document.kind != "object", "failed")
         .when((success == "false") & has_no_data, "invalid")
         .otherwise("ok")
     )
@@ -110,16 +110,23 @@ def run_summary(runs: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _parsed_with_terms(payloads: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the run's terms, and ``body`` parsed as ``document``."""
+    """Add the run's terms, and ``body`` cut up as ``document``."""
     horizon = F.coalesce("days_ahead", F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days")
     terms = runs.select("run_id", "feed_id", "snapshot_date", "scrape_ts", horizon)
-    return with_document(payloads.join(hint_by_size(terms), "run_id"), F.col("body"))
+    document = split_bodies(F.col("body"), _response(), "data", ("success", "data"))
+    return payloads.join(hint_by_size(terms), "run_id").withColumn("document", document)
+
+
+def _response() -> Column:
+    return F.format_string("response %d", "response_id")
 
 
 def _typed_items(payloads: DataFrame) -> DataFrame:
     """One row per element of the document's data array, or one with a null ``item_no`` for none."""
-    item, items = F.col("item"), variants.extract(F.col("document"), f"array<{_ITEM_TYPE}>", ".data")
-    typed = payloads.select("*", F.posexplode_outer(items).alias("index", "item")).withColumns(
+    configure(payloads.sparkSession)
+    item, items = F.col("item"), F.when(F.col("document.kind") == "object", F.col("document.elements"))
+    listed = payloads.select(*payloads.drop("document").columns, F.posexplode_outer(items).alias("index", "item"))
+    typed = listed.withColumn("item", variants.parse_element(item, _ITEM_TYPE, _response())).withColumns(
         {
             "item_no": F.col("index") + 1,
             "depart_date": parse_departure(item.depart_date.cast("string")),

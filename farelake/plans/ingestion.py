@@ -1,6 +1,7 @@
 """Jobs that write the bronze layer."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +53,16 @@ def collect_quotes(
 ) -> CollectionReport:
     """Publish each feed's latest run of each day as CSV under ``feed_id=N/dt=DAY``.
 
-    The run replaces that one folder, even if it yields no fare. A failed route is counted and stops nothing.
+    The run replaces that one file, even if it yields no fare. A failed route is counted and stops nothing.
     """
     runs = stage(quotes.latest_runs(runs))
     outcomes = quotes.fetch_outcomes(responses.join(runs, "run_id", "left_semi"), policy)
     collected = stage(quotes.route_quotes(runs, outcomes))
     summary = checkpoint(quotes.run_summary(runs, collected))
 
-    day = F.col("snapshot_date").alias("dt")
-    bronze.write_csv_days(quotes.kept_fares(collected).select("*", day), bronze_root)
-    fruitless = runs.join(summary.where(F.col("rows_written") == 0), "run_id")
-    bronze.write_empty_csv_days(fruitless.select("feed_id", day), bronze_root)
+    folder = bronze.feed_folder("snapshot_date").alias("folder")
+    fares = quotes.kept_fares(collected).select("*", folder)
+    bronze.write_csv_days(fares, bronze_root, bronze.COLLECTED_CSV, also_folders=runs.select(folder))
 
     totals = _totals(summary, *quotes.RUN_COUNTS)
     log.info("collected %d routes: %d rows written, %d invalid pairs, %d failed routes", *totals)
@@ -72,7 +72,7 @@ def collect_quotes(
 def ingest_snapshots(requests: DataFrame, responses: DataFrame, bronze_root: str) -> IngestReport:
     """Land each request's days as JSON Lines under ``feed_id=N/dt=DAY``, up to its first bad answer.
 
-    Of the requests that write a feed's day, the latest replaces that one folder, even with no records.
+    Of the requests that write a feed's day, the latest replaces that one file, even with no records.
     """
     answered = checkpoint(snapshots.answered_days(requests, responses))
     days = stage(snapshots.last_writers(answered.where("written")))
@@ -101,21 +101,25 @@ def stored_records(days: DataFrame, bronze_root: str) -> DataFrame:
     return days.join(counts, list(FEED_DAY), "left").fillna({"records": 0})
 
 
-def convert_jsonl_to_csv(spark: SparkSession, jsonl_root: str, csv_root: str, set_aside_path: str) -> ConversionReport:
-    """Rewrite a tree of JSON Lines files as nine-column CSV under ``dt=DAY``, replacing those days.
+def convert_jsonl_to_csv(
+    spark: SparkSession, jsonl_root: str, csv_root: str, set_aside_path: str, names: Sequence[str] = ("*.jsonl",)
+) -> ConversionReport:
+    """Rewrite each ``dt=`` folder's JSON Lines as one nine-column CSV file, in the same folder below ``csv_root``.
 
+    That file replaces an earlier conversion and no other, so the two roots may be one.
     Lines that are no JSON object, or whose file has no day, go to a Parquet table with the reason.
     """
     reason = F.when(F.col("record").isNull(), "not_an_object").when(F.col("dt").isNull(), "no_day")
     lines = stage(
-        records.with_typed_fields(records.parse_lines(bronze.read_jsonl_lines(spark, jsonl_root)))
+        records.with_typed_fields(records.parse_lines(bronze.read_jsonl_lines(spark, jsonl_root, names)))
         .withColumns({name: empty_as_null(F.col(name)) for name in (*ROUTE, "gate")})
         .withColumn("dt", file_day(F.col("file_path")))
         .withColumns({"reason": reason, "line_text": F.when(reason.isNotNull(), F.col("line_text"))})
-        .select("file_path", "line_text", "reason", "dt", *BRONZE_FARE)
+        .select("file_path", "line_text", "reason", *BRONZE_FARE)
     )
     converted = F.col("reason").isNull()
-    bronze.write_csv_days(lines.where(converted), csv_root, folders=("dt",))
+    folder = F.regexp_extract("file_path", "(?s)^(.*)/", 1)
+    bronze.write_csv_days(lines.where(converted).withColumn("folder", folder), csv_root, bronze.CONVERTED_CSV)
     write_table(lines.where(~converted).select("file_path", "line_text", "reason"), set_aside_path)
 
     report = ConversionReport(*lines.agg(F.count_if(converted), F.count_if(~converted)).first())

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.errors import QualityError
@@ -19,15 +19,14 @@ from farelake.schemas import RAW_FARE, SOURCE_LINE
 from farelake.sources import storage
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.day_table import DayTable, days_of
+from farelake.sources.listing import unread_files
 from farelake.sources.scratch import checkpoint, stage
 from farelake.sources.tables import read_parquet, write_table
 
 log = logging.getLogger(__name__)
 
-MAX_COLUMNS = 64
-OTHER_COLUMNS = "other_columns"
 _FAMILIAR_COLUMNS = (*RAW_FARE, "airline", *SILVER_CONTRACT.optional)
-_RESERVED_COLUMNS = (*SOURCE_LINE, "row_no", "load_ts", OTHER_COLUMNS)
+_RESERVED_COLUMNS = ("", *SOURCE_LINE, "row_no", "load_ts", "action", "price_as_written")
 
 
 @dataclass(frozen=True)
@@ -42,13 +41,15 @@ class SilverLoad:
 def read_bronze_rows(spark: SparkSession, bronze_root: str) -> DataFrame:
     """The data lines of all CSV files below ``bronze_root``, with every column that any of them has.
 
-    The ``MAX_COLUMNS`` most common plain names become columns, and any others entries of the map
-    ``other_columns``. So nothing is lost, yet files with junk headers cannot widen the table without end.
+    A name that is empty, or that the jobs use for a column of their own, gets ``source_`` in front.
     """
     files = CsvFiles.read(spark, bronze_root)
-    columns, has_others = _silver_columns(files)
+    unread_files(spark, bronze_root)
+    names = files.headers().select(F.explode(F.transform("header", _silver_name))).distinct()
+    found = {name for (name,) in names.collect()}
+    columns = [*(name for name in _FAMILIAR_COLUMNS if name in found), *sorted(found - set(_FAMILIAR_COLUMNS))]
     cleaning.require_fare_key(columns)
-    return files.by_name(columns, others_as=OTHER_COLUMNS if has_others else None).drop("row_no")
+    return files.by_name(columns, _silver_name).drop("row_no")
 
 
 def bronze_to_silver(
@@ -115,18 +116,6 @@ def _stamped_fares(bronze_rows: DataFrame, load_ts: datetime | None) -> DataFram
     return cleaning.clean_fares(bronze_rows).drop(*SOURCE_LINE).withColumn("load_ts", instant(load_ts))
 
 
-def _silver_columns(files: CsvFiles) -> tuple[list[str], bool]:
-    """The header names that become columns, and whether there are others."""
-    name = F.col("name")
-    is_plain = name.rlike(r"^[a-z0-9][a-z0-9_]{0,127}\z") & ~name.isin(*_RESERVED_COLUMNS)
-    familiarity = F.nullifzero(F.array_position(F.lit(list(_FAMILIAR_COLUMNS)), name))
-    ranked = (
-        files.headers()
-        .select(F.explode(F.array_distinct(F.transform("header", standard_name))).alias("name"))
-        .groupBy(name)
-        .agg(F.count("*").alias("files"), is_plain.alias("is_plain"))
-        .orderBy(F.desc("is_plain"), familiarity.asc_nulls_last(), F.desc("files"), name)
-        .take(MAX_COLUMNS + 1)
-    )
-    columns = [row.name for row in ranked[:MAX_COLUMNS] if row.is_plain]
-    return columns, len(ranked) > len(columns)
+def _silver_name(written: Column) -> Column:
+    """A name that a renamed one could collide with moves on in the same way."""
+    return F.regexp_replace(standard_name(written), rf"^(?:source_)*(?:{'|'.join(_RESERVED_COLUMNS)})\z", "source_$0")

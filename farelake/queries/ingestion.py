@@ -89,7 +89,7 @@ def collect_quotes_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the route collector, and return the bronze CSV rows that it published."""
     root = new_folder(spark, "bronze")
     ingestion.collect_quotes(*_runs_and_responses(spark, data_dir), root)
-    return bronze.read_csv_days(spark, root).drop("dt")
+    return bronze.read_csv_days(spark, root, bronze.COLLECTED_CSV).drop("dt")
 
 
 def unwrap_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

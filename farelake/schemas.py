@@ -18,6 +18,9 @@ RAW_FARE = {
     "number_of_changes": "int",
 }
 
+# Where a raw row is from, as far as the job that loaded it can tell.
+RAW_LINEAGE = {"feed_id": "bigint", "dt": "date", "source_format": "string"}
+
 # Bronze keeps prices as they were quoted; only the warehouse rounds them to cents.
 BRONZE_FARE = RAW_FARE | {"price_usd": "double"}
 
@@ -66,6 +69,9 @@ TABLES = {
     | {"load_ts": "timestamp"},
     "raw_fares": RAW_FARE,
     "fare_drops": {"landed_at": "timestamp"} | RAW_FARE,
+    "bookings": dict.fromkeys(("booking_id", "traveller_id"), "bigint")
+    | {name: RAW_FARE[name] for name in ITINERARY}
+    | {"booked_on": "date", "paid_usd": "decimal(10,2)", "target_usd": "decimal(10,2)"},
 }
 
 

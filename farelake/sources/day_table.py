@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.schemas import quoted
 from farelake.sources import storage
 from farelake.sources.tables import literal_table, read_parquet
 
@@ -63,7 +64,7 @@ class DayTable:
         if not folders:
             return literal_table(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).select(*map(quoted, self.schema.names))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to their days."""
@@ -123,5 +124,5 @@ class DayTable:
 
     def _writer(self, rows: DataFrame, grouped: bool = False) -> DataFrameWriter:
         """Rebalancing gives a small day one file and spreads a large day over many tasks."""
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*map(quoted, self.schema.names))
         return (rows if grouped else rows.hint("rebalance", self.day_column)).write.partitionBy(self.day_column)

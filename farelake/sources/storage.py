@@ -1,10 +1,20 @@
 """Paths and small control files on any file system that the session can reach."""
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from farelake.errors import InputError
 
+# The settings of Hadoop's S3 connector, by the names that PyArrow has for them.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder or an object storage prefix."""
@@ -17,8 +27,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def require_parquet_table(spark: SparkSession, folder: str, entries: str = "{part-*.parquet,*=*}") -> None:
-    """Fail unless the folder is absent, or all that it shows matches ``entries`` and leads to Parquet files.
+def entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder whose names match a glob pattern."""
+    file_system, target = _resolve(spark, folder)
+    statuses = file_system.listStatus(target, _hadoop_class(spark, "GlobFilter")(pattern))
+    # One string crosses to Python far faster than an object for each entry.
+    paths = _hadoop_class(spark, "FileUtil").stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def arrow_file_system(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python tasks can use, and the path within it. For S3 it has the session's settings."""
+    uri = absolute_uri(spark, path)
+    if uri.startswith("s3a://"):
+        settings = spark._jsc.hadoopConfiguration()
+        options = {option: value for option, key in _S3_SETTINGS.items() if (value := settings.get(key))}
+        return fs.S3FileSystem(**options), absolute_path(spark, path).removeprefix("s3a://").rstrip("/")
+    try:
+        file_system, base = fs.FileSystem.from_uri(uri)
+    except (OSError, ValueError) as error:
+        raise InputError(f"PyArrow cannot reach {path}: {error}") from error
+    return file_system, base.rstrip("/")
+
+
+def require_parquet_table(spark: SparkSession, folder: str, allowed: str = "{part-*.parquet,*=*}") -> None:
+    """Fail unless the folder is absent, or all that it shows matches ``allowed`` and leads to Parquet files.
 
     Overwriting clears a whole folder, so this keeps a mistyped output path from costing other data. Only
     the first partition is looked into.
@@ -27,9 +61,9 @@ def require_parquet_table(spark: SparkSession, folder: str, entries: str = "{par
     if not file_system.exists(target):
         return
     name_filter = _hadoop_class(spark, "GlobFilter")
-    visible, expected = (file_system.listStatus(target, name_filter(glob)) for glob in ("[!._]*", entries))
+    visible, expected = (file_system.listStatus(target, name_filter(glob)) for glob in ("[!._]*", allowed))
     if len(visible) > len(expected):
-        raise InputError(f"{folder} is not the kind of table that belongs there: it holds more than {entries}")
+        raise InputError(f"{folder} is not the kind of table that belongs there: it holds more than {allowed}")
     if expected and expected[0].isDirectory():
         require_parquet_table(spark, expected[0].getPath().toString())
 

@@ -1,26 +1,21 @@
-"""Trees of text files, read as lines that know their file and their place in it.
-
-A very long file may be stored in pieces, so that many tasks can write it: ``NAME``, then ``NAME.piece-N``
-with rising, zero-padded numbers. The pieces are read as the one file ``NAME``.
-"""
+"""Trees of text files, read as lines that know their file and their place in it."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.errors import InputError
-from farelake.functions.dates import is_among
-from farelake.functions.text import file_day
 from farelake.operators.scaling import hint_by_size
 from farelake.session import configure
 from farelake.sources import storage
+from farelake.sources.named_files import PIECE_LINES, written_path
 
-PIECE_LINES = 250_000
-PIECE_MARK = ".piece-"
 CHUNK = ("source", "chunk")
+# The ending of CSV files whose quoting can be trusted, so that a quoted field may hold line breaks.
+WHOLE_RECORDS = ".rfc4180.csv"
 
 
 @dataclass(frozen=True)
@@ -62,16 +57,25 @@ def chunks_so_far() -> WindowSpec:
     return Window.partitionBy("file_path").orderBy(*CHUNK).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def read_text_files(spark: SparkSession, root: str, names: Sequence[str], day: date | None = None) -> TextFiles:
-    """The files at or below ``root`` with a name that matches one of the glob patterns.
+def has_whole_records(path: Column) -> Column:
+    """Whether a file is named as one whose records may span lines. Its carriage returns are then data."""
+    return path.endswith(WHOLE_RECORDS)
+
+
+def read_text_files(
+    spark: SparkSession, root: str, names: Sequence[str], folders: Sequence[str] | None = None
+) -> TextFiles:
+    """The files at or below ``root``, or only in the given ``folders`` of it, with a name that matches a glob pattern.
 
-    With ``day``, only files in that day's ``dt=`` folders are opened. A file of zero bytes has no line.
+    ``listing.unread_files`` tells which matching files have no line here.
     """
-    scan = _tree_reader(spark, root, names).text(root, lineSep="\n")
-    if day is not None:
-        scan = scan.where(is_among(file_day(F.col("_metadata.file_path")), [day]))
+    if not root or not storage.exists(spark, root):
+        raise InputError(f"input path not found: {root!r}")
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in ([root] if folders is None else folders)]
+    reader = configure(spark).read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}")
+    scan = reader.text(literal, lineSep="\n").where(~F.col("_metadata.file_name").contains(":"))
     text = F.make_valid_utf8("value")
-    ends_in_return = F.col("value").endswith("\r")
+    ends_in_return = F.col("value").endswith("\r") & ~has_whole_records(F.col("_metadata.file_path"))
     lines = scan.select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("chunk"),
@@ -92,26 +96,10 @@ def archived_text_files(archive: DataFrame) -> TextFiles:
     return TextFiles(lines, F.col("source"))
 
 
-def newest_day(spark: SparkSession, root: str, names: Sequence[str]) -> date | None:
-    """The greatest day that has a matching file, found from the listing alone."""
-    if not storage.exists(spark, root):
-        return None
-    listing = _tree_reader(spark, root, names).format("binaryFile").load(root)
-    return listing.agg(F.max(file_day(F.col("path")))).first()[0]
-
-
-def _tree_reader(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrameReader:
-    if not root or not storage.exists(spark, root):
-        raise InputError(f"input path not found: {root!r}")
-    patterns = ",".join(f"{name},{name}{PIECE_MARK}*" for name in names)
-    return configure(spark).read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{patterns}}}")
-
-
 def _path_below(root_uri: str, source: Column) -> Column:
     """The path of the file at the URI ``source`` below a root, or its name if it is the root itself."""
     root_uri = root_uri.rstrip("/")
     root_name = root_uri.rpartition("/")[2]
     below = F.when(source == root_uri, root_name).otherwise(F.substr(source, F.lit(len(root_uri) + 2)))
-    whole_file = F.regexp_replace(below, rf"\Q{PIECE_MARK}\E\d+\z", "")
-    decoded = F.url_decode(F.replace(whole_file, F.lit("+"), F.lit("%2B")))
-    return F.when(source.contains("%") | source.contains(PIECE_MARK), decoded).otherwise(below)
+    decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return F.when(source.contains("%"), written_path(decoded)).otherwise(below)

@@ -94,7 +94,8 @@ def _status(draw):
 
 def _file_path(draw, number, names):
     day = draw.choice(["dt=2026-01-05", f"dt={NEWEST_DAY}", f"dt={NEWEST_DAY}", "dt=2026-13-01", "dt=2026-04-01/late"])
-    return f"odd feed+é%20{number}/{day}/{draw.choice(names)}"
+    feed = ("odd feed+é%20", "_feed", ".feed", "feed:[*]", "%%5Ffeed")[number % 5]
+    return f"{feed}{number}/{day}/{draw.choice(names)}"
 
 
 def _collector_runs(draw):
@@ -225,6 +226,13 @@ def _fare_drops(draw):
     yield {"landed_at": utc(31, 12), "snapshot_date": jan(3)}
 
 
+def _bookings(draw):
+    for number, row in enumerate(_raw_fares(draw, 300)):
+        ids = {"booking_id": 10**15 + number, "traveller_id": number % 3}
+        terms = {"booked_on": draw.choice([None, *map(jan, range(1, 22))]), "target_usd": row["price_usd"]}
+        yield row | ids | terms | {"paid_usd": draw.choice([None, Decimal("-99999999.99"), Decimal(90)])}
+
+
 _MAKERS = {
     "collector_runs": _collector_runs,
     "quote_responses": _quote_responses,
@@ -236,4 +244,5 @@ _MAKERS = {
     "silver_fares": _silver_fares,
     "raw_fares": _raw_fares,
     "fare_drops": _fare_drops,
+    "bookings": _bookings,
 }

@@ -3,11 +3,13 @@ from pyspark.errors import PySparkException
 
 from farelake.errors import InputError
 from farelake.operators import scaling
+from farelake.sources import named_files, storage
 from farelake.sources.archive import archive_files, restore_files
 from farelake.sources.csv_files import CsvFiles
+from farelake.sources.listing import newest_day_folders
 from farelake.sources.tables import read_table
-from farelake.sources.text_files import newest_day, read_text_files
-from tests.helpers import assert_same_rows, data_files, jan, plan_of, rows, settings, table, write_files
+from farelake.sources.text_files import read_text_files
+from tests.helpers import assert_same_rows, data_files, plan_of, rows, settings, table, write_files
 
 
 def archive(spark, files):
@@ -65,13 +67,14 @@ def test_no_csv_file_is_an_error(spark, tmp_path, below):
         CsvFiles.read(spark, str(tmp_path / below))
 
 
-def test_only_the_chosen_days_files_are_opened(spark, tmp_path):
+def test_no_older_days_folder_is_listed_or_opened_for_the_newest(spark, tmp_path, monkeypatch):
     files = {"a/dt=2026-01-01/fares.csv": "n\n1\n", "b/dt=2026-01-02/fares.csv": "n\n2\n", "dt=2026-01-03/x.csv": "n\n"}
     root = write_files(tmp_path, files)
-    day = newest_day(spark, root, ["fares.csv"])
-    newest = CsvFiles.read(spark, root, ["fares.csv"], day)
+    listed, entries = [], storage.entries
+    monkeypatch.setattr(storage, "entries", lambda *arguments: listed.append(arguments[1]) or entries(*arguments))
+    newest = CsvFiles.read(spark, root, ["fares.csv"], newest_day_folders(spark, root, ["fares.csv"]))
     (tmp_path / "a/dt=2026-01-01/fares.csv").unlink()
-    assert day == jan(2)
+    assert not any(folder.endswith("dt=2026-01-01") for folder in listed)
     assert rows(newest.by_name(["n"]), "n") == [("2",)]
 
 
@@ -87,15 +90,28 @@ def test_archiving_restored_files_gives_the_archive_back(spark, data_root, tmp_p
     assert_same_rows(archive_files(spark, str(tmp_path)), without_marks)
 
 
-def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
-    long_file = archive(spark, {"x.csv": ["n", *map(str, range(2, 120))]})
-    assert restore_files(long_file, str(tmp_path), piece_lines=10) == 12
-    read = CsvFiles.read(spark, str(tmp_path)).by_name(["n"])
-    assert sorted(rows(read)) == [("x.csv", number, number - 1, str(number)) for number in range(2, 120)]
+def test_a_long_file_is_restored_as_one_file_also_over_another_version(spark, tmp_path):
+    for count in (250_010, 3):
+        lines = spark.range(count).selectExpr("'x.csv' AS file_path", "id + 1 AS line_no", "string(id) AS line_text")
+        restore_files(lines, str(tmp_path))
+        assert [path.name for path in tmp_path.iterdir()] == ["x.csv"]
+        assert (tmp_path / "x.csv").read_text().splitlines() == list(map(str, range(count)))
 
 
-@pytest.mark.parametrize("path", ["../outside.csv", "/outside.csv", "a/_hidden.csv"])
-def test_a_path_that_would_escape_or_hide_is_not_restored(spark, tmp_path, path):
+def test_a_file_of_several_pieces_has_its_header_once(spark, tmp_path):
+    lines = spark.range(9).selectExpr("'x' AS file_path", "id AS line_no", "string(id) AS text")
+    named_files.write_files(named_files.in_pieces(lines, 2), str(tmp_path), header="é:")
+    assert data_files(tmp_path) == {"x": "é:012345678".encode()}
+
+
+def test_names_that_spark_would_hide_or_refuse_are_restored_so_that_it_reads_them(spark, tmp_path):
+    paths = ["_late.csv", ".feed/_a/fares.csv", "10:30.csv", "%%5Flate.csv", "%:%%25.csv"]
+    restore_files(archive(spark, dict.fromkeys(paths, ["n", "1"])), str(tmp_path))
+    assert_same_rows(CsvFiles.read(spark, str(tmp_path)).headers(), [(path, ["n"]) for path in paths])
+
+
+@pytest.mark.parametrize("path", ["../outside.csv", "/outside.csv", "a/../../outside.csv"])
+def test_a_path_that_would_escape_is_not_restored(spark, tmp_path, path):
     with pytest.raises(PySparkException, match="unsafe file path"):
         restore_files(archive(spark, {path: ["n"]}), str(tmp_path / "root"))
     assert not data_files(tmp_path)

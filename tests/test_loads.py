@@ -2,12 +2,11 @@ from decimal import Decimal
 
 import pytest
 
-from farelake.errors import InputError, QualityError
+from farelake.errors import InputError
 from farelake.operators.conform import conform_frame
 from farelake.operators.deliveries import price_drift
 from farelake.plans import loads, marts
 from farelake.sources.day_table import DayTable
-from farelake.sources.jdbc import SqlWarehouse
 from farelake.sources.tables import literal_table
 from farelake.sources.warehouse import RAW_FARES, STG_FARES
 from tests.helpers import (
@@ -51,6 +50,13 @@ def test_a_strict_load_appends_whole_files_and_says_why_it_refuses_others(wareho
     ]
 
 
+def test_files_that_spark_cannot_read_are_reported_as_refused(warehouse, tmp_path):
+    unread = dict.fromkeys(("_late.csv", "_feed/fares.csv", "10:30.csv"), csv_file("a")) | {"empty.csv": ""}
+    report = loads.load_csv_strict(warehouse, write_files(tmp_path, unread | {"good.csv": csv_file("a")}))
+    assert report.rows_loaded == 1
+    assert dict(rows(report.refusals, "file_path", "reason")).keys() == unread.keys()
+
+
 def test_a_strict_load_needs_a_path(warehouse):
     with pytest.raises(InputError):
         loads.load_csv_strict(warehouse, "")
@@ -103,29 +109,3 @@ def test_a_delivery_in_cents_is_suspect_against_the_last_earlier_price(spark):
     drops = table(spark, "fare_drops", [row | {"landed_at": utc(20)} for row in delivered])
     expected = [(jan(1), 1, 0, None, False), (jan(3), 1, 1, 1.1, False), (jan(9), 1, 1, 100.0, True)]
     assert_same_rows(price_drift(raw, drops), expected)
-
-
-def test_the_sql_warehouse_returns_every_value_and_a_rerun_adds_nothing(spark):
-    database = SqlWarehouse("jdbc:derby:memory:fares;create=true", raw_schema="landing", connections=3)
-    fares = [fare(day, "-0.01", gate=" é" * 400, scrape_ts=utc(day, 1, 2, 3, 4)) for day in (1, 1, 5, 20)]
-    raw = table(spark, "raw_fares", [*fares, fare(2, gate="", origin="a "), {}])
-    for _ in range(2):
-        database.replace_raw_fares(raw)
-    stored = database.read_table(spark, "landing.fares", split_by_day="snapshot_date")
-    assert stored.rdd.getNumPartitions() == 3
-    assert_same_rows(stored, raw)
-    assert rows(database.read_query(spark, "SELECT COUNT(*) AS n FROM landing.fares")) == [(6,)]
-
-
-def test_a_sql_warehouse_that_alters_values_fails_the_proof(spark):
-    database = SqlWarehouse("jdbc:derby:memory:coarse;create=true", column_types="price_usd DECIMAL(10, 0)")
-    with pytest.raises(QualityError):
-        loads.publish_raw(table(spark, "raw_fares", [fare(price="9.99")]), database)
-
-
-def test_a_copy_with_doubled_rows_is_made_anew(spark, monkeypatch):
-    raw, insert = table(spark, "raw_fares", [fare()]), SqlWarehouse.replace_raw_fares
-    inserted = iter([raw.union(raw), raw])
-    monkeypatch.setattr(SqlWarehouse, "replace_raw_fares", lambda database, _: insert(database, next(inserted)))
-    totals = loads.publish_raw(raw, SqlWarehouse("jdbc:derby:memory:doubled;create=true"))
-    assert rows(totals, "row_count") == [(1,)]

@@ -36,13 +36,18 @@ def test_the_last_row_by_file_and_line_wins_whatever_its_scrape_time(spark, tmp_
 
 
 def test_every_extra_column_is_kept_and_the_old_silver_is_replaced(spark, tmp_path):
-    extras = [*(f"extra_{number:02}" for number in range(silver.MAX_COLUMNS)), "fare.basis", "line_no"]
-    content = f"{KEY_HEADER},{','.join(extras)}\n2026-01-01,A,B,2026-01-20,9,{','.join(extras)}\n"
-    DayTable.create(str(tmp_path / "out"), table(spark, "silver_fares", [silver_row(snapshot_date=jan(2))]))
-    silver.bronze_to_silver(spark, write_files(tmp_path / "in", {"a.csv": content}), str(tmp_path / "out"))
-    (row,) = (row.asDict() for row in spark.read.parquet(str(tmp_path / "out")).collect())
-    assert len(row) == silver.MAX_COLUMNS + 2
-    assert all((row | row["other_columns"])[name] == name for name in extras)
+    extras = [*(f"extra_{number}" for number in range(100)), "fare.basis", "währung", "line_no", "", "source_line_no"]
+    names = [*extras[:-3], "source_line_no", "source_", "source_source_line_no"]
+    content = f"{KEY_HEADER},{','.join(extras)}\n2026-01-01,A,B,2026-01-20,9,{','.join(names)}\n"
+    out = str(tmp_path / "out")
+    DayTable.create(out, table(spark, "silver_fares", [silver_row(snapshot_date=jan(2))]))
+    silver.bronze_to_silver(spark, write_files(tmp_path / "in", {"a.csv": content}), out)
+    (row,) = spark.read.parquet(out).collect()
+    assert len(row) == len(extras) + 6 and all(row[name] == name for name in names)
+
+    later = write_files(tmp_path / "later", {"a.csv": f"{KEY_HEADER},fare.basis\n2026-01-01,A,B,2026-01-20,8,Y\n"})
+    new, old = silver.upsert_silver(silver.read_bronze_rows(spark, later), out).read().orderBy("price_usd").collect()
+    assert new["fare.basis"] == "Y" and all(old[name] == name for name in names)
 
 
 def test_a_folder_with_other_data_is_not_overwritten(spark, tmp_path):

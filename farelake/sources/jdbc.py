@@ -1,24 +1,30 @@
 """A SQL warehouse outside Spark, reached over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.errors import InputError
-from farelake.schemas import RAW_FARE
 from farelake.session import is_local
 from farelake.sources.storage import absolute_path, child, make_folder
 
 URL_SETTING = "spark.farelake.warehouse.url"
 
+_COLUMN_TYPES = {"origin": "VARCHAR(8)", "dest": "VARCHAR(8)", "price_usd": "DECIMAL(10, 2)"}
+# Upper case can make three letters of one.
+_MART_TYPES = {"origin": "VARCHAR(24)", "dest": "VARCHAR(24)"}
+
 
 @dataclass(frozen=True)
 class SqlWarehouse:
     """``properties`` go to the connection as they are and may hold the user and password.
 
     ``connections`` caps how many tasks talk to the database at once. ``column_types`` overrides the types
-    that Spark picks for the database, as in ``origin VARCHAR(8), dest VARCHAR(8)``.
+    of columns by name, as in ``{"gate": "VARCHAR(256)"}``. Tables are named ``layer.table``, as in the catalog.
     """
 
     url: str = field(repr=False)
@@ -26,19 +32,46 @@ class SqlWarehouse:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 1000
-    column_types: str | None = None
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def raw_table(self) -> str:
-        """The database's name for the raw fares table."""
-        return f"{self.raw_schema}.fares"
+    def identifier(self, name: str) -> str:
+        """The database's name for a table."""
+        layer, table = name.split(".")
+        return f"{self.raw_schema if layer == 'raw' else layer}.{table}"
+
+    def create_schemas(self, spark: SparkSession) -> None:
+        """Create the raw, staging and marts schemas, as far as they are missing."""
+        with self._transaction(spark) as connection:
+            present = _names(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+            for schema in {self.raw_schema.lower(), "staging", "marts"} - present:
+                connection.createStatement().executeUpdate(f"CREATE SCHEMA {schema}")
+
+    def fill_side_table(self, name: str, rows: DataFrame) -> str:
+        """Insert the rows, in parallel batches, into a new typed table beside the named one, and return its name."""
+        types = _COLUMN_TYPES | (_MART_TYPES if name.startswith("marts.") else {}) | dict(self.column_types)
+        declared = [column for column in rows.columns if column in types]
+        options = {"numPartitions": self.connections, "batchsize": self.batch_rows}
+        if declared:
+            options["createTableColumnTypes"] = ", ".join(f"{column} {types[column]}" for column in declared)
 
-    def replace_raw_fares(self, fares: DataFrame) -> None:
-        """Drop and recreate the typed raw table, and insert the fares in parallel batches."""
-        writer = fares.select(*RAW_FARE).write.options(numPartitions=self.connections, batchsize=self.batch_rows)
-        if self.column_types:
-            writer = writer.option("createTableColumnTypes", self.column_types)
-        writer.jdbc(self.url, self.raw_table, mode="overwrite", properties=dict(self.properties))
+        def write(part: DataFrame, mode: str) -> None:
+            part.write.options(**options).jdbc(self.url, self._side_table(name), mode, dict(self.properties))
+
+        write(rows.limit(0), "overwrite")
+        for part in _without_null_texts(rows, declared) if self._is_derby else [rows]:
+            write(part, "append")
+        return self._side_table(name)
+
+    def swap_in(self, spark: SparkSession, names: Sequence[str]) -> None:
+        """Put the side tables in the place of the named ones: all or none, where the database's DDL can roll back."""
+        with self._transaction(spark) as connection:
+            catalog, statement = connection.getMetaData(), connection.createStatement()
+            present = _names(catalog.getTables(None, None, "%", None), "TABLE_SCHEM", "TABLE_NAME")
+            rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+            for name in names:
+                if self.identifier(name).lower() in present:
+                    statement.executeUpdate(f"DROP TABLE {self.identifier(name)}")
+                statement.executeUpdate(rename.format(self._side_table(name), name.partition(".")[2]))
 
     def read_table(self, spark: SparkSession, table: str, split_by_day: str | None = None) -> DataFrame:
         """A table; with ``split_by_day``, ranges of that date column are read in parallel, nulls included."""
@@ -60,6 +93,30 @@ class SqlWarehouse:
         """The result of a query that the database runs."""
         return self.read_table(spark, f"({query}) query_result", split_by_day)
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _side_table(self, name: str) -> str:
+        return f"{self.identifier(name)}_incoming"
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        properties = spark._jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        if "driver" in self.properties:
+            registry = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(self.properties["driver"])
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
 
 def configured_warehouse(spark: SparkSession, embedded_folder: str) -> SqlWarehouse:
     """The warehouse that ``URL_SETTING`` names.
@@ -77,3 +134,25 @@ def configured_warehouse(spark: SparkSession, embedded_folder: str) -> SqlWareho
     # Derby would otherwise leave its log in the working folder.
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", child(folder, "derby.log"))
     return SqlWarehouse(f"jdbc:derby:{child(folder, 'fares')};create=true", connections=2)
+
+
+def _without_null_texts(rows: DataFrame, declared: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows in parts, each without those declared text columns that are null in it.
+
+    Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in declared]
+    for nulls in rows.select(*map(F.isnull, texts)).distinct().collect():
+        part = rows
+        for name, is_null in zip(texts, nulls, strict=True):
+            part = part.where(F.isnull(name)).drop(name) if is_null else part.where(F.isnotnull(name))
+        yield part
+
+
+def _names(results: JavaObject, *parts: str) -> set[str]:
+    """The dotted names, in lower case, in a listing from the database's catalog."""
+    names = set()
+    while results.next():
+        names.add(".".join(results.getString(part) or "" for part in parts).lower())
+    results.close()
+    return names

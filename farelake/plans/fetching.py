@@ -1,17 +1,24 @@
 """Calling the live services and landing what they answer."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.planning import requested_days, route_grid
 from farelake.operators.quotes import FETCH_KEY, fetch_outcomes
-from farelake.schemas import TABLES
+from farelake.schemas import TABLES, ddl
 from farelake.sources import storage
-from farelake.sources.services import RetryPolicy, Service, call_service
-from farelake.sources.tables import read_table, table_path, write_table
+from farelake.sources.scratch import stage
+from farelake.sources.services import OK, RetryPolicy, Service, call_service, quote_outcome, snapshot_outcome
+from farelake.sources.tables import literal_table, table_path, write_table
 
+DAY_KEY = ("request_id", "run_date")
+
+_QUOTES, _SNAPSHOTS = "quote_responses", "snapshot_responses"
+_VERDICT = {"attempt": "int", "outcome": "string"}
 _ATTEMPT_BITS = 6
 
 
@@ -19,46 +26,76 @@ _ATTEMPT_BITS = 6
 class Landing:
     """A folder of the tables ``quote_responses`` and ``snapshot_responses``, which only ever grow.
 
-    A call that has landed is never made again, so a fetch may be repeated freely. ``callers`` tasks call a
-    service at once.
+    ``callers`` tasks call a service at once, and their answers land in waves of about ``wave_calls`` calls. A call
+    that has landed is never made again, so repeating a stopped fetch repeats at most one wave.
     """
 
     folder: str
     callers: int = 8
+    wave_calls: int = 2000
 
     def fetch_quotes(self, runs: DataFrame, service: Service) -> DataFrame:
         """Fetch the runs' routes that have not landed yet, and return all landed quote responses."""
         return self.land_quotes(route_grid(runs).select(*FETCH_KEY).distinct(), service)
 
     def fetch_snapshots(self, requests: DataFrame, service: Service) -> DataFrame:
-        """Fetch the requests' days that have not landed yet, and return all landed snapshot responses."""
+        """Fetch each request's days in order, up to the first that fails, and return all landed snapshot responses."""
         return self.land_snapshots(requested_days(requests), service)
 
     def land_quotes(self, calls: DataFrame, service: Service) -> DataFrame:
         """As ``fetch_quotes``, for any distinct rows of ``run_id``, ``origin`` and ``dest``."""
         # Ids that rise within a route, and that no two tasks have to agree on.
         response_id = F.shiftleft(F.xxhash64(*FETCH_KEY), _ATTEMPT_BITS) + F.col("attempt")
-        attempts = self._call_pending("quote_responses", calls, FETCH_KEY, service)
-        return self._append("quote_responses", attempts.withColumn("response_id", response_id))
+        for wave in self._pending_waves(_QUOTES, calls, FETCH_KEY):
+            attempts = call_service(wave.repartition(self.callers), service, quote_outcome)
+            self._append(_QUOTES, attempts.withColumn("response_id", response_id))
+        return self._landed(calls.sparkSession, _QUOTES)
 
     def land_snapshots(self, calls: DataFrame, service: Service) -> DataFrame:
         """As ``fetch_snapshots``, for any distinct rows of ``request_id``, ``run_date`` and ``feed_id``."""
-        key = ("request_id", "run_date")
-        attempts = self._call_pending("snapshot_responses", calls, key, service)
-        last = F.max_by(F.struct(*TABLES["snapshot_responses"]), "attempt").alias("last")
-        return self._append("snapshot_responses", attempts.groupBy(*key).agg(last).select("last.*"))
-
-    def _call_pending(self, table: str, calls: DataFrame, key: tuple[str, ...], service: Service) -> DataFrame:
-        spark = calls.sparkSession
-        if storage.exists(spark, table_path(self.folder, table)):
-            calls = calls.join(read_table(spark, self.folder, table), list(key), "left_anti")
-        return call_service(calls, service, self.callers)
-
-    def _append(self, table: str, responses: DataFrame) -> DataFrame:
-        responses.select(*TABLES[table]).write.parquet(table_path(self.folder, table), mode="append")
-        return read_table(responses.sparkSession, self.folder, table)
+        for wave in self._pending_waves(_SNAPSHOTS, calls, DAY_KEY):
+            failures = self._landed(calls.sparkSession, _SNAPSHOTS).where(F.col("outcome") != OK)
+            going_on = wave.join(failures, "request_id", "left_anti")
+            in_order = going_on.repartition(self.callers, "request_id").sortWithinPartitions(*DAY_KEY)
+            attempts = call_service(in_order, service, snapshot_outcome, series="request_id")
+            self._append(_SNAPSHOTS, _last_attempts(attempts, DAY_KEY))
+        return self._landed(calls.sparkSession, _SNAPSHOTS)
+
+    def outcomes(self, routes: DataFrame, days: DataFrame) -> DataFrame:
+        """One row per planned call to either service, with its last landed answer; without any it was ``skipped``."""
+
+        def ended(service: str, table: str, calls: DataFrame, key: Sequence[str]) -> DataFrame:
+            last = _last_attempts(self._landed(calls.sparkSession, table), key)
+            return calls.select(F.lit(service).alias("service"), *key).join(last, list(key), "left")
+
+        quotes, snapshots = ended("quotes", _QUOTES, routes, FETCH_KEY), ended("snapshots", _SNAPSHOTS, days, DAY_KEY)
+        both = quotes.unionByName(snapshots, allowMissingColumns=True).fillna({"outcome": "skipped", "attempt": 0})
+        answer = ("outcome", F.col("attempt").alias("attempts"), "http_status", "body")
+        return both.select("service", *FETCH_KEY, *DAY_KEY, *answer)
+
+    def _pending_waves(self, table: str, calls: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+        """The calls that have not landed, in ascending ranges of their key."""
+        pending = stage(calls.join(self._landed(calls.sparkSession, table), list(key), "left_anti"))
+        count = ceil(pending.count() / self.wave_calls)
+        if count <= 1:
+            return [pending] * count
+        dealt = stage(pending.repartitionByRange(count, *key).withColumn("wave", F.spark_partition_id()))
+        return [dealt.where(F.col("wave") == wave).drop("wave") for wave in range(count)]
+
+    def _landed(self, spark: SparkSession, table: str) -> DataFrame:
+        path, columns = table_path(self.folder, table), ddl(TABLES[table] | _VERDICT)
+        if not storage.exists(spark, path):
+            return literal_table(spark, [], columns)
+        return spark.read.schema(columns).parquet(path)
+
+    def _append(self, table: str, responses: DataFrame) -> None:
+        responses.select(*TABLES[table], *_VERDICT).write.parquet(table_path(self.folder, table), mode="append")
 
 
 def land_outcomes(responses: DataFrame, path: str, policy: RetryPolicy | None = None) -> DataFrame:
     """Store each fetch's outcome with the one body that it ended on, and return the stored table."""
     return write_table(fetch_outcomes(responses, policy), path)
+
+
+def _last_attempts(attempts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return attempts.groupBy(*key).agg(F.max_by(F.struct(*attempts.columns), "attempt").alias("last")).select("last.*")

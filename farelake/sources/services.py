@@ -1,6 +1,5 @@
 """The HTTP services that fares come from, called from the executors."""
 
-import json
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -16,11 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake import errors
+from farelake.functions.json_text import Body, split_body
 
 Call = Mapping[str, Any]
 Reply = tuple[int | None, str | None]
+Judge = Callable[[int | None, str | None], str]
 
-_ATTEMPT_COLUMNS = "attempt int, received_at timestamp, http_status int, body string"
+OK, INVALID, FAILED = "ok", "invalid", "failed"
+
+_ATTEMPT_COLUMNS = "attempt int, received_at timestamp, http_status int, body string, outcome string"
 
 
 @dataclass(frozen=True)
@@ -88,26 +91,45 @@ class SnapshotService:
         return _reply(response)
 
 
-def call_service(calls: DataFrame, service: Service, callers: int) -> DataFrame:
-    """One row per attempt: the call's columns, ``attempt``, ``received_at``, ``http_status`` and ``body``.
+def quote_outcome(status: int | None, body: str | None) -> str:
+    """Status 400 marks an invalid route, and status 200 with any valid JSON is an answer."""
+    return INVALID if status == 400 else OK if status == 200 and _shape(body).kind else FAILED
+
+
+def snapshot_outcome(status: int | None, body: str | None) -> str:
+    """Only status 200 with an array of records, bare or under ``results``, is an answer."""
+    return OK if status == 200 and _shape(body).elements is not None else FAILED
+
+
+def call_service(calls: DataFrame, service: Service, judge: Judge, series: str | None = None) -> DataFrame:
+    """One row per attempt: the call's columns, ``attempt``, ``received_at``, ``http_status``, ``body`` and ``outcome``.
 
-    ``callers`` tasks share the calls and each pauses between its own, which caps the request rate. Status
-    and body are null where no reply came. Every action on the result calls again, so write it once.
+    Each partition is one caller that pauses between its calls, which caps the request rate. Consecutive calls that
+    agree in the column ``series`` end with the first that fails. Status and body are null where no reply came.
+    Every action on the result calls again, so write it once.
     """
     schema = StructType([*calls.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ended = None
         with requests.Session() as session:
-            for batch in batches:
-                for call in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(attempt_call(service, session, call)), arrow_schema)
+            for call in (call for batch in batches for call in batch.to_pylist()):
+                if series and call[series] == ended:
+                    continue
+                attempts = list(attempt_call(service, session, call, judge=judge))
+                ended = call[series] if series and attempts[-1]["outcome"] == FAILED else None
+                yield pa.RecordBatch.from_pylist(attempts, arrow_schema)
 
-    return calls.repartition(callers).mapInArrow(call_all, schema)
+    return calls.mapInArrow(call_all, schema)
 
 
 def attempt_call(
-    service: Service, session: requests.Session, call: Call, wait: Callable[[float], None] = time.sleep
+    service: Service,
+    session: requests.Session,
+    call: Call,
+    wait: Callable[[float], None] = time.sleep,
+    judge: Judge = quote_outcome,
 ) -> Iterator[dict[str, Any]]:
     """The attempts at one call, up to the first that settles it or the last that is allowed."""
     policy = service.retries
@@ -117,8 +139,9 @@ def attempt_call(
         except requests.RequestException:
             # The exception is dropped on purpose: its message holds the URL, and the URL holds the token.
             status, body = None, None
-        yield {**call, "attempt": attempt, "received_at": datetime.now(UTC), "http_status": status, "body": body}
-        if status == 400 or (status == 200 and _is_json(body)):
+        reply = {"http_status": status, "body": body, "outcome": judge(status, body)}
+        yield {**call, "attempt": attempt, "received_at": datetime.now(UTC), **reply}
+        if reply["outcome"] != FAILED:
             break
         wait(attempt * (policy.throttled_wait if status == 429 else policy.error_wait))
     wait(service.pause_seconds)
@@ -128,13 +151,12 @@ def _reply(response: requests.Response) -> Reply:
     return response.status_code, response.content.decode(errors="replace")
 
 
-def _is_json(body: str | None) -> bool:
+def _shape(body: str | None) -> Body:
     try:
-        # Python would accept NaN and Infinity, which JSON lacks; int() refuses them.
-        json.loads(body or "", parse_constant=int)
-    except ValueError:
-        return False
-    return True
+        return split_body(body, "results")
+    except RecursionError:
+        # Asking again would not help. It lands, and the job that reads it says which response it is.
+        return Body("array", [])
 
 
 def _require_access(service: str, url: str, token: str) -> None:

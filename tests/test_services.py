@@ -15,7 +15,7 @@ from farelake.errors import InputError
 from farelake.plans import ingestion
 from farelake.plans.fetching import Landing
 from farelake.sources.services import QuoteService, RetryPolicy, SnapshotService, attempt_call
-from tests.helpers import jan, rows, table, utc
+from tests.helpers import failing_once, jan, rows, table, utc
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -107,3 +107,21 @@ def test_a_day_keeps_the_answer_that_its_fetch_ended_on(spark, tmp_path):
     landing, service = Landing(str(tmp_path / "landing")), CountingService(str(tmp_path), "[]")
     responses = landing.fetch_snapshots(table(spark, "ingest_requests", [request]), service)
     assert sorted(rows(responses, "feed_id", "run_date", "body")) == [(7, jan(5), "[]"), (7, jan(6), "[]")]
+
+
+def test_after_a_stop_only_the_wave_under_way_is_fetched_again(spark, tmp_path, monkeypatch):
+    service, landing = CountingService(str(tmp_path), "{}"), Landing(str(tmp_path / "landing"), 2, wave_calls=3)
+    runs = table(spark, "collector_runs", [{"run_id": 1, "origins": "A,B,C", "dests": "D,E,F"}])
+    failing_once(monkeypatch, Landing, "_append", on_call=3)
+    with pytest.raises(RuntimeError):
+        landing.fetch_quotes(runs, service)
+    assert spark.read.parquet(f"{landing.folder}/quote_responses.parquet").count() == 2 * 6
+    assert landing.fetch_quotes(runs, service).count() == len(list(tmp_path.glob("attempt-*"))) == 2 * 9
+
+
+def test_a_request_asks_for_no_day_after_one_that_failed(spark, tmp_path):
+    request = {"feed_id": 7, "requested_at": utc(9), "start_date": jan(5), "day_count": 4}
+    planned = table(spark, "ingest_requests", [request | {"request_id": number} for number in (1, 2)])
+    landing, service = Landing(str(tmp_path / "landing"), 1, wave_calls=3), CountingService(str(tmp_path), "{}")
+    responses = landing.fetch_snapshots(planned, service)
+    assert sorted(rows(responses, "request_id", "run_date")) == [(1, jan(5)), (2, jan(5))]

@@ -37,10 +37,11 @@ def price_drop_alerts(lows: DataFrame, threshold: Decimal = Decimal("0.10")) ->
     )
 
 
-def new_low_alerts(lows: DataFrame) -> DataFrame:
-    """The lows that are below all of their itinerary's earlier ones."""
+def record_lows(lows: DataFrame) -> DataFrame:
+    """The lows that are below all of their itinerary's earlier ones; the first has no ``previous_best_usd``."""
     previous_best = F.min("low_usd").over(observed_days().rowsBetween(Window.unboundedPreceding, -1))
-    return lows.withColumn("previous_best_usd", previous_best).where(F.col("low_usd") < F.col("previous_best_usd"))
+    is_record = F.coalesce(F.col("low_usd") < F.col("previous_best_usd"), F.lit(True))
+    return lows.withColumn("previous_best_usd", previous_best).where(is_record)
 
 
 def with_last_known_low(lows: DataFrame, history: DataFrame) -> DataFrame:

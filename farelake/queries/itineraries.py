@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import price_history
+from farelake.operators import bookings, price_history
 from farelake.queries.inputs import daily_lows
-from farelake.queries.sql_terms import BY_DAY, LOWS
+from farelake.queries.sql_terms import BOOKED, BY_DAY, LOWS
+from farelake.sources.tables import read_table
 
 
 def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,20 @@ FROM numbered GROUP BY origin, dest, depart_date, low_usd, run
 """
 
 
+def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking's price paid, beside its itinerary's lowest price as of that day."""
+    return bookings.price_as_of(read_table(spark, data_dir, "bookings"), price_history_spells(spark, data_dir))
+
+
+PRICE_AS_OF_SQL = f"""
+WITH {BOOKED}, spells AS ({PRICE_HISTORY_SPELLS_SQL})
+SELECT booking_id, booked_on, paid_usd, low_usd, valid_from, valid_to, paid_usd - low_usd AS overpaid_usd
+FROM booked b LEFT JOIN spells s
+  ON b.origin = s.origin AND b.dest = s.dest AND b.depart_date = s.depart_date
+ AND booked_on >= valid_from AND booked_on < coalesce(valid_to, 'infinity')
+"""
+
+
 def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move as departure nears, comparing each itinerary only with itself."""
     return price_history.booking_curve(daily_lows(spark, data_dir))

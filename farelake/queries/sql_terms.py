@@ -17,6 +17,8 @@ usable AS (
 LOWS = f"""{USABLE},
 lows AS (SELECT origin, dest, depart_date, snapshot_date, min(price_usd) AS low_usd FROM usable GROUP BY ALL)"""
 
+BOOKED = "booked AS (SELECT * REPLACE (upper(origin) AS origin, upper(dest) AS dest) FROM bookings)"
+
 BY_DAY = "PARTITION BY origin, dest, depart_date ORDER BY snapshot_date"
 
 LEAD_BUCKET = """CASE WHEN lead_time_days < 7 THEN '0-6' WHEN lead_time_days < 14 THEN '7-13'

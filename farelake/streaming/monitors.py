@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.text import is_blank
 from farelake.operators.records import typed_records
-from farelake.streaming.sinks import mirror_aggregate
+from farelake.sources.day_table import Days, DayTable
+from farelake.sources.storage import child
+from farelake.streaming.sinks import merge_into_table, mirror_aggregate
 
 
 def watch_api_health(responses: DataFrame, folder: str) -> DataFrame:
@@ -25,8 +27,8 @@ def watch_api_health(responses: DataFrame, folder: str) -> DataFrame:
 def watch_landings(lines: DataFrame, folder: str) -> DataFrame:
     """Count landed JSON Lines files and their good, corrupt, misfiled and unpriced lines per day.
 
-    The state is one row per file, since a file's lines may come in several batches. The daily sums are kept
-    in the table ``landings``.
+    A file's lines may come in several batches, so the table ``landed_files`` has the counts of each. A batch
+    rewrites only the days that it has lines of, there and among the sums in the table ``landings``.
     """
     is_record = ~F.col("is_corrupt")
     counted = {
@@ -35,13 +37,20 @@ def watch_landings(lines: DataFrame, folder: str) -> DataFrame:
         "misfiled": F.col("snapshot_date") != F.col("dt"),
         "unpriced": is_record & F.col("price_usd").isNull(),
     }
-    files = (
-        typed_records(lines.where(~is_blank(F.col("line_text"))))
-        .groupBy("file_path", "dt")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    marked = typed_records(lines.where(~is_blank(F.col("line_text")))).select(
+        "file_path", "dt", *(F.zeroifnull(holds.cast("bigint")).alias(name) for name, holds in counted.items())
     )
+    sums = [F.sum(name).alias(name) for name in counted]
 
-    def per_day(per_file: DataFrame) -> DataFrame:
-        return per_file.groupBy("dt").agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in counted))
+    def per_file(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_path", "dt").agg(*sums)
 
-    return mirror_aggregate(files, folder, "landings", per_day)
+    def per_day(files: DataFrame) -> DataFrame:
+        return files.groupBy("dt").agg(F.count("*").alias("files"), *sums)
+
+    def revise_report(files: DataFrame, _: Days) -> None:
+        report.replace_days(per_day(files))
+
+    report = DayTable(lines.sparkSession, child(folder, "landings"), per_day(marked).schema.toNullable(), "dt")
+    merge_into_table(marked, folder, "landed_files", "dt", per_file, revise_report)
+    return report.read()

@@ -1,24 +1,14 @@
-"""Tables that follow a stream of raw fares: current quotes, new-low alerts and buy-or-wait signals.
+"""Tables that follow a stream of raw fares: current quotes, alerts and buy-or-wait signals.
 
-They are partitioned by month of departure. All of an itinerary's rows share a partition, and months that
-have been flown are not rewritten any more.
+Each has one row per key, and a batch recomputes only the keys that it has fares for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from farelake.operators import buy_rule, models, price_history
+from farelake.operators import bookings, buy_rule, models, price_history
 from farelake.schemas import ITINERARY
-from farelake.sources.day_table import Days, DayTable
-from farelake.sources.storage import child
-from farelake.streaming.sinks import merge_into_table
-
-_MONTH = "depart_month"
-_ALERTS = (
-    "origin string, dest string, depart_date date, snapshot_date date, "
-    f"low_usd decimal(10,2), previous_best_usd decimal(10,2), {_MONTH} date"
-)
+from farelake.streaming.sinks import upsert_into_table
 
 
 def serve_current_fares(raw: DataFrame, folder: str) -> DataFrame:
@@ -27,9 +17,6 @@ def serve_current_fares(raw: DataFrame, folder: str) -> DataFrame:
     Latest means the greatest snapshot day, then the greatest scrape time, then the least price.
     """
     key, quote = (*ITINERARY, "provider"), ("snapshot_date", "scrape_ts", "price_usd")
-    quotes = _usable(raw).select(
-        *key, *quote, F.col("snapshot_date").alias("first_seen"), F.lit(1).cast("bigint").alias("quotes")
-    )
 
     def latest(rows: DataFrame) -> DataFrame:
         merged = rows.groupBy(*key).agg(
@@ -37,28 +24,30 @@ def serve_current_fares(raw: DataFrame, folder: str) -> DataFrame:
             F.min("first_seen").alias("first_seen"),
             F.sum("quotes").alias("quotes"),
         )
-        return _with_month(merged.select(*key, "latest.*", "first_seen", "quotes"))
+        return merged.select(*key, "latest.*", "first_seen", "quotes")
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return latest(_usable(batch).withColumns({"first_seen": F.col("snapshot_date"), "quotes": F.lit(1)}))
 
-    return merge_into_table(_with_month(quotes), folder, "current_fares", _MONTH, latest).read().drop(_MONTH)
+    return upsert_into_table(raw, folder, "current_fares", key, summarize, latest)
 
 
 def serve_new_low_alerts(raw: DataFrame, folder: str) -> DataFrame:
     """Keep in the table ``alerts`` each day on which an itinerary was cheaper than ever before.
 
-    A late fare can add, change or withdraw alerts, so they are derived anew from the table ``daily_lows``
-    for the months that a batch touches.
+    An itinerary's row lists its first day and its alerts. A late fare can add, change or withdraw one, but a day
+    that set no record never will, so no other day is remembered.
     """
-    alerts = DayTable(raw.sparkSession, child(folder, "alerts"), StructType.fromDDL(_ALERTS), _MONTH)
-    sightings = _usable(raw).select(*price_history.ITINERARY_DAY, F.col("price_usd").alias("low_usd"))
 
-    def lowest(rows: DataFrame) -> DataFrame:
-        return _with_month(price_history.daily_lows(rows, "low_usd"))
+    def record_days(lows: DataFrame) -> DataFrame:
+        day = F.struct("snapshot_date", "low_usd", "previous_best_usd")
+        return price_history.record_lows(lows).groupBy(*ITINERARY).agg(F.collect_list(day).alias("records"))
 
-    def revise_alerts(lows: DataFrame, months: Days) -> None:
-        alerts.replace_days(price_history.new_low_alerts(lows), months)
+    def combine(rows: DataFrame) -> DataFrame:
+        return record_days(_listed_lows(rows, F.col("records")))
 
-    merge_into_table(_with_month(sightings), folder, "daily_lows", _MONTH, lowest, revise_alerts)
-    return alerts.read().drop(_MONTH)
+    table = upsert_into_table(raw, folder, "alerts", ITINERARY, lambda batch: record_days(_lows(batch)), combine)
+    return table.select(*ITINERARY, F.inline("records")).where(F.col("previous_best_usd").isNotNull())
 
 
 def serve_buy_wait_signals(raw: DataFrame, folder: str) -> DataFrame:
@@ -66,20 +55,37 @@ def serve_buy_wait_signals(raw: DataFrame, folder: str) -> DataFrame:
 
     A row remembers only the days that its advice rests on; a day that has dropped out can never return.
     """
-    sighting = F.array(F.struct("snapshot_date", F.col("price_usd").alias("low_usd")))
-    sightings = buy_rule.advice_from(_usable(raw).select(*ITINERARY, sighting.alias("recent_lows")))
 
-    def advise(rows: DataFrame) -> DataFrame:
-        lows = price_history.daily_lows(rows.select(*ITINERARY, F.inline("recent_lows")), "low_usd")
-        return _with_month(buy_rule.advice_from(buy_rule.recent_lows(lows)))
+    def advise(lows: DataFrame) -> DataFrame:
+        return buy_rule.advice_from(buy_rule.recent_lows(lows))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return advise(_listed_lows(rows, F.col("recent_lows")))
 
-    signals = merge_into_table(_with_month(sightings), folder, "signals", _MONTH, advise)
-    return signals.read().drop(_MONTH, "recent_lows")
+    signals = upsert_into_table(raw, folder, "signals", ITINERARY, lambda batch: advise(_lows(batch)), combine)
+    return signals.drop("recent_lows")
+
+
+def serve_booking_alerts(raw: DataFrame, booked: DataFrame, folder: str) -> DataFrame:
+    """Keep in the table ``booking_alerts`` the first day on which each booking's target price was reached.
+
+    A late fare can add an alert, move it to an earlier day or lower its price. A booking that joins ``booked``
+    later is matched only with the fares that arrive from then on.
+    """
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return bookings.first_hits(bookings.target_hits(bookings.watches(booked), _lows(batch)))
+
+    return upsert_into_table(raw, folder, "booking_alerts", bookings.WATCH, summarize, bookings.first_hits)
 
 
 def _usable(raw: DataFrame) -> DataFrame:
     return models.usable_fares(models.facts_from_raw(raw))
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_MONTH, F.trunc("depart_date", "month"))
+def _lows(raw: DataFrame) -> DataFrame:
+    return price_history.daily_lows(_usable(raw))
+
+
+def _listed_lows(rows: DataFrame, days: Column) -> DataFrame:
+    return price_history.daily_lows(rows.select(*ITINERARY, F.inline(days)), "low_usd")

@@ -4,12 +4,13 @@ import json
 import shutil
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farelake.schemas import TABLES, ddl
-from farelake.sources import storage
+from farelake.sources import bronze, keyed_table, storage
 from farelake.sources.day_table import DayTable
 from farelake.sources.ledger import Ledger
 from farelake.sources.warehouse import FACT_FARES
@@ -55,9 +56,61 @@ def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, state, fi
         pytest.param(storage, "write_text", 2, True, id="before the batch commits"),
     ],
 )
-def test_a_stopped_batch_is_counted_exactly_once(arrive, state, monkeypatch, owner, step, on_call, after):
-    serving.serve_current_fares(arrive("raw_fares", fare(5, 50), fare(5, 40)), state)
+def test_a_stopped_merge_is_counted_exactly_once(arrive, state, monkeypatch, owner, step, on_call, after):
+    line = {"file_path": "dt=2026-01-05/fares.jsonl", "line_no": 1, "line_text": "{}"}
+    monitors.watch_landings(arrive("bronze_jsonl_lines", line, line | {"file_path": "dt=2026-01-04/a.jsonl"}), state)
+    other_day = [f"{state}/{name}/dt=2026-01-04" for name in ("landed_files", "landings")]
+    untouched = list(map(data_files, other_day))
     failing_once(monkeypatch, owner, step, on_call, after)
+    with pytest.raises(StreamingQueryException):
+        monitors.watch_landings(arrive("bronze_jsonl_lines", line | {"line_no": 2}), state)
+    counts = monitors.watch_landings(arrive("bronze_jsonl_lines"), state)
+    assert sorted(rows(counts, "dt", "files", "records")) == [(jan(4), 1, 1), (jan(5), 1, 2)]
+    assert all(untouched) and list(map(data_files, other_day)) == untouched
+
+
+@pytest.mark.parametrize(
+    "job", [serving.serve_current_fares, serving.serve_new_low_alerts, serving.serve_buy_wait_signals]
+)
+def test_a_day_added_to_a_long_history_writes_only_its_own_itineraries(arrive, state, job):
+    history = [fare(day, 100 - day, dest=f"D{number}") for number in range(200) for day in range(1, 21)]
+    arrive("raw_fares", *history[::2])
+    job(arrive("raw_fares", *history[1::2]), state)
+    before = data_files(state)
+    result = job(arrive("raw_fares", fare(21, 5, dest="D7"), fare(21, 5, dest="D8")), state)
+    written = [path for path in data_files(state).keys() - before.keys() if path.endswith(".parquet")]
+    assert sum(pq.read_metadata(f"{state}/{path}").num_rows for path in written) == 2
+    assert sorted(rows(result.where(F.col("snapshot_date") == jan(21)), "dest")) == [("D7",), ("D8",)]
+
+
+def test_a_keyed_table_has_each_keys_last_row_however_its_levels_were_merged(spark, tmp_path):
+    def numbered(keys, value):
+        return spark.range(*keys).select(F.nullif("id", F.lit(3)).alias("key"), F.lit(value).alias("value"))
+
+    stored = keyed_table.KeyedTable(spark, str(tmp_path), numbered((0,), 0).schema.toNullable(), ["key"])
+    for step in range(7):
+        stored.upsert(numbered((step, step + 3), step))
+    assert_same_rows(stored.read(), [(None if key == 3 else key, min(key, 6)) for key in range(9)])
+
+
+def test_a_late_fare_moves_a_bookings_alert_to_an_earlier_day(spark, arrive, state):
+    booked = table(spark, "bookings", [fare(origin="atl", booking_id=1, booked_on=jan(2), target_usd=Decimal(90))])
+    serving.serve_booking_alerts(arrive("raw_fares", fare(1, 10), fare(3, 91), fare(5, 80)), booked, state)
+    alerts = serving.serve_booking_alerts(arrive("raw_fares", fare(3, 90), fare(6, 1)), booked, state)
+    assert rows(alerts, "booking_id", "alert_date", "low_usd") == [(1, jan(3), 90)]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "after"),
+    [
+        pytest.param(keyed_table, "write_table", False, id="before the rows are written"),
+        pytest.param(storage, "write_text", False, id="before the version is"),
+        pytest.param(storage, "write_text", True, id="before the batch commits"),
+    ],
+)
+def test_a_stopped_upsert_is_counted_exactly_once(arrive, state, monkeypatch, owner, step, after):
+    serving.serve_current_fares(arrive("raw_fares", fare(5, 50), fare(5, 40)), state)
+    failing_once(monkeypatch, owner, step, after=after)
     with pytest.raises(StreamingQueryException):
         serving.serve_current_fares(arrive("raw_fares", fare(2, 10, scrape_ts=utc(9))), state)
     current = serving.serve_current_fares(arrive("raw_fares"), state)
@@ -138,6 +191,8 @@ def test_the_daily_run_replaces_only_a_feeds_day_and_survives_stops(arrive, stat
         return refresh.daily_refresh(arrive("snapshot_responses", *answers), str(tmp_path / "bronze"), warehouse, state)
 
     run(answer(5, 1, 1, 10, 10), answer(5, 1, 2, 20), answer(6, 2, 1, 30), answer(7, 3, 1, 40))
+    opened, read = [], bronze.read_text_files
+    monkeypatch.setattr(bronze, "read_text_files", lambda *arguments: opened.extend(arguments[3]) or read(*arguments))
 
     failing_once(monkeypatch, Ledger, "record", after=True)
     with pytest.raises(StreamingQueryException):
@@ -147,6 +202,7 @@ def test_the_daily_run_replaces_only_a_feeds_day_and_survives_stops(arrive, stat
         run()
     report = run()
 
+    assert {path.partition("bronze/")[2] for path in opened} == {"feed_id=1/dt=2026-01-02", "feed_id=2/dt=2026-01-01"}
     assert report.days_loaded == 2 and report.tests.count() == 12
     assert rows(report.bad_responses, "request_id", "problem") == [(10, "http_error")]
     expected = [(1, jan(1), 10), (1, jan(1), 10), (2, jan(1), 31), (3, jan(1), 40)]

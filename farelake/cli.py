@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.errors import InputError, JobError, QualityError
 from farelake.operators import audits, file_profiles
-from farelake.plans import exports, flows, ingestion, loads, marts, silver, training
+from farelake.plans import exports, flows, ingestion, loads, marts, publishing, silver, training
 from farelake.plans.fetching import Landing
 from farelake.queries.catalog import QUERIES
 from farelake.schemas import TABLES, ddl
@@ -18,6 +18,7 @@ from farelake.session import build_session
 from farelake.sources.archive import archive_files, restore_files
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.jdbc import SqlWarehouse
+from farelake.sources.listing import unread_files
 from farelake.sources.services import QuoteService, RetryPolicy, SnapshotService
 from farelake.sources.tables import literal_table, read_parquet
 from farelake.sources.warehouse import FACT_FARES, RAW_FARES, Warehouse
@@ -55,7 +56,9 @@ _OPTIONS = {
     "--deliveries": {"help": "Parquet table of delivered days: landed_at and the raw columns"},
     "--landing": {"help": "folder in which the service's responses are kept"},
     "--url": {"help": "address of the service"},
-    "--callers": {"type": int, "default": 1, "help": "tasks that call the service at once"},
+    "--callers": {"type": int, "default": 1, "help": "tasks that call the service at once; its rate limit decides"},
+    "--wave-calls": {"type": int, "default": Landing.wave_calls, "help": "calls whose answers land together"},
+    "--bookings": {"help": "Parquet table of booked and watched itineraries"},
     "--feed": {"type": int, "default": 1, "help": "id of this collecting installation"},
     "--origins": {"default": None, "help": "comma list of airports"},
     "--dests": {"default": None, "help": "comma list of airports"},
@@ -77,7 +80,7 @@ _OPTIONS = {
     "--output": {"default": None, "help": "new folder for the whole result; without it the first rows are shown"},
 }
 _WAREHOUSE = "--warehouse --raw-schema"
-_SERVICE = "--url --landing --callers --feed --bronze"
+_SERVICE = "--url --landing --callers --wave-calls --feed --bronze"
 _INBOX = "--inbox --state --files-per-batch"
 
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
@@ -126,7 +129,7 @@ def _collect(spark: SparkSession, args: Arguments) -> None:
     started = now.replace(microsecond=0)
     run = (_rising_id(now), args.feed, started.date(), started, args.origins, args.dests, args.days_ahead)
     runs = literal_table(spark, [run], ddl(TABLES["collector_runs"]))
-    responses = Landing(args.landing, args.callers).fetch_quotes(runs, service)
+    responses = Landing(args.landing, args.callers, args.wave_calls).fetch_quotes(runs, service)
     ingestion.collect_quotes(runs, responses, args.bronze, policy)
 
 
@@ -137,7 +140,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     now = datetime.now(UTC)
     request = (_rising_id(now), args.feed, now, None, args.start, args.days)
     requests = literal_table(spark, [request], ddl(TABLES["ingest_requests"]))
-    responses = Landing(args.landing, args.callers).fetch_snapshots(requests, service)
+    responses = Landing(args.landing, args.callers, args.wave_calls).fetch_snapshots(requests, service)
     outcome = ingestion.ingest_snapshots(requests, responses, args.bronze).requests.first()
     if outcome.resume_date:
         raise InputError(f"stopped by {outcome.stop_reason}; resume with --start {outcome.resume_date}")
@@ -163,8 +166,9 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
 
 @_command("inspect", "--bronze")
 def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the CSV files that have no rows, lack required columns or have ragged lines."""
-    return file_profiles.file_shapes(CsvFiles.read(spark, args.bronze)).where("NOT ok OR ragged_rows > 0")
+    """Show the CSV files that cannot be read, have no rows, lack required columns or have ragged lines."""
+    flawed = file_profiles.file_shapes(CsvFiles.read(spark, args.bronze)).where("NOT ok OR ragged_rows > 0")
+    return flawed.unionByName(unread_files(spark, args.bronze), allowMissingColumns=True)
 
 
 @_command("clean", "--bronze --silver")
@@ -219,11 +223,11 @@ def _redeliver(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("publish", f"--connections {_WAREHOUSE}")
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Copy the raw table to the SQL warehouse at the JDBC URL in FARELAKE_WAREHOUSE_URL, and prove the copy."""
+    """Publish the raw table and the marts to the SQL warehouse at the JDBC URL in FARELAKE_WAREHOUSE_URL."""
     if not (url := os.environ.get("FARELAKE_WAREHOUSE_URL")):
         raise InputError("FARELAKE_WAREHOUSE_URL is not set")
     database = SqlWarehouse(url, args.raw_schema, connections=args.connections)
-    loads.publish_raw(_warehouse(spark, args).read(RAW_FARES), database)
+    publishing.publish_warehouse(_warehouse(spark, args).read(RAW_FARES), database)
 
 
 @_command("build", _WAREHOUSE)
@@ -288,6 +292,13 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return job(_inbox(spark, args, table), args.state)
 
 
+@_command("alert", f"--bookings {_INBOX}")
+def _alert(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Match the raw fares that have arrived with the bookings' target prices."""
+    booked = read_parquet(spark, args.bookings)
+    return serving.serve_booking_alerts(_inbox(spark, args, "raw_fares"), booked, args.state)
+
+
 @_command("watch", "--bronze-jsonl --state --files-per-batch")
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count, per day, the JSON Lines files that have landed and their good and bad lines."""

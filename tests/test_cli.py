@@ -1,7 +1,7 @@
 import pytest
 
 from farelake.cli import main
-from tests.helpers import RAW_HEADER, data_files, fare, jan, rows, table, write_files
+from tests.helpers import RAW_HEADER, data_files, fare, jan, rows, table, utc, write_files
 
 
 @pytest.fixture
@@ -23,6 +23,29 @@ def test_the_jobs_run_one_after_another(run, tmp_path, capsys):
     assert "dim_route" in capsys.readouterr().out
 
 
+def test_every_way_of_loading_works_on_one_warehouse(spark, run, tmp_path):
+    landed = {f"{day}/fares.csv": f"{RAW_HEADER}\n2026-01-0{day},ATL,JFK,2026-02-14,{day},,,,\n" for day in (1, 2)}
+    write_files(tmp_path, landed)
+    table(spark, "fare_drops", [fare(2, 5, landed_at=utc(9))]).write.parquet(f"{tmp_path}/drops")
+
+    def prices_after(command):
+        assert run(f"{command} --warehouse {tmp_path}/warehouse") == 0
+        return sorted(price for (price,) in rows(spark.table("raw.fares"), "price_usd"))
+
+    def daily_run(price):
+        body = f'[{{"snapshot_date": "2026-01-01", "origin": "A", "dest": "B", "price_usd": {price}}}]'
+        answer = {"request_id": price, "feed_id": 1, "run_date": jan(3), "http_status": 200, "body": body}
+        table(spark, "snapshot_responses", [answer]).write.parquet(f"{tmp_path}/inbox", mode="append")
+        return f"run-daily --inbox {tmp_path}/inbox --state {tmp_path}/state --bronze {tmp_path}/bronze"
+
+    assert prices_after(f"run-bulk --bronze {tmp_path}/1") == [1]
+    assert prices_after(daily_run(3)) == [1, 3]
+    assert prices_after(f"load-strict --bronze {tmp_path}/2") == [1, 2, 3]
+    assert prices_after(f"redeliver --deliveries {tmp_path}/drops") == [1, 3, 5]
+    assert prices_after(daily_run(4)) == prices_after("build") == [1, 4, 5]
+    assert spark.table("marts.fact_fares").count() == 3
+
+
 def test_a_job_that_cannot_run_exits_with_one(run, tmp_path, monkeypatch):
     monkeypatch.delenv("FARELAKE_QUOTE_TOKEN", raising=False)
     assert run(f"collect --url https://quotes.example --landing {tmp_path} --bronze {tmp_path}") == 1
@@ -51,4 +74,4 @@ def test_landed_files_are_watched(spark, run, tmp_path):
     # The cut-off line is made up for the test.
     root = write_files(tmp_path / "bronze", {"feed_id=1/dt=2026-01-05/fares.jsonl": '{"price_usd": 9}\n{"pri\n'})
     assert run(f"watch --bronze-jsonl {root} --state {tmp_path}/state") == 0
-    assert rows(spark.read.parquet(f"{tmp_path}/state/landings")) == [(jan(5), 1, 1, 1, 0, 0)]
+    assert rows(spark.read.parquet(f"{tmp_path}/state/landings")) == [(1, 1, 1, 0, 0, jan(5))]

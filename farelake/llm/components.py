@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.shuffles import summary_for_join
+from farelake.operators.scaling import join_strategy
 from farelake.sources.scratch import stage
 
 
@@ -15,13 +16,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node's neighbours are only ever aggregated or joined, never gathered, so hubs of any degree are safe.
     Each pass is stored in shared storage.
     """
-    edges = _stored_downward(links)
+    edges, strategy = _stored_downward(links), None
     while True:
         both_ways = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         nodes = stage(both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
         if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges.withColumnRenamed("other", "root")
-        edges = _stored_downward(_small_star(_large_star(edges, nodes)))
+        # No pass adds a node, so one measurement bounds every table that has a row per node.
+        strategy = strategy or join_strategy(nodes)
+        edges = _stored_downward(_small_star(_large_star(edges, nodes.hint(strategy)), strategy))
 
 
 def _stored_downward(links: DataFrame) -> DataFrame:
@@ -37,8 +40,8 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.join(lowest, "other").select("node", F.col("lowest").alias("other"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, strategy: str) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    around = edges.join(summary_for_join(edges, ["node"], F.min("other").alias("least")), "node")
+    around = edges.join(summary_for_join(edges, ["node"], F.min("other").alias("least")).hint(strategy), "node")
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return around.select(moved.alias("node"), F.col("least").alias("other"))

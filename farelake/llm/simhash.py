@@ -127,9 +127,9 @@ def _bounded_buckets(distinct: DataFrame, ring: Ring, bucket_rows: int) -> DataF
     settled = []
     while True:
         crowded = stage(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows).select(*_BUCKET))
-        if crowded.isEmpty():
+        masks = [mask % 2**BITS for mask in crowded.agg(F.collect_set("mask")).first()[0]]
+        if not masks:
             return reduce(DataFrame.unionByName, settled, entries)
-        masks = [row.mask % 2**BITS for row in crowded.select("mask").distinct().collect()]
         finer = {mask: [mask | part for part in _split_bits(~mask, ring.max_distance + 1)] for mask in masks}
         choices = F.expr(f"map({', '.join(f'{_signed(mask)}L, {_mask_array(finer[mask])}' for mask in masks)})")
         crowded = hint_by_size(crowded)

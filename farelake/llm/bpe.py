@@ -136,12 +136,13 @@ class BpeCodec:
         return symbols, offsets
 
 
-def encode(documents: DataFrame, codec: BpeCodec) -> DataFrame:
+def encode(documents: DataFrame, codec: BpeCodec, slice_bytes: int = _SLICE_BYTES) -> DataFrame:
     """Every row with ``token_ids`` in the place of ``text``, which is encoded whole. There is no shuffle.
 
     No token is added, cut or padded. A null or empty text has no ids. Rows are independent, so repeated ones repeat.
+    One index serves ``slice_bytes`` of text: more meets each word less often, but takes some 20 times that in memory.
     """
-    return replace_column(documents, "text", "token_ids array<int>", lambda texts: [codec.encode(texts)], _SLICE_BYTES)
+    return replace_column(documents, "text", "token_ids array<int>", lambda texts: [codec.encode(texts)], slice_bytes)
 
 
 def decode(encoded: DataFrame, codec: BpeCodec) -> DataFrame:

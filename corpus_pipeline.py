@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in the place of each row's text; a null or empty one has no tokens."""
     configure(spark)
-    encoded = bpe.encode(docs, bpe.BpeCodec.from_file(tokenizer_path(CORPUS_TOKENIZER)))
+    # Small slices, since the earlier stages leave the executors' heaps at full size.
+    encoded = bpe.encode(docs, bpe.BpeCodec.from_file(tokenizer_path(CORPUS_TOKENIZER)), slice_bytes=5 * 2**20)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 

@@ -35,7 +35,7 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 
 def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> DataFrame:
-    """How each run's fetch of each route ends under the retry policy, with the ``body`` that it got.
+    """How each run's fetch of each route ends under the retry policy, with its ``body``, cut up as ``document``.
 
     Status 400 ends a fetch as ``invalid`` and status 200 with valid JSON as ``ok``. Anything else, a
     missing response too, is an error that is waited out; without attempts left the fetch has ``failed``.
@@ -47,11 +47,12 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
         responses.withColumn("body", F.when(status == 200, F.col("body")))
         .withColumn("attempt", F.row_number().over(Window.partitionBy(*FETCH_KEY).orderBy("response_id")))
         .where(F.col("attempt") <= policy.attempts)
-        .withColumn("kind", split_bodies(F.col("body"), _response()).kind)
+        .transform(_with_document)
     )
-    ends_fetch = (status == 400) | F.col("kind").isNotNull()
+    ends_fetch = (status == 400) | F.col("document.kind").isNotNull()
+    answer = F.struct("attempt", "response_id", "http_status", "body", "document")
     fetches = attempts.groupBy(*FETCH_KEY).agg(
-        F.min(F.when(ends_fetch, F.struct("attempt", "response_id", "http_status", "body"))).alias("ending"),
+        F.min_by(answer, F.when(ends_fetch, F.col("attempt"))).alias("ending"),
         F.collect_list(F.when(status == 429, F.col("attempt"))).alias("throttled"),
     )
     ending = F.col("ending")
@@ -62,12 +63,13 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy | None = None) -> D
         ending.response_id.alias("response_id"),
         _backoff_seconds(policy, ending.attempt, F.col("throttled")).alias("backoff_seconds"),
         ending.body.alias("body"),
+        ending.document.alias("document"),
     )
 
 
 def flatten_quotes(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every item of every successful response as a typed quote, with the collector's ``verdict`` on it."""
-    quotes = _typed_items(_parsed_with_terms(responses.where(F.col("http_status") == 200), runs))
+    quotes = _typed_items(_with_document(_with_terms(responses.where(F.col("http_status") == 200), runs)))
     return quotes.where(F.col("item_no").isNotNull()).select(
         "response_id", "item_no", "depart_date", "price_usd", "gate", "trip_class", "number_of_changes", "verdict"
     )
@@ -88,7 +90,7 @@ def route_quotes(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
         .when((success == "false") & has_no_data, "invalid")
         .otherwise("ok")
     )
-    quotes = _typed_items(_parsed_with_terms(outcomes, runs).withColumn("outcome", refined))
+    quotes = _typed_items(_with_terms(outcomes, runs).withColumn("outcome", refined))
     return quotes.select("run_id", "feed_id", "outcome", "item_no", "verdict", *BRONZE_FARE)
 
 
@@ -109,12 +111,14 @@ def run_summary(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     return runs.select("run_id").join(counts, "run_id", "left").fillna(0, list(RUN_COUNTS))
 
 
-def _parsed_with_terms(payloads: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the run's terms, and ``body`` cut up as ``document``."""
+def _with_terms(payloads: DataFrame, runs: DataFrame) -> DataFrame:
     horizon = F.coalesce("days_ahead", F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days")
     terms = runs.select("run_id", "feed_id", "snapshot_date", "scrape_ts", horizon)
-    document = split_bodies(F.col("body"), _response(), "data", ("success", "data"))
-    return payloads.join(hint_by_size(terms), "run_id").withColumn("document", document)
+    return payloads.join(hint_by_size(terms), "run_id")
+
+
+def _with_document(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("document", split_bodies(F.col("body"), _response(), "data", ("success", "data")))
 
 
 def _response() -> Column:

@@ -94,7 +94,7 @@ class Landing:
 
 def land_outcomes(responses: DataFrame, path: str, policy: RetryPolicy | None = None) -> DataFrame:
     """Store each fetch's outcome with the one body that it ended on, and return the stored table."""
-    return write_table(fetch_outcomes(responses, policy), path)
+    return write_table(fetch_outcomes(responses, policy).drop("document"), path)
 
 
 def _last_attempts(attempts: DataFrame, key: Sequence[str]) -> DataFrame:

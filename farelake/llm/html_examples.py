@@ -77,6 +77,8 @@ class _Layout:
     def page(self) -> str:
         if self._chance(0.06):
             return self._story(with_inserts=False)
+        if self._chance(0.08):
+            return self.random.choice(("", "<html><body>")) + self._some(_AROUND, 0.25, told=True)
         column = self._some(("menu", "advert"), 0.15) + self._article()
         column += self._some(("menu", "comments", "sidebar"), 0.35)
         column = self._box(self.random.choice(("wrapper", "main")), column) if self._chance(0.5) else column
@@ -84,7 +86,8 @@ class _Layout:
         middle = self._box("wrapper", middle) if self._chance(0.4) else middle
         body = self._some(("header", "menu"), 0.7) + self._some(("notice", "advert", "form"), 0.25) + middle
         body += self._some(("footer",), 0.8) + self._some(("notice",), 0.15)
-        return f"<html><body>{self._box('wrapper', body) if self._chance(0.3) else body}</body></html>"
+        body = self._box("wrapper", body) if self._chance(0.3) else body
+        return body if self._chance(0.1) else f"<html><body>{body}</body></html>"
 
     def _article(self) -> str:
         story = self._story(with_inserts=True)
@@ -122,8 +125,8 @@ class _Layout:
         }
         return self._own(*self.random.choice(list(extras.items())))
 
-    def _some(self, parts: Sequence[str], chance: float) -> str:
-        return "".join(self._part(part) for part in self.random.sample(parts, len(parts)) if self._chance(chance))
+    def _some(self, parts: Sequence[str], chance: float, told: bool = False) -> str:
+        return "".join(self._part(part, told) for part in self.random.sample(parts, len(parts)) if self._chance(chance))
 
     def _part(self, part: str, told: bool = False) -> str:
         heading = self._wrapped(("h2", "h3", "h4"), self._stock(part, 1, 4)) if self._chance(0.5) else ""

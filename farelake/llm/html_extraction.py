@@ -22,6 +22,7 @@ from farelake.llm.html_blocks import Block, split_blocks
 from farelake.llm.html_examples import ARTICLE_MARK, Example, labelled_by_markup, laid_out
 from farelake.llm.lstm import SequenceLabeller
 
+_CANDIDATES_PER_PAGE = 4
 _PATH_WORDS = 256
 _WORD_BUCKETS = 64
 _MEASURES = 8
@@ -77,12 +78,14 @@ def fit_labeller(
 ) -> BlockLabeller:
     """Train on a bounded sample of the ``html`` column, labelled by its own markup and set into random ``layouts``.
 
-    The sample is the ``sample_pages`` pages of at most ``sample_page_bytes`` that have the least hashes, so it
-    does not depend on partitioning. Without any such page the layouts are filled with placeholder text.
+    The sample is up to ``sample_pages`` distinct pages of at most ``sample_page_bytes``, those with the least hashes,
+    so it does not depend on partitioning. Without any such page the layouts are filled with placeholder text.
     """
-    fitting = pages.select("html").where(F.octet_length("html").between(1, sample_page_bytes))
-    drawn = fitting.orderBy(F.xxhash64(F.lit(seed), "html")).limit(sample_pages).collect()
-    sample = [split_blocks(html) for html in dict.fromkeys(row.html for row in drawn)]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "html"), 1) / 2.0**63
+    # Without a threshold, every partition would send a whole sample's worth of candidates.
+    in_reach = draw < _CANDIDATES_PER_PAGE * sample_pages / max(pages.count(), 1)
+    candidates = pages.select("html").where(F.octet_length("html").between(1, sample_page_bytes) & in_reach)
+    sample = [split_blocks(row.html) for row in candidates.distinct().orderBy(draw).limit(sample_pages).collect()]
     prose = [word for blocks in sample for block in blocks if not block.link_share for word in block.text.split()]
     random = Random(seed)
     made_up = [laid_out(prose or _FILLER, random) for _ in range(layouts)]

@@ -8,8 +8,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -60,8 +59,14 @@ class ChatTemplate:
     def _any_control(self) -> str:
         return "|".join(map(re.escape, self.controls))
 
+    @cached_property
+    def _escaped(self) -> re.Pattern:
+        """A backslash, or the first character of a control string."""
+        firsts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
+        return re.compile("|".join([r"\\", *firsts]))
+
     def escape(self, text: str) -> str:
-        return re.sub(rf"\\|(?={self._any_control}).", r"\g<0>\\", text, flags=re.DOTALL)
+        return self._escaped.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
@@ -125,7 +130,7 @@ class ChatFormat:
         """The rendered text, its token ids, and for each token whether it overlaps a text that bears loss."""
         formatted, spans = self.template.render(turns)
         encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
+        token_starts, token_ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
         learned = np.array([span for span, (role, _) in zip(spans, turns) if role in self.loss_roles]).reshape(-1, 3)
         starts, ends = learned[:, 0], learned[:, 2 if self.learn_to_stop else 1]
         # The first span that ends after a token starts is the only one that can overlap it.
@@ -134,9 +139,9 @@ class ChatFormat:
 
     def loss_text(self, token_ids: Sequence[int], loss_mask: Sequence[bool]) -> str:
         """What the masked tokens say, unescaped and without markers."""
-        by_mask = groupby(zip(token_ids, loss_mask), itemgetter(1))
-        runs = ([token for token, _ in run] for masked, run in by_mask if masked)
-        return "".join(self.template.unescape(self.tokenizer.decode(run)) for run in runs)
+        ids, runs = np.asarray(token_ids), np.flatnonzero(np.diff(loss_mask, prepend=False, append=False))
+        spelled = (self.tokenizer.decode(ids[start:end].tolist()) for start, end in runs.reshape(-1, 2))
+        return "".join(map(self.template.unescape, spelled))
 
 
 def format_conversations(turns: DataFrame, chat: ChatFormat) -> DataFrame:
@@ -166,7 +171,8 @@ def read_back(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
         for batch in bounded_slices(batches, "formatted"):
             conv_ids, texts, token_ids, masks = batch.columns
             turns = pa.array([chat.template.parse(text) for text in texts.to_pylist()], _TURNS)
-            loss = pa.array(list(map(chat.loss_text, token_ids.to_pylist(), masks.to_pylist())), pa.string())
+            arrays = ((row.values.to_numpy(zero_copy_only=False) for row in lists) for lists in (token_ids, masks))
+            loss = pa.array(map(chat.loss_text, *arrays), pa.string())
             yield pa.record_batch([conv_ids, texts, turns, loss], ["conv_id", "formatted", "turns", "loss_text"])
 
     rows = formatted.select(*kept.columns, "token_ids", "loss_mask")

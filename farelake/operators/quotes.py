@@ -118,7 +118,7 @@ def _with_terms(payloads: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("document", split_bodies(F.col("body"), _response(), "data", ("success", "data")))
+    return responses.withColumn("document", split_bodies(F.col("body"), "data", ("success", "data")))
 
 
 def _response() -> Column:

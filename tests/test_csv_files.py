@@ -72,7 +72,7 @@ def test_no_older_days_folder_is_listed_or_opened_for_the_newest(spark, tmp_path
     root = write_files(tmp_path, files)
     listed, entries = [], storage.entries
     monkeypatch.setattr(storage, "entries", lambda *arguments: listed.append(arguments[1]) or entries(*arguments))
-    newest = CsvFiles.read(spark, root, ["fares.csv"], newest_day_folders(spark, root, ["fares.csv"]))
+    newest = CsvFiles.read(spark, root, ["fares.csv"], newest_day_folders(spark, root, ["fares.csv"]).newest)
     (tmp_path / "a/dt=2026-01-01/fares.csv").unlink()
     assert not any(folder.endswith("dt=2026-01-01") for folder in listed)
     assert rows(newest.by_name(["n"]), "n") == [("2",)]

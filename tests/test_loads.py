@@ -8,7 +8,7 @@ from farelake.operators.deliveries import price_drift
 from farelake.plans import loads, marts
 from farelake.sources.day_table import DayTable
 from farelake.sources.tables import literal_table
-from farelake.sources.warehouse import RAW_FARES, STG_FARES
+from farelake.sources.warehouse import RAW_FARES, REFUSED_FILES, STG_FARES
 from tests.helpers import (
     RAW_HEADER,
     assert_same_rows,
@@ -57,6 +57,22 @@ def test_files_that_spark_cannot_read_are_reported_as_refused(warehouse, tmp_pat
     assert dict(rows(report.refusals, "file_path", "reason")).keys() == unread.keys()
 
 
+def test_the_daily_and_the_history_load_report_the_unread_files_of_their_days(warehouse, tmp_path):
+    old = dict.fromkeys(("_b/dt=2026-01-01/fares.csv", "_b/dt=2026-01-01/fares.jsonl"), "{}")
+    hidden = dict.fromkeys(("_b/dt=2026-01-02/fares.csv", ".c/dt=2026-01-03/fares.csv"), csv_file("hidden"))
+    recent = hidden | {"d/dt=2026-01-02/fares.csv": ""}
+    sound = {"a/dt=2026-01-02/fares.csv": csv_file("a"), "a/dt=2026-01-02/fares.jsonl": ""}
+    root = write_files(tmp_path / "bronze files", old | recent | sound)
+
+    report = loads.load_latest_snapshot(warehouse, root)
+    assert dict(rows(report.refusals, "file_path", "reason")).keys() == recent.keys()
+    assert rows(warehouse.read(RAW_FARES), "gate") == [("a",)]
+
+    loads.refresh_raw_history(warehouse, root, root)
+    assert dict(rows(warehouse.read(REFUSED_FILES), "file_path", "reason")).keys() == (old | recent).keys()
+    assert rows(warehouse.read(RAW_FARES), "gate") == [("a",)]
+
+
 def test_a_strict_load_needs_a_path(warehouse):
     with pytest.raises(InputError):
         loads.load_csv_strict(warehouse, "")

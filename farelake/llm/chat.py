@@ -8,17 +8,15 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from farelake.llm.batches import bounded_slices, replace_column
 from farelake.llm.columns import or_empty
+from farelake.llm.offset_tokenizers import OffsetTokenizer, read_tokenizer
 from farelake.operators.scaling import spread_by
 
 Turn = tuple[str, str]
@@ -105,42 +103,32 @@ class ChatFormat:
     The loss falls on the texts of ``loss_roles``, and with ``learn_to_stop`` also on the markers that close them.
     """
 
-    tokenizer_json: str
+    tokenizer: OffsetTokenizer
     template: ChatTemplate
     loss_roles: tuple[str, ...] = ("assistant",)
     learn_to_stop: bool = False
 
     @classmethod
     def from_file(cls, path: str, template: ChatTemplate = ChatTemplate(), **options) -> "ChatFormat":
-        """Read a ``tokenizers`` file where the job is started. Reading back needs one that loses no text."""
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        special = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        template = replace(template, reserved=template.reserved + special)
-        tokenizer.add_special_tokens(template.controls)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.post_processor = None
-        return cls(tokenizer.to_str(), template, **options)
+        """Read a tokenizer's file where the job is started. Reading back needs one that loses no text."""
+        tokenizer = read_tokenizer(path)
+        template = replace(template, reserved=template.reserved + tokenizer.special_tokens)
+        return cls(replace(tokenizer, controls=tuple(template.controls)), template, **options)
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.tokenizer_json)
-
-    def encode(self, turns: Sequence[Turn]) -> tuple[str, list[int], np.ndarray]:
+    def encode(self, turns: Sequence[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
         """The rendered text, its token ids, and for each token whether it overlaps a text that bears loss."""
         formatted, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
+        tokens = self.tokenizer.encode(formatted)
         learned = np.array([span for span, (role, _) in zip(spans, turns) if role in self.loss_roles]).reshape(-1, 3)
         starts, ends = learned[:, 0], learned[:, 2 if self.learn_to_stop else 1]
         # The first span that ends after a token starts is the only one that can overlap it.
-        nearest = ends.searchsorted(token_starts, "right")
-        return formatted, encoding.ids, np.append(starts, len(formatted))[nearest] < token_ends
+        nearest = ends.searchsorted(tokens.starts, "right")
+        return formatted, tokens.ids, np.append(starts, len(formatted))[nearest] < tokens.ends
 
     def loss_text(self, token_ids: Sequence[int], loss_mask: Sequence[bool]) -> str:
         """What the masked tokens say, unescaped and without markers."""
         ids, runs = np.asarray(token_ids), np.flatnonzero(np.diff(loss_mask, prepend=False, append=False))
-        spelled = (self.tokenizer.decode(ids[start:end].tolist()) for start, end in runs.reshape(-1, 2))
+        spelled = (self.tokenizer.decode(ids[start:end]) for start, end in runs.reshape(-1, 2))
         return "".join(map(self.template.unescape, spelled))
 
 
@@ -157,7 +145,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat) -> DataFrame:
 
     def encoded(batch: pa.Array) -> list[pa.Array]:
         results = [chat.encode([(each["role"], each["text"]) for each in rows]) for rows in batch.to_pylist()]
-        return list(map(pa.array, zip(*results), (pa.string(), pa.list_(pa.int32()), pa.list_(pa.bool_()))))
+        texts, ids, masks = zip(*results)
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, np.concatenate(values)) for values in (ids, masks))
+        return [pa.array(texts, pa.string()), *lists]
 
     results = "formatted string, token_ids array<int>, loss_mask array<boolean>"
     return replace_column(conversations, "turns", results, encoded, _TURNS_AT_ONCE)

@@ -32,7 +32,7 @@ TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 CORPUS_TOKENIZER = "word_bpe_49k.json"
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = [
     ("net", "/", url_filters.BLOCK),

@@ -2,6 +2,8 @@ from dataclasses import replace
 from functools import cache
 from hashlib import sha256
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,11 +16,14 @@ from tests.llm.helpers import prose, with_extras
 FRAGMENTS = [*chat.ChatTemplate().controls, "<|endoftext|>", "\\", "<", "[", "/s>", "INST]", " ", "\n", "😀"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=6).map("".join)
 TURNS = st.lists(st.tuples(st.sampled_from(["system", "user", "assistant"]) | TEXTS, TEXTS), min_size=1, max_size=5)
+# One vocabulary in both formats; ids from this one on are special tokens.
+FILES, ORDINARY_IDS = (queries.CHAT_TOKENIZER, "byte_bpe_50k.json"), 50_256
+either_format = pytest.mark.parametrize("file", FILES)
 
 
 @cache
-def chat_format():
-    return chat.ChatFormat.from_file(queries.tokenizer_path(queries.CHAT_TOKENIZER))
+def chat_format(file=queries.CHAT_TOKENIZER):
+    return chat.ChatFormat.from_file(queries.tokenizer_path(file))
 
 
 def digests(conv_id, turns):
@@ -27,20 +32,47 @@ def digests(conv_id, turns):
     return conv_id, len(turns), sha256(spelled.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
 
 
+@either_format
 @settings(max_examples=300, deadline=None)
 @given(TURNS)
-def test_any_turns_can_be_read_back_and_the_mask_covers_exactly_the_assistants_texts(turns):
-    formatted, ids, mask = chat_format().encode(turns)
-    assert chat_format().template.parse(formatted) == turns
-    assert chat_format().tokenizer.decode(ids, skip_special_tokens=False) == formatted
-    assert chat_format().loss_text(ids, mask) == "".join(text for role, text in turns if role == "assistant")
+def test_any_turns_can_be_read_back_and_the_mask_covers_exactly_the_assistants_texts(file, turns):
+    formatted, ids, mask = chat_format(file).encode(turns)
+    assert chat_format(file).template.parse(formatted) == turns
+    assert chat_format(file).tokenizer.decode(ids, skip_special_tokens=False) == formatted
+    assert chat_format(file).loss_text(ids, mask) == "".join(text for role, text in turns if role == "assistant")
 
 
-def test_the_closing_marker_bears_loss_only_on_request():
-    turns = [("user", "Hi"), ("assistant", "Hello"), ("user", "Bye")]
+@settings(max_examples=300, deadline=None)
+@given(TURNS)
+def test_offsets_from_ranks_equal_those_of_the_tokenizers_library(turns):
+    formatted, _ = chat_format(FILES[1]).template.render(turns)
+    found, wanted = (chat_format(file).tokenizer.encode(formatted) for file in FILES)
+    assert np.array_equal(found.ids.clip(max=ORDINARY_IDS), wanted.ids.clip(max=ORDINARY_IDS))
+    assert np.array_equal(found[1:], wanted[1:])
+
+
+@pytest.mark.parametrize("character", " \na")
+def test_a_run_of_over_a_million_equal_characters_is_encoded_whole(character):
+    text = character * 1_100_000 + "end"
+    _, ids, mask = chat_format().encode([("assistant", text)])
+    assert chat_format().loss_text(ids, mask) == text
+
+
+@either_format
+def test_the_closing_marker_bears_loss_only_on_request(file):
+    turns, tokenizer = [("user", "Hi"), ("assistant", "Hello"), ("user", "Bye")], chat_format(file).tokenizer
     for learn_to_stop, wanted in ((False, ["Hello"]), (True, ["Hello", "</s>"])):
-        _, ids, mask = replace(chat_format(), learn_to_stop=learn_to_stop).encode(turns)
-        assert [chat_format().tokenizer.id_to_token(token) for token, masked in zip(ids, mask) if masked] == wanted
+        _, ids, mask = replace(chat_format(file), learn_to_stop=learn_to_stop).encode(turns)
+        assert [tokenizer.decode(token, skip_special_tokens=False) for token in ids[mask, None]] == wanted
+        assert chat_format(file).loss_text(ids, mask) == "Hello"
+
+
+@either_format
+def test_tasks_give_the_tokens_and_masks_of_a_format_that_was_used_before(spark, file):
+    turns = [("user", "Hi"), ("assistant", "Hello 😀")]
+    formatted, ids, mask = chat_format(file).encode(turns)
+    table = literal_table(spark, [(1, at, *said) for at, said in enumerate(turns)], queries.TABLES["conversations"])
+    assert rows(chat.format_conversations(table, chat_format(file))) == [(1, formatted, ids.tolist(), mask.tolist())]
 
 
 def test_odd_and_very_long_conversations_have_their_stated_results(spark):

@@ -9,7 +9,8 @@ has an *anchor*, a hash that equal windows share (see ``anchors``):
 3. A shard confirms word for word which passages recur, compiles them into an automaton, and passes its stretches
    through it to locate every occurrence.
 
-Hashes only route the text, so a collision costs work but never changes a result.
+Anchors only route the text, so a collision costs work but never changes a result. Documents with one SHA-256 are
+streamed as one, the earliest, so a group of copies weighs on the shards no more than a single document does.
 """
 
 from collections import Counter
@@ -25,10 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.anchors import Stretches
-from farelake.llm.batches import bounded_slices, replace_column, run_starts, whole_groups
+from farelake.llm.batches import bounded_slices, run_starts, whole_groups
 from farelake.llm.columns import SPACE, SPANS, WORD, let, outside_spans, pack, unpack, word_count, words
 from farelake.llm.shuffles import summary_for_join
 from farelake.operators.scaling import spread_by
+from farelake.sources.scratch import stage
 
 _SLICE_BYTES = 2**18
 _SHARD_STRETCHES = 256
@@ -55,8 +57,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, group_rows:
     if window < 1 or group_rows < 1:
         raise ValueError("window and group_rows must be at least 1")
     packed = pack(documents, doc_id=F.col("doc_id").cast("bigint"))
-    named = packed.where(F.col("doc_id").isNotNull())
-    marked = named.join(_recurring_anchors(named, window, group_rows), "doc_id")
+    named = _with_copies_marked(packed.where(F.col("doc_id").isNotNull()))
+    distinct = named.where(~F.col("is_copy")).drop("is_copy")
+    marked = distinct.join(_recurring_anchors(distinct, window, group_rows), "doc_id")
     hot = marked.withColumn("anchors", F.filter("anchors", lambda each: each.salts > 1)).where(F.size("anchors") > 0)
     stretches = _stretches(marked, window).unionByName(_lent_originals(_stretches(hot, window), window))
     shards = spread_by(stretches, *_GROUP).sortWithinPartitions(*_GROUP)
@@ -66,29 +69,49 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, group_rows:
     text, unnamed = F.col("row.text"), packed.where(F.col("doc_id").isNull())
     rows = named.join(found, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
     own = let(F.xxhash64(text), lambda digest: F.filter("found", lambda span: span.digest == digest))
-    rows = rows.select("row", own.alias("found")).select("row", _merged(F.col("found")).alias("spans"))
-    spans = F.col("spans")
+    n_words, spans = F.col("n_words"), F.col("spans")
+    whole = F.when(F.col("is_copy") & (n_words >= window), F.array(F.struct(F.lit(0), n_words)).cast(SPANS))
+    rows = rows.select("row", "is_copy", own.alias("found"), word_count(text).alias("n_words"))
+    rows = rows.withColumn("spans", F.coalesce(whole, _merged(F.col("found"))))
     kept = F.array_join(outside_spans(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), spans), "")
     return unpack(
         rows,
         text=F.when(F.size(spans) > 0, F.concat(F.regexp_extract(text, f"^{SPACE}*", 0), kept)).otherwise(text),
-        n_words=word_count(text),
+        n_words=n_words,
         n_removed=F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start),
         removed_spans=spans,
     )
 
 
-def _recurring_anchors(named: DataFrame, window: int, group_rows: int) -> DataFrame:
+def _with_copies_marked(named: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether a smaller id has the same text.
+
+    The texts are shuffled here, by id alone and with all their columns, so that every later step shares that shuffle.
+    """
+    hashes = F.xxhash64("row.text").alias("digest"), F.unhex(F.sha2("row.text", 256)).alias("content")
+    texts = stage(named.select("doc_id", *hashes))
+    earliest = summary_for_join(texts, ["content"], F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+    later = texts.join(earliest.where(F.col("count") > 1), "content").where(F.col("doc_id") > F.col("first_id"))
+    copied = later.groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
+    is_copy = F.coalesce(F.array_contains("copied", F.xxhash64("row.text")), F.lit(False))
+    return named.join(copied.hint("shuffle_hash"), "doc_id", "left").select(*named.columns, is_copy.alias("is_copy"))
+
+
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with_texts = (batch.append_column("text", batch.column("row").field("text")) for batch in batches)
+    return bounded_slices(with_texts, "text", _SLICE_BYTES)
+
+
+def _recurring_anchors(distinct: DataFrame, window: int, group_rows: int) -> DataFrame:
     """Per id, those of its ``anchors`` that occur more than once, each with the number of ``salts`` it needs."""
 
-    def occurrences(texts: pa.Array) -> list[pa.Array]:
-        stretches = Stretches.of(texts, window)
-        rows, anchors = (np.repeat(values, 1 + stretches.periodic) for values in (stretches.rows, stretches.anchors))
-        return [pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)).astype(np.int32), anchors)]
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _text_slices(batches):
+            found = Stretches.of(batch.column("text"), window)
+            rows, anchors = (np.repeat(values, 1 + found.periodic) for values in (found.rows, found.anchors))
+            yield pa.record_batch([batch.column("doc_id").take(rows), anchors], ["doc_id", "anchor"])
 
-    texts = named.select("doc_id", "row.text")
-    listed = replace_column(texts, "text", "anchors array<bigint>", occurrences, _SLICE_BYTES)
-    anchors = listed.select("doc_id", F.explode("anchors").alias("anchor"))
+    anchors = distinct.mapInArrow(occurrences, "doc_id bigint, anchor bigint")
     recurring = summary_for_join(anchors, ["anchor"], F.count("*").alias("count")).where(F.col("count") > 1)
     salts = F.ceil(F.col("count") / group_rows).cast("int").alias("salts")
     return (
@@ -105,8 +128,7 @@ def _stretches(marked: DataFrame, window: int) -> DataFrame:
 
 
 def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    with_texts = (batch.append_column("text", batch.column("row").field("text")) for batch in batches)
-    for batch in bounded_slices(with_texts, "text", _SLICE_BYTES):
+    for batch in _text_slices(batches):
         stretches, listed = Stretches.of(batch.column("text"), window), batch.column("anchors").flatten()
         entries = pc.index_in(stretches.anchors, listed.field("anchor"))
         chosen = entries.is_valid().to_numpy(zero_copy_only=False)

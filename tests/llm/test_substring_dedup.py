@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from farelake.llm.anchors import Stretches
 from farelake.llm.substring_dedup import remove_repeated_passages
+from farelake.sources.scratch import stage
 from tests.helpers import assert_same_rows, rows
 from tests.llm.helpers import assert_extras_kept, documents, prose, with_extras, words_of
 
@@ -58,6 +60,26 @@ def test_a_passage_in_most_documents_copies_and_a_long_periodic_text_are_cut_exa
     assert_as_brute_force(spark, list(enumerate(texts)), 20, group_rows=25)
 
 
+def test_copies_lose_every_word_unless_they_are_shorter_than_a_window(spark):
+    text = prose("copied", 30)
+    texts = [text, text.replace(" ", "\n"), f"{text} more", prose("just enough", 20), prose("short", 19), "", None] * 3
+    assert_as_brute_force(spark, list(zip(Random(0).sample(range(99), len(texts)), texts)), 20)
+
+
+def test_of_two_texts_under_one_id_only_the_copied_one_goes(spark):
+    texts = [(1, "a b c"), (2, "a b c"), (2, "a b c"), (2, "x y z")]
+    result = remove_repeated_passages(documents(spark, texts), window=3)
+    assert_same_rows(result.select("doc_id", "text"), [(1, "a b c"), (2, ""), (2, ""), (2, "x y z")])
+
+
+def test_whole_texts_are_shuffled_once(spark):
+    result = remove_repeated_passages(stage(documents(spark, enumerate([prose(0, 30), prose(0, 40)] * 2))))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"ReusedExchange \[row#.*plan_id=(\d+)|plan_id=(\d+)\]\n.*Project \[.* AS row#", plan)
+    assert len(shuffles) > 1 and len(set(map("".join, shuffles))) == 1
+
+
 def test_odd_rows_have_their_stated_results_and_the_rest_of_a_text_keeps_its_layout(spark):
     texts = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ta b c\n\ny\nz "), (3, None), (4, ""), (5, "a b")]
     extras = ("row", "anchors", "found", "spans", "digest", "start")

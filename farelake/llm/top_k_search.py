@@ -1,7 +1,8 @@
 """Exact top-k inner-product search with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-A vector's components are the weights of its terms. The candidates are dealt into shards and the queries into
-groups, both of bounded size, and one task searches one shard for one group.
+A vector's components are the weights of its terms. The candidates are cut into shards and the queries into
+groups, both ranges of ids of bounded size, and one task searches one shard for one group. Bounds are tight, and
+blocks skipped, as far as neighbouring ids have similar vectors.
 """
 
 from dataclasses import dataclass
@@ -13,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.llm.shuffles import number_in_order
 from farelake.operators.scaling import spread_by
-from farelake.sources.scratch import stage
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _LONG = np.iinfo(np.int64)
@@ -94,10 +95,10 @@ def top_k(
     """
     if min(k, block_rows, shard_rows, group_rows) < 1:
         raise ValueError("k and the sizes of blocks, shards and groups must be at least 1")
-    candidates, shards = _dealt(candidates, "shard", shard_rows)
-    queries, groups = _dealt(queries, "group", group_rows)
+    candidates, shards = id_ranges(candidates, "shard", shard_rows)
+    queries, groups = id_ranges(queries, "group", group_rows)
     tiles = [
-        spread_by(rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))), "shard", "group")
+        spread_by(rows.withColumn(other, F.explode(F.expr(f"sequence(0L, {count - 1}L)"))), "shard", "group")
         for rows, other, count in ((candidates, "group", groups), (queries, "shard", shards))
     ]
     paired = tiles[0].groupBy("shard", "group").cogroup(tiles[1].groupBy("shard", "group"))
@@ -108,13 +109,12 @@ def top_k(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """The usable rows, stored, each with its part among as many as keep them near ``size`` rows; and that number."""
+def id_ranges(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """The usable rows, stored, each with the number of its range of ``size`` successive ids; and how many there are."""
     usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda weight: weight.isNotNull()))
     one_each = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("vector").alias("vector"))
-    stored = stage(one_each)
-    parts = stored.count() // size + 1
-    return stored.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(parts))), parts
+    stored, count = number_in_order(one_each, ["vec_id"], name)
+    return stored.withColumn(name, F.expr(f"({name} - 1) div {size}")), max(-(-count // size), 1)
 
 
 def _search_tile(shard: pa.Table, group: pa.Table, k: int, block_rows: int) -> pa.Table:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from farelake.llm.top_k_search import BlockIndex, quantize, top_k
+from farelake.llm.top_k_search import BlockIndex, id_ranges, quantize, top_k
 from farelake.sources.tables import literal_table
 from tests.helpers import assert_same_rows, rows
 from tests.llm.helpers import with_extras
@@ -33,6 +33,13 @@ def test_blocks_whose_bound_is_below_the_kth_score_are_never_scored():
     assert scored <= 5
 
 
+def test_shards_are_full_ranges_of_ids_however_the_ids_are_spread(spark):
+    ids = [-(2**62), *range(20), *range(10**6, 10**6 + 9000, 1000), 2**62]
+    sharded, count = id_ranges(vectors(spark, [(key, [1]) for key in ids * 2]).repartition(3), "shard", 10)
+    assert count == 4
+    assert_same_rows(sharded.select("vec_id", "shard"), [(key, place // 10) for place, key in enumerate(ids)])
+
+
 def test_odd_rows_have_their_stated_results(spark):
     usable = [(1, [2**30, 1]), (2, [2**30 + 1, 1]), (3, [5]), (4, []), (5, [-1] * 20_000)]
     unusable = [(None, [9, 9]), (6, None), (7, [9, None]), (3, [4]), (3, [5])]

@@ -1,3 +1,4 @@
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -38,6 +39,23 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert_extras_kept(encoded, *EXTRAS)
 
 
+@pytest.mark.parametrize(
+    ("apply", "dropped"),
+    [
+        (corpus_pipeline.dedup_lines, {6}),
+        (corpus_pipeline.dedup_near_copies, {2, 3, 6}),
+        (corpus_pipeline.mix_sources, set()),
+        (corpus_pipeline.encode_tokens, set()),
+    ],
+)
+def test_later_stages_handle_the_odd_rows_that_earlier_ones_would_have_dropped(spark, apply, dropped):
+    tied = prose("tied", 60)
+    texts = [(1, None), (2, ""), (3, " \n"), (None, None), (4, prose(4, 20_000)), (5, tied), (5, tied), (6, tied)]
+    result = stage(apply(spark, corpus(spark, texts), ""))
+    assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id, _ in texts if doc_id not in dropped])
+    assert_extras_kept(result, *EXTRAS)
+
+
 def test_an_empty_folder_of_documents_runs_through(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))

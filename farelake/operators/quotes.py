@@ -17,15 +17,14 @@ DEFAULT_HORIZON_DAYS = 150
 FETCH_KEY = ("run_id", *ROUTE)
 RUN_COUNTS = ("routes", "rows_written", "invalid_pairs", "failed_routes")
 
-_ITEM_TYPE = variants.object_type(
-    {
-        "depart_date": variants.ONLY_STRING,
-        "value": variants.ANY_TEXT,
-        "gate": variants.ONLY_STRING,
-        "trip_class": "variant",
-        "number_of_changes": "variant",
-    }
-)
+_ITEM_FIELDS = {
+    "depart_date": variants.ONLY_STRING,
+    "value": variants.ANY_TEXT,
+    "gate": variants.ONLY_STRING,
+    "trip_class": "variant",
+    "number_of_changes": "variant",
+}
+_ITEM_TYPE = variants.object_type(_ITEM_FIELDS)
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
@@ -118,7 +117,8 @@ def _with_terms(payloads: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("document", split_bodies(F.col("body"), "data", ("success", "data")))
+    document = split_bodies(F.col("body"), "data", members=("success", "data"), fields=list(_ITEM_FIELDS))
+    return responses.withColumn("document", document)
 
 
 def _response() -> Column:

@@ -92,11 +92,14 @@ def top_k(
     smaller id, and with fewer candidates it gets them all. Rows with a null id, vector or component take no part.
     Of rows that share an id, the greatest vector stands for it. Terms beyond a vector's end weigh nothing. Scores
     are exact, and one beyond the range of a long is reported as the nearest long.
+
+    Shards are smaller than ``shard_rows`` where that many would leave shuffle partitions without work.
     """
     if min(k, block_rows, shard_rows, group_rows) < 1:
         raise ValueError("k and the sizes of blocks, shards and groups must be at least 1")
-    candidates, shards = id_ranges(candidates, "shard", shard_rows)
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     queries, groups = id_ranges(queries, "group", group_rows)
+    candidates, shards = id_ranges(candidates, "shard", shard_rows, wanted=-(-partitions // groups))
     tiles = [
         spread_by(rows.withColumn(other, F.explode(F.expr(f"sequence(0L, {count - 1}L)"))), "shard", "group")
         for rows, other, count in ((candidates, "group", groups), (queries, "shard", shards))
@@ -109,11 +112,15 @@ def top_k(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def id_ranges(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """The usable rows, stored, each with the number of its range of ``size`` successive ids; and how many there are."""
+def id_ranges(rows: DataFrame, name: str, size: int, wanted: int = 1) -> tuple[DataFrame, int]:
+    """The usable rows, stored, each with the number of its range of successive ids; and how many ranges there are.
+
+    A range has ``size`` ids, or fewer if it takes that to make about ``wanted`` ranges.
+    """
     usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda weight: weight.isNotNull()))
     one_each = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("vector").alias("vector"))
     stored, count = number_in_order(one_each, ["vec_id"], name)
+    size = max(min(size, -(-count // wanted)), 1)
     return stored.withColumn(name, F.expr(f"({name} - 1) div {size}")), max(-(-count // size), 1)
 
 

@@ -40,6 +40,11 @@ def test_shards_are_full_ranges_of_ids_however_the_ids_are_spread(spark):
     assert_same_rows(sharded.select("vec_id", "shard"), [(key, place // 10) for place, key in enumerate(ids)])
 
 
+def test_shards_shrink_to_give_every_task_work_but_never_outgrow_their_bound(spark):
+    table = vectors(spark, [(key, [1]) for key in range(40)])
+    assert [id_ranges(table, "shard", 10, wanted)[1] for wanted in (2, 8, 100)] == [4, 8, 40]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     usable = [(1, [2**30, 1]), (2, [2**30 + 1, 1]), (3, [5]), (4, []), (5, [-1] * 20_000)]
     unusable = [(None, [9, 9]), (6, None), (7, [9, None]), (3, [4]), (3, [5])]

@@ -14,12 +14,12 @@ from farelake.operators.scaling import hint_by_size, settle
 from farelake.sources.scratch import stage
 
 
-def remove_repeated_runs(documents: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
+def remove_repeated_runs(documents: DataFrame, min_lines: int = 1, min_chars: int = 200) -> DataFrame:
     """Delete every run of lines that also starts earlier: in a smaller ``doc_id``, or higher up in the same text.
 
-    A run counts once it has ``min_lines`` lines or ``min_chars`` characters, so a short line that recurs on its
-    own stays. Lines end at line feeds and are compared by a 128-bit hash. Blank lines are not compared, and go
-    only from inside a deleted run. Runs are judged on the input, not on what is left of it.
+    A run counts once it has ``min_lines`` lines or ``min_chars`` characters, so by default every later copy of a
+    line goes, however short. Lines end at line feeds and are compared by a 128-bit hash. Blank lines are not
+    compared, and go only from inside a deleted run. Runs are judged on the input, not on what is left of it.
 
     Returns every row with the remaining ``text``, ``n_lines`` as it came, ``n_removed_lines`` and
     ``removed_runs``, the maximal deleted runs as zero-based lines from ``start`` up to but without ``end``.
@@ -37,7 +37,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 2, min_chars: in
     )
 
 
-def drop_repeated_runs(documents: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
+def drop_repeated_runs(documents: DataFrame, min_lines: int = 1, min_chars: int = 200) -> DataFrame:
     """The documents after ``remove_repeated_runs``, in their own columns, less those that it left without a word."""
     text, runs = F.col("row.text"), F.col("runs")
     cut = _with_later_runs(documents, min_lines, min_chars).withColumn("text", _without_runs(text, runs))
@@ -128,12 +128,12 @@ def _later_copies(array: SuffixArray, sequences: DataFrame, min_lines: int) -> D
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
-    """Per sequence, its overlapping copies merged into ``copied`` spans."""
+    """Per sequence, its overlapping and adjoining copies merged into ``copied`` spans."""
     along = Window.partitionBy("sequence").orderBy("position")
     end = F.col("position") + F.col("length")
     reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        copies.withColumn("opening", F.when(F.col("position") >= F.zeroifnull(reached), F.col("position")))
+        copies.withColumn("opening", F.when(reached.isNull() | (F.col("position") > reached), F.col("position")))
         .withColumn("start", F.max("opening").over(along))
         .groupBy("sequence", "start")
         .agg(F.max(end).alias("end"))

@@ -1,6 +1,8 @@
 from itertools import takewhile
 from random import Random
 
+import corpus_pipeline
+from farelake.llm import queries
 from farelake.llm.line_dedup import drop_repeated_runs, remove_repeated_runs
 from farelake.llm.suffix_array import build_suffix_array
 from farelake.sources.tables import literal_table
@@ -48,13 +50,24 @@ def test_later_runs_go_as_brute_force_says_even_among_many_copies(spark, assert_
     assert_native(result)
 
 
+def test_a_short_line_keeps_only_its_first_copy_and_adjoining_copies_are_one_run(spark, tmp_path):
+    texts = [(1, "a\none\nb"), (2, "two\na"), (3, "b\n\na\nthree"), (4, "c\nfour\nc"), (5, "b")]
+    table = documents(spark, texts)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    left = [(1, "a\none\nb"), (2, "two"), (3, "three"), (4, "c\nfour")]
+    found = sorted(queries.repeated_line_runs(spark, str(tmp_path)).collect())
+    assert [(row.doc_id, row.text) for row in found] == [*left, (5, "")]
+    assert [row.removed_runs for row in found] == [[], [(1, 2)], [(0, 3)], [(2, 3)], [(0, 1)]]
+    assert_same_rows(corpus_pipeline.dedup_lines(spark, table, "").select("doc_id", "text"), left)
+
+
 def test_odd_and_very_long_rows_have_their_stated_results(spark):
     long = "\n".join(f"line {number}" for number in range(30_000))
-    untouched = [(1, "a\nb"), (1, "a\nb"), (None, "a\nb"), (4, None), (5, ""), (6, "a\nalone")]
-    texts = [*untouched, (2, "a\n\nb\n"), (3, f"{long}\na\nb\nend")]
+    untouched = [(1, "a\nb"), (1, "a\nb"), (None, "a\nb"), (4, None), (5, "")]
+    texts = [*untouched, (2, "a\n\nb\n"), (3, f"{long}\na\nb\nend"), (6, "a\nalone")]
     extras = ("row", "document", "runs", "line", "position")
     result = drop_repeated_runs(with_extras(documents(spark, texts), *extras))
-    assert_same_rows(result.select("doc_id", "text"), [*untouched, (3, f"{long}\nend")])
+    assert_same_rows(result.select("doc_id", "text"), [*untouched, (3, f"{long}\nend"), (6, "alone")])
     assert_extras_kept(result, *extras)
 
 

@@ -49,7 +49,7 @@ class QualityRules:
     repeated five-word windows. Otherwise it is an outlier beyond ``max_distance`` from the robust centre of its
     language and source. The shares of a short text vary more by chance, so its squared distance is scaled by
     ``n_words / (n_words + noise_words)``. A source with fewer than ``min_group`` documents in a language is judged
-    against that whole language, and a language with fewer has no outliers.
+    against that whole language, and a language with fewer against all documents, however few those are.
     """
 
     min_words: int = 10
@@ -89,8 +89,8 @@ def judge_quality(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     """Add ``base_failed``, ``distance`` and ``kept`` to rows that have ``lang``, ``source`` and ``text_statistics``.
 
     The estimates rest on all rows that pass the base rules, repeated ones as often as they come. A null language
-    or source is a value like any other, and ids play no part. ``distance`` is null where the base rules fail or
-    there is no estimate. The rows are stored once, so drop the text first if it is not needed afterwards.
+    or source is a value like any other, and ids play no part. ``distance`` is null where the base rules fail.
+    The rows are stored once, so drop the text first if it is not needed afterwards.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < max(rules.min_words, 1)) | too_repetitive
@@ -108,7 +108,7 @@ def judge_quality(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     chosen = stage(scopes.where("judges").join(models, "scope"))
     scored = scatter.with_distance(rows.join(hint_by_size(chosen), "group", "left"))
     distance = F.col("distance") * F.sqrt(F.try_divide("row.n_words", F.col("row.n_words") + rules.noise_words))
-    kept = ~F.col("base_failed") & F.coalesce(distance <= rules.max_distance, F.lit(True))
+    kept = F.coalesce(distance <= rules.max_distance, F.lit(False))
     return unpack(scored, base_failed=F.col("base_failed"), distance=distance, kept=kept)
 
 
@@ -120,17 +120,21 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
 
 def _scopes(points: DataFrame, min_group: int) -> DataFrame:
     """For each ``group``, every ``scope`` whose estimate it enters, and whether that estimate ``judges`` it."""
-    groups = points.groupBy("group").count().withColumn("language", F.struct("group.lang"))
+    groups = stage(points.groupBy("group").count()).withColumn("language", F.struct("group.lang"))
     languages = groups.groupBy("language").agg(F.sum("count").alias("total"), F.min("count").alias("smallest"))
-    large = F.col("count") >= min_group
-    pooled = (F.col("total") >= min_group) & (F.col("smallest") < min_group)
+    large, common = F.col("count") >= min_group, F.col("total") >= min_group
+    any_rare = not languages.where(~common).isEmpty()
 
-    def scope(whole_language: bool, judges: Column) -> Column:
-        name = F.struct("language", F.when(F.lit(not whole_language), F.col("group")).alias("group"))
+    def scope(judges: Column, *shared: str) -> Column:
+        name = F.struct(*(F.when(F.lit(part in shared), F.col(part)).alias(part) for part in ("language", "group")))
         return F.struct(name.alias("scope"), judges.alias("judges"))
 
-    entered = F.array_compact(F.array(F.when(large, scope(False, large)), F.when(pooled, scope(True, ~large))))
-    return stage(groups.join(languages, "language").select("group", F.inline(entered)))
+    entered = F.array(
+        F.when(large, scope(large, "language", "group")),
+        F.when(common & (F.col("smallest") < min_group), scope(~large, "language")),
+        F.when(F.lit(any_rare), scope(~common)),
+    )
+    return stage(groups.join(languages, "language").select("group", F.inline(F.array_compact(entered))))
 
 
 def _window_keys(hashes: Column) -> Column:

@@ -60,8 +60,9 @@ def test_junk_goes_and_clean_text_stays_by_the_standard_of_its_own_group(spark,
     staying = [(seed, prose(seed, 20 + seed), "en", "web") for seed in range(150)]
     staying += [(200 + seed, figures(seed), None, None) for seed in range(60)]
     staying += [(None, prose(-1, 30_000), "en", "web"), staying[0], (300, prose(-2, 50), "en", "rare")]
-    staying.append((301, junk[0], "too few", "web"))
+    staying.append((302, prose(-3, 80), "too few", "web"))
     going = [(400, text, "en", source) for text in junk for source in ("web", "rare")]
+    going.append((301, junk[0], "too few", "web"))
     extras = ("row", "group", "words", "x0", "kept", "n_words", "distance")
     table = with_extras(literal_table(spark, staying + going, COLUMNS), *extras)
     kept = quality.drop_low_quality(table)
@@ -71,5 +72,16 @@ def test_junk_goes_and_clean_text_stays_by_the_standard_of_its_own_group(spark,
     assert_native(kept)
 
 
+@pytest.mark.parametrize("n_english", [10, 60])
+def test_rare_languages_are_judged_against_all_documents_however_few(spark, n_english):
+    languages = ["en"] * n_english + ["de", "de", None]
+    clean = [(seed, prose(seed, 80), lang, "web") for seed, lang in enumerate(languages)]
+    # The menus are made up for the test; one is the only document of its language.
+    menus = [(-1, prose(-1, 80).replace(" ", " | "), lang, "web") for lang in ("de", "fr", None)]
+    judged = quality.judge_quality(quality.text_statistics(literal_table(spark, clean + menus, COLUMNS)))
+    found = judged.select("doc_id", judged.distance.isNotNull(), "kept")
+    assert_same_rows(found, [(doc_id, True, doc_id >= 0) for doc_id, *_ in clean + menus])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(quality.drop_low_quality(literal_table(spark, [], COLUMNS))) == []

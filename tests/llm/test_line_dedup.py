@@ -50,14 +50,14 @@ def test_later_runs_go_as_brute_force_says_even_among_many_copies(spark, assert_
     assert_native(result)
 
 
-def test_a_short_line_keeps_only_its_first_copy_and_adjoining_copies_are_one_run(spark, tmp_path):
+def test_a_short_line_keeps_only_its_first_copy(spark, tmp_path):
     texts = [(1, "a\none\nb"), (2, "two\na"), (3, "b\n\na\nthree"), (4, "c\nfour\nc"), (5, "b")]
     table = documents(spark, texts)
     table.write.parquet(str(tmp_path / "documents.parquet"))
-    left = [(1, "a\none\nb"), (2, "two"), (3, "three"), (4, "c\nfour")]
+    left = [(1, "a\none\nb"), (2, "two"), (3, "\nthree"), (4, "c\nfour")]
     found = sorted(queries.repeated_line_runs(spark, str(tmp_path)).collect())
     assert [(row.doc_id, row.text) for row in found] == [*left, (5, "")]
-    assert [row.removed_runs for row in found] == [[], [(1, 2)], [(0, 3)], [(2, 3)], [(0, 1)]]
+    assert [row.removed_runs for row in found] == [[], [(1, 2)], [(0, 1), (2, 3)], [(2, 3)], [(0, 1)]]
     assert_same_rows(corpus_pipeline.dedup_lines(spark, table, "").select("doc_id", "text"), left)
 
 

@@ -10,10 +10,13 @@ from uuid import uuid4
 import pytest
 import requests
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 
 from farelake.errors import InputError
 from farelake.plans import ingestion
 from farelake.plans.fetching import Landing
+from farelake.sources import services
+from farelake.sources.answer_files import begin_fetch
 from farelake.sources.services import QuoteService, RetryPolicy, SnapshotService, attempt_call
 from tests.helpers import failing_once, jan, rows, table, utc
 
@@ -49,6 +52,26 @@ class CountingService:
         return (429, "") if attempt == 1 else (200, self.body)
 
 
+@dataclass(frozen=True)
+class StoppingService:
+    """Leaves a file for each call, and stops the job in call number ``stop_at``. Request 1 gets only errors."""
+
+    folder: str
+    stop_at: int = 0
+    retries: RetryPolicy = RetryPolicy(attempts=1, throttled_wait=0, error_wait=0)
+    pause_seconds: float = 0
+
+    def send(self, session, call, attempt):
+        Path(self.folder, f"attempt-{uuid4().hex}").touch()
+        if len(list(Path(self.folder).glob("attempt-*"))) == self.stop_at:
+            raise RuntimeError("stopped for the test")
+        return (503, "") if call.get("request_id") == 1 else (200, "[]")
+
+
+def routes(spark, count):
+    return spark.range(count).selectExpr("id AS run_id", "'ATL' AS origin", "'JFK' AS dest")
+
+
 @pytest.mark.parametrize(
     ("replies", "waits"),
     [
@@ -125,3 +148,46 @@ def test_a_request_asks_for_no_day_after_one_that_failed(spark, tmp_path):
     landing, service = Landing(str(tmp_path / "landing"), 1, wave_calls=3), CountingService(str(tmp_path), "{}")
     responses = landing.fetch_snapshots(planned, service)
     assert sorted(rows(responses, "request_id", "run_date")) == [(1, jan(5)), (2, jan(5))]
+
+
+def test_more_waves_take_no_more_spark_jobs(spark, tmp_path):
+    def jobs(calls):
+        group, context = uuid4().hex, spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", group)
+        landing = Landing(str(tmp_path / group), 2, wave_calls=2)
+        landed = landing.land_quotes(routes(spark, calls), StoppingService(str(tmp_path)))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert landed.count() == calls
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(60) <= jobs(12)
+
+
+def test_a_stop_in_the_middle_of_a_job_keeps_its_earlier_waves(spark, tmp_path):
+    landing, service = Landing(str(tmp_path / "landing"), 1, wave_calls=2), StoppingService(str(tmp_path), stop_at=6)
+    with pytest.raises(PythonException, match="stopped for the test"):
+        landing.land_quotes(routes(spark, 40), service)
+    assert spark.read.parquet(f"{landing.folder}/quote_responses.parquet").count() == 4
+    assert sorted(rows(landing.land_quotes(routes(spark, 40), service), "run_id")) == [(run,) for run in range(40)]
+    assert len(list(tmp_path.glob("attempt-*"))) == 40 + 2
+
+
+def test_a_repeated_task_neither_repeats_landed_calls_nor_revives_a_failed_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(services, "uuid4", lambda: SimpleNamespace(hex="same-job"))
+    days = spark.range(0, 9, 1, 1).selectExpr("id DIV 3 AS request_id", "id % 3 AS day")
+    files = begin_fetch(spark, str(tmp_path / "days"), "request_id bigint, day bigint, outcome string", 2)
+    task = (days, StoppingService(str(tmp_path), stop_at=5), services.snapshot_outcome, files, list, "request_id")
+    with pytest.raises(PythonException, match="stopped for the test"):
+        services.call_service(*task)
+    services.call_service(*task)
+    landed = rows(spark.read.parquet(files.folder), "request_id", "day")
+    assert sorted(landed) == [(0, 0), (0, 1), (0, 2), (1, 0), (2, 0), (2, 1), (2, 2)]
+    assert len(list(tmp_path.glob("attempt-*"))) == len(landed) + 1
+
+
+def test_a_task_of_a_stopped_fetch_lands_nothing_after_the_restart(spark, tmp_path):
+    stopped, restarted = (begin_fetch(spark, str(tmp_path), "body string", 1) for _ in range(2))
+    with pytest.raises(RuntimeError, match="taken over"):
+        stopped.land("late", [{"body": "old"}])
+    restarted.land("first", [{"body": "new"}])
+    assert rows(spark.read.parquet(str(tmp_path))) == [("new",)]

@@ -1,4 +1,6 @@
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from farelake.errors import InputError
@@ -104,6 +106,16 @@ def test_a_file_of_several_pieces_has_its_header_once(spark, tmp_path):
     assert data_files(tmp_path) == {"x": "é:012345678".encode()}
 
 
+def test_a_task_hands_on_its_drafts_before_it_has_written_all_its_files(tmp_path):
+    paths = [f"{number}.csv" for number in range(2500)]
+    lines = pa.record_batch({"path": paths, "piece": [0] * len(paths), "text": paths})
+    batches = named_files._Writer(fs.LocalFileSystem(), str(tmp_path), b"").write_drafts(iter([lines]))
+    first = next(batches)
+    assert len(first) == len(list(tmp_path.iterdir())) < len(paths)
+    drafts = rows(pa.Table.from_batches([first, *batches]))
+    assert [(path, (tmp_path / draft).read_text()) for path, _, draft in drafts] == [(path, path) for path in paths]
+
+
 def test_names_that_spark_would_hide_or_refuse_are_restored_so_that_it_reads_them(spark, tmp_path):
     paths = ["_late.csv", ".feed/_a/fares.csv", "10:30.csv", "%%5Flate.csv", "%:%%25.csv"]
     restore_files(archive(spark, dict.fromkeys(paths, ["n", "1"])), str(tmp_path))
